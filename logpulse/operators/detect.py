@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.operators import windows as win
+from logpulse.session import ship_package
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 
 SCORED_COLUMNS = [
@@ -60,16 +61,17 @@ def with_statistics(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -
     window is empty or too short for a standard deviation.
     """
     pos = F.col("position")
-    cs, cq = win.frame_sums(F.col("n"), -(cfg.current_size - 1), 0)
-    hs, hq = win.frame_sums(F.col("n"), -cfg.baseline_first_offset, -cfg.baseline_lag)
+    cs, cq = win.frame_sums(-(cfg.current_size - 1), 0)
+    hs, hq = win.frame_sums(-cfg.baseline_first_offset, -cfg.baseline_lag)
     ccount = F.least(pos + 1, F.lit(cfg.current_size))
     hcount = F.greatest(F.least(pos - cfg.baseline_lag + 1, F.lit(cfg.baseline_size)), F.lit(0))
-    stats = grid.select(
-        "*",
-        win.mean_of(ccount, cs).alias("_cm"),
-        win.sd_of(ccount, cs, cq).alias("_csd"),
-        win.mean_of(hcount, hs).alias("_hm"),
-        win.sd_of(hcount, hs, hq).alias("_hsd"),
+    sums = win.with_prefix_sums(grid).select("*", cs.alias("_cs"), cq.alias("_cq"), hs.alias("_hs"), hq.alias("_hq"))
+    stats = sums.select(
+        *grid.columns,
+        win.mean_of(ccount, F.col("_cs")).alias("_cm"),
+        win.sd_of(ccount, F.col("_cs"), F.col("_cq")).alias("_csd"),
+        win.mean_of(hcount, F.col("_hs")).alias("_hm"),
+        win.sd_of(hcount, F.col("_hs"), F.col("_hq")).alias("_hsd"),
     )
     cm, hm, hsd = F.col("_cm"), F.col("_hm"), F.col("_hsd")
     live = (pos > cfg.warmup_end) & ~((hm == 0) & (hsd == 0))
@@ -176,6 +178,7 @@ def adaptive_alarms(
     types = {c: rows.schema[c].dataType.simpleString() for c in group if c != "series_key"}
     schema = ", ".join(f"{c} {t}" for c, t in types.items())
     schema = (schema + ", " if schema else "") + FOLD_SCHEMA
+    ship_package(stats.sparkSession)
     folded = rows.groupBy(*group).applyInPandas(_fold_frame(cfg.score_memory, alarms_only, group), schema)
     # Arrow hands NaN back as null; a scored row always has a score, so null means NaN.
     return folded.withColumn("score", F.coalesce("score", F.lit(NAN)))

@@ -53,8 +53,16 @@ DEFAULT_RULES = LogRules()
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
+    """Adds ``_parts``, the line's fields, evaluated exactly once per line.
+
+    The split is produced through a one-row ``inline`` generator. Catalyst neither pushes
+    later filters below a generator nor merges projections across it, so the grammar regex
+    is not copied into every predicate and field expression that reads a field.
+    """
     matched = g.matches_grammar(F.col("line"))
-    return lines.withColumn("_parts", F.when(matched, g.line_fields(F.col("line"))))
+    parts = F.when(matched, g.line_fields(F.col("line"))).alias("_parts")
+    columns = [F.col(c) for c in lines.columns]
+    return lines.select(F.inline(F.array(F.struct(*columns, parts))))
 
 
 def _field(name: str) -> Column:

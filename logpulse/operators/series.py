@@ -21,6 +21,17 @@ from logpulse.functions import grammar as g
 # with a shuffle. One position is one minute, so this covers about four years of minutes.
 BROADCAST_AXIS_LIMIT = 2_000_000
 
+# Grid rows per task. The grid is generated after the shuffle by series key, from far
+# fewer rows than it ends with, so its partition count is set from its final size.
+GRID_ROWS_PER_PARTITION = 500_000
+
+
+def grid_partitions(spark, keys: int, axis_length: int) -> int:
+    """Partitions for a grid of ``keys`` x ``axis_length`` rows, never fewer than the
+    session's shuffle partitions."""
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, -(-keys * axis_length // GRID_ROWS_PER_PARTITION))
+
 
 def count_requests(requests: DataFrame, bucket: str = "bucket") -> DataFrame:
     """Kept requests per (series_key, bucket); a repeated line counts twice."""
@@ -58,13 +69,16 @@ def _axis_join(df: DataFrame, axis: DataFrame, on: str, axis_length: int) -> Dat
     return df.join(axis, on)
 
 
-def dense_positions(counts_at: DataFrame, axis_length: int) -> DataFrame:
+def dense_positions(counts_at: DataFrame, axis_length: int, partitions: int | None = None) -> DataFrame:
     """Zero-fill ``counts_at(series_key, position, n)`` to every position in [0, axis_length).
 
     Each series' counts are gathered into one sorted array (at most one entry per axis
     position, however many requests the series has), expanded to the full axis by
     inserting runs of zeros between observed positions, and exploded back to rows.
+    ``partitions`` fixes the number of series-key partitions the grid is spread over.
     """
+    if partitions:
+        counts_at = counts_at.repartition(partitions, "series_key")
     per_key = counts_at.groupBy("series_key").agg(
         F.array_sort(F.collect_list(F.struct("position", "n"))).alias("obs"),
         F.sum("n").alias("series_total"),
@@ -84,14 +98,16 @@ def dense_positions(counts_at: DataFrame, axis_length: int) -> DataFrame:
     )
 
 
-def dense_grid(counts: DataFrame, axis: DataFrame, axis_length: int, bucket: str = "bucket") -> DataFrame:
+def dense_grid(
+    counts: DataFrame, axis: DataFrame, axis_length: int, bucket: str = "bucket", partitions: int | None = None
+) -> DataFrame:
     """Every series key at every axis bucket: ``series_key, bucket, position, n`` (0 if absent).
 
     ``axis`` holds ``bucket`` and ``position`` for ``axis_length`` positions. Buckets of
     ``counts`` must all be on the axis. ``series_total`` carries each series' total count.
     """
     at = _axis_join(counts, axis, bucket, axis_length).select("series_key", "position", "n")
-    grid = dense_positions(at, axis_length)
+    grid = dense_positions(at, axis_length, partitions)
     return _axis_join(grid, axis, "position", axis_length).select(
         "series_key", F.col(bucket).alias("bucket"), "position", "n", "series_total"
     )
@@ -123,10 +139,10 @@ def calendar_position(first_bucket: str, bucket: Column) -> Column:
     return ((F.unix_timestamp(bucket_time(bucket)) - start) / 60).cast("bigint")
 
 
-def calendar_grid(counts: DataFrame, first_bucket: str, minutes: int) -> DataFrame:
+def calendar_grid(counts: DataFrame, first_bucket: str, minutes: int, partitions: int | None = None) -> DataFrame:
     """Every series key at every calendar minute of the span, silent minutes with n = 0."""
     at = counts.select("series_key", calendar_position(first_bucket, F.col("bucket")).alias("position"), "n")
-    grid = dense_positions(at, minutes)
+    grid = dense_positions(at, minutes, partitions)
     return grid.select(
         "series_key",
         calendar_bucket(first_bucket, F.col("position")).alias("bucket"),

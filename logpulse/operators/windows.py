@@ -9,9 +9,13 @@ without a further shuffle.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logpulse.session import ship_package
+
 KEY = "series_key"
 ORDER = "position"
 
@@ -20,11 +24,37 @@ def by_series() -> Window:
     return Window.partitionBy(KEY).orderBy(ORDER)
 
 
-def frame_sums(value: Column, start: int, end: int) -> tuple[Column, Column]:
-    """Exact sum and sum of squares of ``value`` over the frame [start, end] (relative rows)."""
-    w = by_series().rowsBetween(start, end)
-    v = value.cast("bigint")
-    return F.sum(v).over(w), F.sum(v * v).over(w)
+def with_prefix_sums(df: DataFrame, value: str = "n") -> DataFrame:
+    """Adds running totals ``_s`` (sum) and ``_q`` (sum of squares) of ``value`` per series.
+
+    A running total from the start of the partition is maintained incrementally, one
+    addition per row; any ROWS frame's sum is then the difference of two running totals,
+    read with ``lag``. This costs the same for a 60-row frame as for a 10-row one. The sum
+    of squares is kept as a 38-digit decimal so that it cannot overflow.
+    """
+    running = by_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.col(value).cast("bigint")
+    return df.withColumn("_s", F.sum(v).over(running)).withColumn(
+        "_q", F.sum((v * v).cast("decimal(38,0)")).over(running)
+    )
+
+
+def _before(total: str, rows: int) -> Column:
+    """The running total ``rows`` rows back, 0 before the start of the series."""
+    if rows == 0:
+        return F.col(total)
+    return F.lag(total, rows, 0).over(by_series())
+
+
+def frame_sums(start: int, end: int) -> tuple[Column, Column]:
+    """Exact sum and sum of squares over the ROWS frame [start, end] (end <= 0).
+
+    Needs the columns of ``with_prefix_sums``. Rows before the start of the series count
+    as zero, so a frame that reaches past the start sums what it holds.
+    """
+    s = _before("_s", -end) - _before("_s", -start + 1)
+    q = _before("_q", -end) - _before("_q", -start + 1)
+    return s, q
 
 
 def mean_of(count: Column, total: Column) -> Column:
@@ -43,9 +73,9 @@ def sd_of(count: Column, total: Column, squares: Column) -> Column:
 
 def current_window_stats(grid: DataFrame, size: int = 10) -> DataFrame:
     """Mean and sample sd of each series' last ``size`` counts, clipped at the axis start."""
-    s, q = frame_sums(F.col("n"), -(size - 1), 0)
+    s, q = frame_sums(-(size - 1), 0)
     cnt = F.least(F.col(ORDER) + 1, F.lit(size))
-    return grid.select(
+    return with_prefix_sums(grid).select(
         KEY, "bucket", ORDER, mean_of(cnt, s).alias("cur_mean"), sd_of(cnt, s, q).alias("cur_sd")
     )
 
@@ -53,9 +83,9 @@ def current_window_stats(grid: DataFrame, size: int = 10) -> DataFrame:
 def baseline_window_stats(grid: DataFrame, size: int = 60, lag: int = 5) -> DataFrame:
     """Mean and sample sd of the ``size`` counts that end ``lag`` positions back."""
     first = lag + size - 1
-    s, q = frame_sums(F.col("n"), -first, -lag)
+    s, q = frame_sums(-first, -lag)
     cnt = F.greatest(F.least(F.col(ORDER) - lag + 1, F.lit(size)), F.lit(0))
-    return grid.select(
+    return with_prefix_sums(grid).select(
         KEY, "bucket", ORDER, mean_of(cnt, s).alias("base_mean"), sd_of(cnt, s, q).alias("base_sd")
     )
 
@@ -66,23 +96,40 @@ def rolling_max(grid: DataFrame, column: str = "n", size: int = 10, name: str =
     return grid.select(KEY, "bucket", ORDER, F.max(column).over(w).alias(name))
 
 
-def _median(sorted_values: Column) -> Column:
-    """Middle value of a sorted array, or the mean of the two middle values."""
-    size = F.size(sorted_values)
-    lo = F.element_at(sorted_values, ((size + 1) / 2).cast("int"))
-    hi = F.element_at(sorted_values, (size / 2).cast("int") + 1)
-    return F.when(size > 0, (lo.cast("double") + hi.cast("double")) / 2)
+def median_mad_arrays(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rolling median and median absolute deviation of the last ``size`` values.
+
+    Windows are clipped at the start of the series. The median of an even count is the
+    mean of the two middle values; the deviation is unscaled and measured from each
+    window's own median.
+    """
+    padded = np.concatenate([np.full(size - 1, np.nan), values.astype("float64")])
+    frames = np.lib.stride_tricks.sliding_window_view(padded, size)
+    median = np.nanmedian(frames, axis=1)
+    mad = np.nanmedian(np.abs(frames - median[:, None]), axis=1)
+    return median, mad
+
+
+def _median_mad_frame(size: int):
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position", kind="stable")
+        median, mad = median_mad_arrays(pdf["n"].to_numpy(), size)
+        out = pdf[["series_key", "bucket", "position"]].copy()
+        out["rolling_median"] = median
+        out["rolling_mad"] = mad
+        return out
+
+    return per_series
 
 
 def rolling_median_mad(grid: DataFrame, size: int = 60) -> DataFrame:
     """Median of the last ``size`` counts, and their median absolute deviation from it.
 
-    The deviation is unscaled and taken from each window's own median.
+    Order statistics have no running form, so each series is handled as one pandas group
+    with vectorised sliding windows; a series holds one row per axis position. The grid
+    is already partitioned by series key, so grouping adds no shuffle.
     """
-    w = by_series().rowsBetween(-(size - 1), 0)
-    values = F.array_sort(F.collect_list(F.col("n").cast("double")).over(w))
-    windowed = grid.select(KEY, "bucket", ORDER, values.alias("_w"))
-    med = _median(F.col("_w"))
-    with_median = windowed.withColumn("rolling_median", med)
-    deviations = F.array_sort(F.transform("_w", lambda v: F.abs(v - F.col("rolling_median"))))
-    return with_median.withColumn("rolling_mad", _median(deviations)).drop("_w")
+    ship_package(grid.sparkSession)
+    schema = "series_key string, bucket string, position bigint, rolling_median double, rolling_mad double"
+    rows = grid.select(KEY, "bucket", ORDER, "n")
+    return rows.groupBy(KEY).applyInPandas(_median_mad_frame(size), schema)

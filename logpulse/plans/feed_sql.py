@@ -52,12 +52,12 @@ QUALIFY row_number() OVER (PARTITION BY series_key, bucket ORDER BY received_at
 
 POINTS_TO_METRICS_SQL = f"""
 WITH d AS ({DECODE_POINT_FEED_SQL}),
-u AS (UNPIVOT INCLUDE NULLS (SELECT feed_id, series_key, unix_timestamp, historical_mean AS historicalMean, score,
-                 TRY_CAST(bucket AS DOUBLE) AS bucket, current_mean AS currentMean, current_sd AS currentSd,
-                 historical_sd AS historicalSd, value, CASE WHEN alarm THEN 1.0 ELSE 0.0 END AS alarm,
-                 score_statistic AS scoreStatistic FROM d)
-      ON historicalMean, score, bucket, currentMean, currentSd, historicalSd, value, alarm, scoreStatistic
-      INTO NAME metric VALUE value)
+w AS (SELECT feed_id, series_key, unix_timestamp, historical_mean AS historicalMean, score,
+        TRY_CAST(bucket AS DOUBLE) AS bucket, current_mean AS currentMean, current_sd AS currentSd,
+        historical_sd AS historicalSd, value, CASE WHEN alarm THEN 1.0 ELSE 0.0 END AS alarm,
+        score_statistic AS scoreStatistic FROM d),
+u AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR metric IN
+        (historicalMean, score, bucket, currentMean, currentSd, historicalSd, value, alarm, scoreStatistic)))
 SELECT feed_id, series_key, metric,
   'accesslog.' || replace(replace(series_key, '.', '_'), '/', '__') || '.' || metric AS path,
   CAST(value AS DOUBLE) AS value, unix_timestamp

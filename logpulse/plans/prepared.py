@@ -23,9 +23,11 @@ class SeriesAxis:
     counts: DataFrame  # series_key, bucket, n
     axis: DataFrame  # bucket, position
     length: int
+    keys: int
 
     def grid(self) -> DataFrame:
-        return series.dense_grid(self.counts, self.axis, self.length)
+        partitions = series.grid_partitions(self.counts.sparkSession, self.keys, self.length)
+        return series.dense_grid(self.counts, self.axis, self.length, partitions=partitions)
 
 
 def observed_series(requests: DataFrame, bucket: F.Column | None = None) -> SeriesAxis:
@@ -38,7 +40,11 @@ def observed_series(requests: DataFrame, bucket: F.Column | None = None) -> Seri
         requests = requests.withColumn("bucket", bucket)
     counts = materialize(series.count_requests(requests))
     axis = series.observed_axis(counts)
-    return SeriesAxis(counts, axis, axis.count())
+    return SeriesAxis(counts, axis, axis.count(), _key_count(counts))
+
+
+def _key_count(counts: DataFrame) -> int:
+    return counts.select("series_key").distinct().count()
 
 
 @dataclass
@@ -46,6 +52,7 @@ class CalendarAxis:
     counts: DataFrame
     first_bucket: str | None
     minutes: int
+    keys: int
 
     def grid(self) -> DataFrame:
         if self.first_bucket is None:
@@ -53,11 +60,12 @@ class CalendarAxis:
                 "series_key", "bucket", F.lit(0).cast("bigint").alias("position"), "n",
                 F.lit(0).cast("bigint").alias("series_total"),
             ).limit(0)
-        return series.calendar_grid(self.counts, self.first_bucket, self.minutes)
+        partitions = series.grid_partitions(self.counts.sparkSession, self.keys, self.minutes)
+        return series.calendar_grid(self.counts, self.first_bucket, self.minutes, partitions)
 
 
 def calendar_series(requests: DataFrame) -> CalendarAxis:
     """Counts and the calendar span from the first to the last observed minute."""
     counts = materialize(series.count_requests(requests))
     span = series.calendar_span(counts).first()
-    return CalendarAxis(counts, span["first_bucket"], int(span["minutes"] or 0))
+    return CalendarAxis(counts, span["first_bucket"], int(span["minutes"] or 0), _key_count(counts))

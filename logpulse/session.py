@@ -55,3 +55,27 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers before pandas functions run.
+
+    The package is zipped once per application into the shared root and added with
+    ``SparkContext.addPyFile``, as ``--py-files`` would do at submit time.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import os
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="logpulse-package-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "logpulse"), "zip", root_dir=os.path.dirname(package_dir), base_dir="logpulse"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

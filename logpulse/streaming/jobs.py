@@ -26,8 +26,12 @@ def _source(spark: SparkSession, path: str, schema: str, max_files: int | None =
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.rstrip("/").endswith(".parquet"):
-        reader = reader.option("basePath", path.rstrip("/").rsplit("/", 1)[0])
+    path = path.rstrip("/")
+    if path.endswith(".parquet"):
+        # A single file: name it through a one-choice glob so that its folder is the base path.
+        folder, name = path.rsplit("/", 1)
+        reader = reader.option("basePath", folder)
+        path = f"{folder}/{{{name}}}"
     return reader.parquet(path)
 
 
