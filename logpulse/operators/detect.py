@@ -184,6 +184,35 @@ def adaptive_alarms(
     return folded.withColumn("score", F.coalesce("score", F.lit(NAN)))
 
 
+BITMAP_SCHEMA = "series_key string, alarm_bitmap string"
+
+
+def _bitmap_frame(memory: int):
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position", kind="stable")
+        positions = pdf["position"].to_numpy(dtype="int64")
+        alarms, _ = threshold_fold(pdf["_score"].to_numpy(dtype="float64"), pdf["_gate"].to_numpy(dtype=bool), memory)
+        if not alarms.any():
+            return pd.DataFrame({"series_key": pd.Series([], dtype=object), "alarm_bitmap": pd.Series([], dtype=object)})
+        bits = np.zeros(int(positions.max()) + 1, dtype="U1")
+        bits[:] = "0"
+        bits[positions[alarms]] = "1"
+        return pd.DataFrame({"series_key": [pdf["series_key"].iloc[0]], "alarm_bitmap": ["".join(bits)]})
+
+    return fold
+
+
+def alarm_bitmaps(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row per series that alarmed: ``alarm_bitmap`` has '1' at each alarm position.
+
+    The bitmap is at most one character per axis position. Grouping keeps the partitioning
+    by series key, so joining it back on the series key alone needs no shuffle.
+    """
+    ship_package(stats.sparkSession)
+    rows = stats.filter("live").withColumn("_gate", _gate()).select("series_key", "position", "_score", "_gate")
+    return rows.groupBy("series_key").applyInPandas(_bitmap_frame(cfg.score_memory), BITMAP_SCHEMA)
+
+
 def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Score every row of a dense grid (``series_key, bucket, position, n, series_total``).
 
@@ -191,7 +220,8 @@ def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> Dat
     ``cfg.min_series_requests`` can never pass the volume gate, so they are finished on the
     JVM with no alarm; only the others go through the threshold fold. Both halves keep
     the grid's partitioning by series key, and the split is pushed down to the per-series
-    rows the grid is generated from.
+    rows the grid is generated from. The fold's alarm bitmaps are joined back by series
+    key on that same partitioning.
     """
     busy = grid.filter(F.col("series_total") >= cfg.min_series_requests)
     quiet = grid.filter(F.col("series_total") < cfg.min_series_requests)
@@ -199,10 +229,10 @@ def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> Dat
     quiet_scored = _finish(with_statistics(quiet, cfg), F.lit(False))
 
     busy_stats = with_statistics(busy, cfg)
-    alarms = adaptive_alarms(busy_stats, cfg, alarms_only=True).select(
-        "series_key", "position", F.col("alarm").alias("_alarm")
-    )
-    busy_scored = _finish(busy_stats.join(alarms, ["series_key", "position"], "left"), F.col("_alarm"))
+    bitmaps = alarm_bitmaps(busy_stats, cfg)
+    joined = busy_stats.join(bitmaps, "series_key", "left")
+    alarm = F.substring(F.col("alarm_bitmap"), (F.col("position") + 1).cast("int"), 1) == "1"
+    busy_scored = _finish(joined, alarm)
     return busy_scored.unionByName(quiet_scored)
 
 
