@@ -41,9 +41,10 @@ DEFAULT_COLLAPSED_ROUTE = "api.example/v2/transactions/"
 
 
 def noise_rules(login_host: str = DEFAULT_LOGIN_HOST) -> list[tuple[str, str]]:
-    """The ten noise rules, in the order they are tried.
+    """The ten noise rules as regular expressions, in the order they are tried.
 
     Each pattern must match the whole raw target, query string included, case-sensitively.
+    ``noise_checks`` states the same rules as string tests, which is how they run.
     """
     host = login_host.replace(".", r"\.")
     return [
@@ -60,6 +61,34 @@ def noise_rules(login_host: str = DEFAULT_LOGIN_HOST) -> list[tuple[str, str]]:
     ]
 
 
+def noise_checks(target: Column, login_host: str = DEFAULT_LOGIN_HOST) -> list[tuple[str, Column]]:
+    """The ten noise rules as plain string tests on the raw target, in order.
+
+    A target never holds a line terminator (the grammar's ``.`` excludes them), so a
+    whole-string match of ``.*x`` is exactly "ends with x", ``.*x.*`` is "contains x" and
+    ``/.*".*`` is "starts with / and contains a quote". String tests avoid the regex engine.
+    """
+
+    def ends(*suffixes: str) -> Column:
+        out = target.endswith(suffixes[0])
+        for suffix in suffixes[1:]:
+            out = out | target.endswith(suffix)
+        return out
+
+    return [
+        ("login", target.contains(f"{login_host}/cryptologin")),
+        ("image", ends(".jpg", ".gif", ".png")),
+        ("health", ends("hc.html")),
+        ("status_page", target.contains("server-status")),
+        ("favicon", ends("favicon.ico")),
+        ("robots", ends("robots.txt")),
+        ("beacon", ends("checkout/metrics/info.jhtml", "checkout/metrics/save.jhtml")),
+        ("path_param", target.contains(";")),
+        ("markup", target.contains("</pre>")),
+        ("stray_quote", target.startswith("/") & target.contains('"')),
+    ]
+
+
 # Redirect statuses: the status text is "30" and one digit (304 is dropped, 310 kept).
 REDIRECT_PATTERN = r"30[0-9]"
 
@@ -83,15 +112,19 @@ def any_of_whole(patterns: list[str]) -> str:
 
 
 def line_fields(line: Column) -> Column:
-    """All fields of a matching line in one regex pass, as an array of strings.
+    """All fields of a line in one regex pass, as an array of strings; null when the line
+    does not match the grammar.
 
     The whole line is rewritten to its groups joined by newlines. No group can hold a
     newline (they are built from ``\\S`` and ``.``, which exclude it), so splitting on it
-    is exact. A line that does not match must be screened out with ``matches_grammar``.
+    is exact. A line outside the grammar takes the pattern's second branch, which captures
+    nothing, and becomes newlines only; a matching line starts with its address, which is
+    never empty and never a newline. So one regex evaluation both tests and splits.
     """
     groups = "\n".join(f"${g}" for g in FIELD_GROUPS.values())
-    rewritten = F.regexp_replace(line, F.lit(ACCESS_LINE_PATTERN + r"(?s:.*)"), F.lit(groups))
-    return F.split(rewritten, "\n", -1)
+    either = "^(?:" + ACCESS_LINE_PATTERN[1:] + r"(?s:.*)|(?s:.*))"
+    rewritten = F.regexp_replace(line, F.lit(either), F.lit(groups))
+    return F.when(~rewritten.startswith("\n"), F.split(rewritten, "\n", -1))
 
 
 def matches_grammar(line: Column) -> Column:

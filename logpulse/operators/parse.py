@@ -59,8 +59,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     later filters below a generator nor merges projections across it, so the grammar regex
     is not copied into every predicate and field expression that reads a field.
     """
-    matched = g.matches_grammar(F.col("line"))
-    parts = F.when(matched, g.line_fields(F.col("line"))).alias("_parts")
+    parts = g.line_fields(F.col("line")).alias("_parts")
     columns = [F.col(c) for c in lines.columns]
     return lines.select(F.inline(F.array(F.struct(*columns, parts))))
 
@@ -84,14 +83,14 @@ def _is_redirect() -> Column:
 
 
 def _screen(lines: DataFrame, rules: LogRules) -> DataFrame:
-    """Adds ``_parts`` and a coarse ``_verdict``: malformed, noise, redirect, bad_field or kept.
-
-    All ten noise rules run as one anchored alternation, a single regex pass per line.
-    """
-    noise = g.any_of_whole([p for _, p in g.noise_rules(rules.login_host)])
+    """Adds ``_parts`` and a coarse ``_verdict``: malformed, noise, redirect, bad_field or kept."""
+    checks = [c for _, c in g.noise_checks(_field("target"), rules.login_host)]
+    noise = checks[0]
+    for check in checks[1:]:
+        noise = noise | check
     verdict = (
         F.when(F.col("_parts").isNull(), "malformed")
-        .when(_field("target").rlike(noise), "noise")
+        .when(noise, "noise")
         .when(_is_redirect(), "redirect")
         .when(~_fields_valid(), "bad_field")
         .otherwise("kept")
@@ -102,8 +101,8 @@ def _screen(lines: DataFrame, rules: LogRules) -> DataFrame:
 def line_reasons(lines: DataFrame, rules: LogRules = DEFAULT_RULES) -> DataFrame:
     """Adds ``reason``: the first rule that removes the line from analysis, or 'kept'."""
     reason = F.when(F.col("_parts").isNull(), "malformed")
-    for name, pattern in g.noise_rules(rules.login_host):
-        reason = reason.when(_field("target").rlike(g.whole(pattern)), name)
+    for name, check in g.noise_checks(_field("target"), rules.login_host):
+        reason = reason.when(check, name)
     reason = reason.when(_is_redirect(), "redirect").when(~_fields_valid(), "bad_field").otherwise("kept")
     return _with_fields(lines).withColumn("reason", reason).drop("_parts")
 

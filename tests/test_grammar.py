@@ -123,3 +123,17 @@ def test_quarantine_lists_grammar_and_field_errors_only(spark):
     df = lines_df(spark, texts).withColumn("server", F.lit("s")).withColumn("file_name", F.lit("f"))
     got = sorted((r.line_id, r.reason) for r in parse.quarantine_lines(df).collect())
     assert got == [(0, "grammar"), (2, "field")]
+
+
+def test_string_checks_agree_with_the_rule_patterns(spark):
+    from logpulse.functions import grammar as g
+
+    targets = DROPPED + KEPT + ["", "/", '"', "/x.png.", "x.png", "/a;", ";", "/a\tb.gif", "/é.png", "/a.png ", "hc.htm", "/a/b?c=hc.html"]
+    df = spark.createDataFrame([(t,) for t in targets], "target string")
+    target = F.col("target")
+    checks = dict(g.noise_checks(target))
+    cols = []
+    for name, pattern in g.noise_rules():
+        cols.append((target.rlike(g.whole(pattern)) == checks[name]).alias(name))
+    for row in df.select("target", *cols).collect():
+        assert all(row[1:]), row
