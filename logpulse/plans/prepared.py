@@ -39,8 +39,10 @@ def observed_series(requests: DataFrame, bucket: F.Column | None = None) -> Seri
     if bucket is not None:
         requests = requests.withColumn("bucket", bucket)
     counts = materialize(series.count_requests(requests))
-    axis = series.observed_axis(counts)
-    return SeriesAxis(counts, axis, axis.count(), _key_count(counts))
+    sizes = counts.agg(
+        F.count_distinct("bucket").alias("buckets"), F.count_distinct("series_key").alias("keys")
+    ).first()
+    return SeriesAxis(counts, series.observed_axis(counts), int(sizes["buckets"]), int(sizes["keys"]))
 
 
 def _key_count(counts: DataFrame) -> int:
