@@ -96,17 +96,36 @@ def rolling_max(grid: DataFrame, column: str = "n", size: int = 10, name: str =
     return grid.select(KEY, "bucket", ORDER, F.max(column).over(w).alias(name))
 
 
+def _middle(frames: np.ndarray) -> np.ndarray:
+    """Median of each row of a full window matrix (mean of the two middle values if even)."""
+    width = frames.shape[1]
+    lo, hi = (width - 1) // 2, width // 2
+    part = np.partition(frames, [lo, hi], axis=1)
+    return (part[:, lo] + part[:, hi]) / 2
+
+
 def median_mad_arrays(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rolling median and median absolute deviation of the last ``size`` values.
 
     Windows are clipped at the start of the series. The median of an even count is the
     mean of the two middle values; the deviation is unscaled and measured from each
-    window's own median.
+    window's own median. Full windows use a partial sort per row; only the first
+    ``size - 1`` clipped windows need the NaN-padded path.
     """
-    padded = np.concatenate([np.full(size - 1, np.nan), values.astype("float64")])
-    frames = np.lib.stride_tricks.sliding_window_view(padded, size)
-    median = np.nanmedian(frames, axis=1)
-    mad = np.nanmedian(np.abs(frames - median[:, None]), axis=1)
+    x = values.astype("float64")
+    count = len(x)
+    median = np.empty(count)
+    mad = np.empty(count)
+    head = min(size - 1, count)
+    if head:
+        padded = np.concatenate([np.full(size - 1, np.nan), x[:head]])
+        frames = np.lib.stride_tricks.sliding_window_view(padded, size)
+        median[:head] = np.nanmedian(frames, axis=1)
+        mad[:head] = np.nanmedian(np.abs(frames - median[:head, None]), axis=1)
+    if count >= size:
+        frames = np.lib.stride_tricks.sliding_window_view(x, size)
+        median[size - 1 :] = _middle(frames)
+        mad[size - 1 :] = _middle(np.abs(frames - median[size - 1 :, None]))
     return median, mad
 
 
