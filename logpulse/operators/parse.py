@@ -52,6 +52,21 @@ class LogRules:
 DEFAULT_RULES = LogRules()
 
 
+def spread_over_cores(lines: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound (one regex pass per line), so a scan of a few large row groups
+    would leave most cores idle. Such an input is small by construction, and a round-robin
+    repartition of it is cheap; an input with enough splits is left as it is.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Adds ``_parts``, the line's fields, evaluated exactly once per line.
 
@@ -59,6 +74,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     later filters below a generator nor merges projections across it, so the grammar regex
     is not copied into every predicate and field expression that reads a field.
     """
+    lines = spread_over_cores(lines)
     parts = g.line_fields(F.col("line")).alias("_parts")
     columns = [F.col(c) for c in lines.columns]
     return lines.select(F.inline(F.array(F.struct(*columns, parts))))

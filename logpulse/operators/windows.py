@@ -144,11 +144,31 @@ def _median_mad_frame(size: int):
 def rolling_median_mad(grid: DataFrame, size: int = 60) -> DataFrame:
     """Median of the last ``size`` counts, and their median absolute deviation from it.
 
-    Order statistics have no running form, so each series is handled as one pandas group
-    with vectorised sliding windows; a series holds one row per axis position. The grid
-    is already partitioned by series key, so grouping adds no shuffle.
+    Order statistics have no running form, so series are handled as pandas groups with
+    vectorised sliding windows; a series holds one row per axis position, and the grid is
+    already partitioned by series key, so grouping adds no shuffle.
+
+    Counts are never negative, so a window in which fewer than half of the values are
+    non-zero has median 0, and then its deviations are the values themselves, so its MAD is
+    0 too. A running count of non-zero values finds the series that never have a denser
+    window; they are finished on the JVM, and only the others cross into Python.
     """
     ship_package(grid.sparkSession)
+    running = by_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nonzero = F.sum((F.col("n") > 0).cast("bigint")).over(running)
+    flagged = grid.select(KEY, "bucket", ORDER, "n").withColumn("_nz", nonzero)
+    in_window = F.col("_nz") - F.lag("_nz", size, 0).over(by_series())
+    dense_row = (in_window * 2 >= F.least(F.col(ORDER) + 1, F.lit(size))).cast("int")
+    flagged = flagged.withColumn("_dense", F.max(dense_row).over(Window.partitionBy(KEY)))
+
+    sparse = flagged.filter(F.col("_dense") == 0).select(
+        KEY, "bucket", ORDER, F.lit(0.0).alias("rolling_median"), F.lit(0.0).alias("rolling_mad")
+    )
     schema = "series_key string, bucket string, position bigint, rolling_median double, rolling_mad double"
-    rows = grid.select(KEY, "bucket", ORDER, "n")
-    return rows.groupBy(KEY).applyInPandas(_median_mad_frame(size), schema)
+    dense = (
+        flagged.filter(F.col("_dense") == 1)
+        .select(KEY, "bucket", ORDER, "n")
+        .groupBy(KEY)
+        .applyInPandas(_median_mad_frame(size), schema)
+    )
+    return dense.unionByName(sparse)
