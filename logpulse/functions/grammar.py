@@ -106,11 +106,6 @@ def whole(pattern: str) -> str:
     return rf"^(?:{pattern})\z"
 
 
-def any_of_whole(patterns: list[str]) -> str:
-    """One anchored alternation: a single regex pass instead of one per rule."""
-    return "^(?:" + "|".join(f"(?:{p})" for p in patterns) + r")\z"
-
-
 def line_fields(line: Column) -> Column:
     """All fields of a line in one regex pass, as an array of strings; null when the line
     does not match the grammar.
@@ -127,10 +122,6 @@ def line_fields(line: Column) -> Column:
     return F.when(~rewritten.startswith("\n"), F.split(rewritten, "\n", -1))
 
 
-def matches_grammar(line: Column) -> Column:
-    return line.rlike(ACCESS_LINE_PATTERN)
-
-
 def field(parts: Column, name: str) -> Column:
     return parts.getItem(list(FIELD_GROUPS).index(name))
 

@@ -31,20 +31,6 @@ from logpulse.operators import windows as win
 from logpulse.session import ship_package
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 
-SCORED_COLUMNS = [
-    "series_key",
-    "bucket",
-    "position",
-    "value",
-    "historical_mean",
-    "historical_sd",
-    "current_mean",
-    "current_sd",
-    "score",
-    "score_statistic",
-    "alarm",
-]
-
 NAN = float("nan")
 
 

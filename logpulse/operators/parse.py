@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions import grammar as g
@@ -195,18 +195,12 @@ def reason_breakdown(lines: DataFrame, rules: LogRules = DEFAULT_RULES) -> DataF
     out = all_reasons.join(F.broadcast(counted), "reason", "left").select(
         "reason", "ordinal", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
     )
-    total = F.sum("lines").over(_whole_table())
+    total = F.sum("lines").over(Window.partitionBy())
     return out.select(
         "reason", "lines", F.when(total > 0, F.col("lines") / total).otherwise(F.lit(0.0)).alias("share"), "ordinal"
     ).orderBy("ordinal").drop("ordinal")
 
 
-def _whole_table():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def _offset_columns(ts: Column) -> list[Column]:
     """The written UTC offset and the true instant it implies.
 
