@@ -24,7 +24,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.operators import windows as win
@@ -222,6 +222,29 @@ def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> Dat
     return busy_scored.unionByName(quiet_scored)
 
 
+def thresholds_and_alarms(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every scored row with its alarm and the threshold it was compared against.
+
+    Series below ``cfg.min_series_requests`` never alarm, so their history is simply their
+    last ``score_memory`` scored rows and the threshold is the largest non-NaN score among
+    them: a window on the JVM. Only the other series go through the threshold fold.
+    """
+    busy = with_statistics(grid.filter(F.col("series_total") >= cfg.min_series_requests), cfg)
+    quiet = with_statistics(grid.filter(F.col("series_total") < cfg.min_series_requests), cfg)
+    folded = adaptive_alarms(busy, cfg)
+    earlier = Window.partitionBy("series_key").orderBy("position").rowsBetween(-cfg.score_memory, -1)
+    score = F.col("_score")
+    quiet_rows = quiet.filter("live").select(
+        "series_key",
+        "bucket",
+        F.col("position").cast("bigint").alias("position"),
+        score.alias("score"),
+        F.max(F.when(~F.isnan(score), score)).over(earlier).alias("threshold"),
+        F.lit(False).alias("alarm"),
+    )
+    return folded.select("series_key", "bucket", "position", "score", "threshold", "alarm").unionByName(quiet_rows)
+
+
 def deviation_rows(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Scored rows with the three gates, none of which depends on earlier alarms."""
     return stats.filter("live").select(

@@ -32,9 +32,7 @@ def deviation_scores(spark: SparkSession, tables_dir: str, cfg: DetectorSettings
 def adaptive_alarms(spark: SparkSession, tables_dir: str, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Alarms of every scored point, with the threshold each was compared against."""
     grid = observed_series(kept_requests(spark, tables_dir)).grid()
-    return detect.adaptive_alarms(detect.with_statistics(grid, cfg), cfg).select(
-        "series_key", "bucket", "position", "score", "threshold", "alarm"
-    )
+    return detect.thresholds_and_alarms(grid, cfg)
 
 
 def alarm_events(spark: SparkSession, tables_dir: str) -> DataFrame:
