@@ -61,13 +61,26 @@ def mean_of(count: Column, total: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count.cast("double"))
 
 
+# Below this sum of squares, count * squares and total * total fit a bigint for any window
+# of up to 60 values (total * total <= count * squares).
+_BIGINT_SAFE_SQUARES = 150_000_000_000_000_000
+
+
 def sd_of(count: Column, total: Column, squares: Column) -> Column:
-    """Sample standard deviation (divisor count - 1) from exact sums; null below 2 values."""
+    """Sample standard deviation (divisor count - 1) from exact sums; null below 2 values.
+
+    The numerator ``count * squares - total * total`` is computed in 64-bit integers when
+    that is exact (windows of up to 60 values with a small enough sum of squares), and in
+    38-digit decimals otherwise.
+    """
     big = "decimal(38,0)"
-    numerator = count.cast(big) * squares.cast(big) - total.cast(big) * total.cast(big)
+    wide = count.cast(big) * squares.cast(big) - total.cast(big) * total.cast(big)
+    narrow = count.cast("bigint") * squares.cast("bigint") - total.cast("bigint") * total.cast("bigint")
+    fits = (count <= 60) & (squares < F.lit(_BIGINT_SAFE_SQUARES).cast(big))
+    numerator = F.when(fits, narrow.cast("double")).otherwise(wide.cast("double"))
     return F.when(
         count > 1,
-        F.sqrt(numerator.cast("double") / (count * (count - 1)).cast("double")),
+        F.sqrt(numerator / (count * (count - 1)).cast("double")),
     )
 
 
