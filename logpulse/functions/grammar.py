@@ -106,19 +106,21 @@ def whole(pattern: str) -> str:
     return rf"^(?:{pattern})\z"
 
 
-def line_fields(line: Column) -> Column:
-    """All fields of a line in one regex pass, as an array of strings; null when the line
-    does not match the grammar.
-
-    The whole line is rewritten to its groups joined by newlines. No group can hold a
-    newline (they are built from ``\\S`` and ``.``, which exclude it), so splitting on it
-    is exact. A line outside the grammar takes the pattern's second branch, which captures
-    nothing, and becomes newlines only; a matching line starts with its address, which is
-    never empty and never a newline. So one regex evaluation both tests and splits.
+def rewrite_line(line: Column) -> Column:
+    """The line rewritten to its fields joined by newlines, in one regex evaluation.
+
+    No group can hold a newline (they are built from ``\\S`` and ``.``, which exclude it),
+    so splitting on it is exact. A line outside the grammar takes the pattern's second
+    branch, which captures nothing, and becomes newlines only; a matching line starts with
+    its address, which is never empty and never a newline.
     """
     groups = "\n".join(f"${g}" for g in FIELD_GROUPS.values())
     either = "^(?:" + ACCESS_LINE_PATTERN[1:] + r"(?s:.*)|(?s:.*))"
-    rewritten = F.regexp_replace(line, F.lit(either), F.lit(groups))
+    return F.regexp_replace(line, F.lit(either), F.lit(groups))
+
+
+def fields_of(rewritten: Column) -> Column:
+    """The fields of a rewritten line as an array of strings; null when it did not match."""
     return F.when(~rewritten.startswith("\n"), F.split(rewritten, "\n", -1))
 
 

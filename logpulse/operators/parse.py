@@ -75,9 +75,10 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     is not copied into every predicate and field expression that reads a field.
     """
     lines = spread_over_cores(lines)
-    parts = g.line_fields(F.col("line")).alias("_parts")
+    staged = lines.withColumn("_rewritten", g.rewrite_line(F.col("line")))
+    parts = g.fields_of(F.col("_rewritten")).alias("_parts")
     columns = [F.col(c) for c in lines.columns]
-    return lines.select(F.inline(F.array(F.struct(*columns, parts))))
+    return staged.select(F.inline(F.array(F.struct(*columns, parts))))
 
 
 def _field(name: str) -> Column:
