@@ -29,3 +29,12 @@ def test_time_range_reaches_the_scan(spark, data_dir):
 def test_document_day_range_prunes_partitions(spark, data_dir):
     text = plan_text(feed.read_point_documents(spark, f"{data_dir}/sf0.01"))
     assert any(line.startswith("PartitionFilters") and "day" in line for line in text.splitlines())
+
+
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100, numPartitions=1).selectExpr("id AS line_id", "'x' AS line")
+    many = spark.range(100, numPartitions=cores * 2).selectExpr("id AS line_id", "'x' AS line")
+    assert parse.spread_over_cores(few).rdd.getNumPartitions() == cores
+    assert parse.spread_over_cores(many).rdd.getNumPartitions() == cores * 2
+    assert sorted(r.line_id for r in parse.spread_over_cores(few).collect()) == list(range(100))
