@@ -222,6 +222,45 @@ def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> Dat
     return busy_scored.unionByName(quiet_scored)
 
 
+SWEEP_SCHEMA = (
+    "max_relative_sd double, min_baseline_mean double, series_key string, alarms bigint, first_alarm_bucket string"
+)
+
+
+def _sweep_frame(pairs: list[tuple[float, float]], memory: int):
+    def sweep(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position", kind="stable")
+        score = pdf["_score"].to_numpy(dtype="float64")
+        hm = pdf["_hm"].to_numpy(dtype="float64")
+        hsd = pdf["_hsd"].to_numpy(dtype="float64")
+        training_over = pdf["training_over"].to_numpy(dtype=bool)
+        buckets = pdf["bucket"].to_numpy()
+        relative = np.divide(hsd, hm, out=np.full_like(hsd, np.inf), where=hm > 0)
+        rows = []
+        for max_sd, min_mean in pairs:
+            gate = training_over & (hm > 0) & (relative < max_sd) & (hm >= min_mean) & ~np.isnan(score)
+            alarms, _ = threshold_fold(score, gate, memory)
+            if alarms.any():
+                rows.append((max_sd, min_mean, pdf["series_key"].iloc[0], int(alarms.sum()), min(buckets[alarms])))
+        columns = ["max_relative_sd", "min_baseline_mean", "series_key", "alarms", "first_alarm_bucket"]
+        if not rows:
+            return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in zip(columns, ["float64", "float64", object, "int64", object])})
+        return pd.DataFrame(rows, columns=columns)
+
+    return sweep
+
+
+def sweep_alarm_counts(stats: DataFrame, pairs: list[tuple[float, float]], cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Alarm count and first alarm per series for each (max_relative_sd, min_baseline_mean).
+
+    The window statistics do not depend on the two gate settings, so each series crosses
+    into Python once and is folded once per setting there.
+    """
+    ship_package(stats.sparkSession)
+    rows = stats.filter("live").select("series_key", "bucket", "position", "_score", "_hm", "_hsd", "training_over")
+    return rows.groupBy("series_key").applyInPandas(_sweep_frame(list(pairs), cfg.score_memory), SWEEP_SCHEMA)
+
+
 def thresholds_and_alarms(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every scored row with its alarm and the threshold it was compared against.
 

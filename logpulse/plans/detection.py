@@ -76,37 +76,15 @@ def score_five_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alarm_sensitivity_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alarm counts per series under each pair of stability and volume gate settings.
 
-    The window statistics do not depend on the gates, so they are computed once; every
-    scored row is then paired with each setting and folded once per setting and series.
-    Only series that can pass the loosest volume gate take part.
+    The window statistics do not depend on the gates, so they are computed once, and each
+    series is folded once per setting in a single pandas group. Only series that can pass
+    the loosest volume gate take part.
     """
     grid = observed_series(kept_requests(spark, tables_dir)).grid()
-    lowest = min(SWEEP_MIN_BASELINE_MEAN)
-    loosest = DetectorSettings(min_baseline_mean=lowest)
+    loosest = DetectorSettings(min_baseline_mean=min(SWEEP_MIN_BASELINE_MEAN))
     stats = detect.with_statistics(grid.filter(F.col("series_total") >= loosest.min_series_requests))
-    pairs = F.array(
-        *[
-            F.struct(F.lit(sd).alias("max_relative_sd"), F.lit(mean).alias("min_baseline_mean"))
-            for sd in SWEEP_MAX_RELATIVE_SD
-            for mean in SWEEP_MIN_BASELINE_MEAN
-        ]
-    )
-    swept = stats.withColumn("_setting", F.explode(pairs)).select(
-        "*", "_setting.max_relative_sd", "_setting.min_baseline_mean"
-    )
-    hm, hsd = F.col("_hm"), F.col("_hsd")
-    gate = (
-        F.col("training_over")
-        & F.when(hm > 0, (hsd / hm) < F.col("max_relative_sd")).otherwise(F.lit(False))
-        & (hm >= F.col("min_baseline_mean"))
-        & ~F.isnan("_score")
-    )
-    fired = detect.adaptive_alarms(
-        swept, DEFAULT_SETTINGS, alarms_only=True, group=["max_relative_sd", "min_baseline_mean"], gate=gate
-    )
-    return fired.groupBy("max_relative_sd", "min_baseline_mean", "series_key").agg(
-        F.count(F.lit(1)).alias("alarms"), F.min("bucket").alias("first_alarm_bucket")
-    )
+    pairs = [(sd, mean) for sd in SWEEP_MAX_RELATIVE_SD for mean in SWEEP_MIN_BASELINE_MEAN]
+    return detect.sweep_alarm_counts(stats, pairs)
 
 
 def pack_series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
