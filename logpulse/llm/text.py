@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logpulse.session import fresh_folder
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
 
@@ -19,6 +21,19 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE_SPACE_RUN))
 
 
+def text_id(text: Column) -> list[Column]:
+    """Two longs, ``id_a`` and ``id_b``, that are equal for equal texts only; null counts as empty."""
+    whole = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(whole).alias("id_a"), F.xxhash64(F.lit(1), whole).alias("id_b")]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the shared scratch folder and read back, which cuts lineage."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_row(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` with its columns packed into one struct ``row`` beside the given columns.
 
