@@ -21,14 +21,14 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: What the learned rules may test: name -> expression over the columns of text_statistics.
+#: What the learned rules may test: SQL expressions over the columns of text_statistics.
 FEATURES = {
-    "n_words": F.col("n_words"),
-    "chars_per_word": F.col("word_chars") / F.col("n_words"),
-    "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-    "repeated_share": F.col("n_repeat_words") / F.col("n_words"),
-    "dup_lines_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "marks_per_word": F.col("n_marks") / F.col("n_words"),
+    "n_words": "n_words",
+    "chars_per_word": "word_chars / n_words",
+    "symbols_per_word": "n_symbols / n_words",
+    "repeated_share": "n_repeat_words / n_words",
+    "dup_lines_share": "n_dup_lines / greatest(n_lines, 1)",
+    "marks_per_word": "n_marks / n_words",
 }
 
 
@@ -106,7 +106,7 @@ class Condition:
     threshold: float
 
     def column(self) -> Column:
-        value = FEATURES[self.feature]
+        value = F.expr(FEATURES[self.feature])
         return value > self.threshold if self.above else value <= self.threshold
 
     def holds(self, table: dict[str, np.ndarray]) -> np.ndarray:
@@ -138,7 +138,7 @@ def learn_rules(
     rows = (
         text_statistics(labelled)
         .where(~base_failed())
-        .select(F.col("row.good").alias("good"), F.crc32(F.col("row.doc_id").cast("string")).alias("part"), *[c.cast("double").alias(n) for n, c in FEATURES.items()])
+        .select(F.col("row.good").alias("good"), F.crc32(F.col("row.doc_id").cast("string")).alias("part"), *[F.expr(f"double({e})").alias(n) for n, e in FEATURES.items()])
         .collect()
     )
     if not rows:
