@@ -9,7 +9,6 @@ every label at every word; a document's language is the one with most of them.
 from __future__ import annotations
 
 import re
-import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,15 +18,16 @@ from pyspark.sql import functions as F
 
 from logpulse.session import ship_package
 
-MAX_TRAINING_DOCUMENTS = 600
+MAX_TRAINING_DOCUMENTS = 400
 LEXICON_WORDS = 200
 BUCKETS = 1 << 15
 #: Words are labelled in chains of this length, so that many chains can be computed side by side.
 CHAIN_WORDS = 64
-EPOCHS = 40
+EPOCHS = 25
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 300_000
+TEXTS_TOGETHER = 256
 
 
 @dataclass
@@ -37,50 +37,82 @@ class Model:
     weights: np.ndarray
     transitions: np.ndarray
     cache: dict[str, int] = field(default_factory=dict)
-    scores: list[np.ndarray] = field(default_factory=list)
+    scores: np.ndarray | None = None
 
-    def __getstate__(self):
-        return self.__dict__ | {"cache": {}, "scores": []}
+    def __post_init__(self):
+        self.scores = np.empty((0, len(self.languages)))
 
-    def label(self, text: str | None) -> tuple[str, float]:
-        """The language with the highest mean probability over all words, and that mean."""
-        words = LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
+    def label(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """For each text the language with the highest mean probability over its words, and that mean."""
+        labels = []
+        for start in range(0, len(texts), TEXTS_TOGETHER):
+            labels += self._label([LETTERS.findall((t or "").lower()) for t in texts[start : start + TEXTS_TOGETHER]])
+        return labels
+
+    def _label(self, words_of: list[list[str]]) -> list[tuple[str, float]]:
+        if not self.languages:
+            return [(UNDETERMINED, 0.0)] * len(words_of)
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-            self.scores.clear()
-        for word in set(words).difference(self.cache):
-            self.cache[word] = len(self.scores)
-            self.scores.append(self.weights[word_features(word, self.lexicon)].sum(axis=0))
-        emissions = np.array([self.scores[self.cache[w]] for w in words])
-        mean = marginals(emissions, self.transitions).mean(axis=0)
-        best = int(mean.argmax())
-        return self.languages[best], float(min(1.0, mean[best]))
-
-
-def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Buckets of the word's affixes and character n-grams, and its place in the lexicon."""
-    framed = f"<{word}>"
-    parts = [f"p{word[:n]}" for n in (1, 2, 3)] + [f"s{word[-n:]}" for n in (1, 2, 3)]
-    parts += [framed[i : i + n] for n in (2, 3) for i in range(len(framed) - n + 1)]
-    parts.append(f"l{lexicon.get(word, -1)}")
-    return [zlib.crc32(part.encode("utf-8", "surrogatepass")) % BUCKETS for part in parts]
-
-
-def marginals(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Probability of each label at each word (forward-backward over chains side by side)."""
-    n, k = emissions.shape
-    length = min(n, CHAIN_WORDS)
-    chains = -(-n // length)
-    padded = np.zeros((chains * length, k))
-    padded[:n] = emissions
-    probability, _ = _forward_backward(padded.reshape(chains, length, k).transpose(1, 0, 2), transitions)
-    return probability.transpose(1, 0, 2).reshape(-1, k)[:n]
-
-
-def _forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Label probabilities (words, chains, labels) and expected transition counts."""
+        if new := sorted(set().union(*words_of).difference(self.cache)):
+            self.cache.update(zip(new, range(len(self.cache), len(self.cache) + len(new))))
+            scores = word_scores(*word_features(new, self.lexicon), self.weights, len(new))
+            self.scores = np.concatenate([self.scores[: len(self.cache) - len(new)], scores])
+        sizes = np.array([len(words) for words in words_of])
+        ids = np.fromiter((self.cache[w] for words in words_of for w in words), np.int64, sizes.sum())
+        sums = np.zeros((len(sizes), len(self.languages)))
+        np.add.at(sums, np.repeat(np.arange(len(sizes)), sizes), marginals(self.scores[ids], self.transitions, sizes))
+        means = sums / np.maximum(sizes, 1)[:, None]
+        best = means.argmax(axis=1)
+        return [
+            (self.languages[i], min(1.0, float(mean[i]))) if n else (UNDETERMINED, 0.0)
+            for i, mean, n in zip(best.tolist(), means, sizes.tolist())
+        ]
+
+
+def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature buckets of all words, and for each the number of the word that has it.
+
+    Features are the 2- to 4-grams of the word between two boundary marks, so those with a
+    mark are its affixes, and the language whose lexicon has the word.
+    """
+    codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
+    listed = np.array([lexicon.get(w, -1) for w in words], np.int64)
+    buckets, owners = [listed % BUCKETS], [np.arange(len(words))]
+    hashed = codes * np.uint64(0x9E3779B97F4A7C15)
+    for n in (2, 3, 4):
+        hashed = (hashed[:-1] ^ (hashed[:-1] >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + codes[n - 1 :]
+        inside = owner[: len(hashed)] == owner[n - 1 :]
+        mixed = hashed[inside] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
+        buckets.append((mixed % np.uint64(BUCKETS)).astype(np.int64))
+        owners.append(owner[: len(hashed)][inside])
+    return np.concatenate(buckets), np.concatenate(owners)
+
+
+def word_scores(buckets: np.ndarray, owners: np.ndarray, weights: np.ndarray, n_words: int) -> np.ndarray:
+    """Each word's score for each language: the sum of its features' weights."""
+    return np.stack([np.bincount(owners, column[buckets], n_words) for column in weights.T], axis=1)
+
+
+def marginals(emissions: np.ndarray, transitions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Probability of each label at each word of texts with ``sizes`` words (forward-backward).
+
+    Every text starts a new chain; the last chain of a text is filled up with neutral words.
+    """
+    chains = -(-sizes // CHAIN_WORDS)
+    first = (np.cumsum(chains) - chains) * CHAIN_WORDS
+    place = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    padded = np.zeros((chains.sum() * CHAIN_WORDS, emissions.shape[1]))
+    padded[place] = emissions
+    by_step = padded.reshape(-1, CHAIN_WORDS, emissions.shape[1]).transpose(1, 0, 2)
+    forward, backward, _ = _messages(by_step, transitions)
+    joint = (forward * backward).transpose(1, 0, 2).reshape(padded.shape)[place]
+    return joint / joint.sum(axis=1, keepdims=True)
+
+
+def _messages(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scaled forward and backward messages (words, chains, labels) and the words' potentials."""
     potential = np.exp(emissions - emissions.max(axis=2, keepdims=True))
     change = np.exp(transitions)
     forward, backward = np.empty_like(potential), np.ones_like(potential)
@@ -91,9 +123,15 @@ def _forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[n
     for t in range(len(potential) - 2, -1, -1):
         step = (backward[t + 1] * potential[t + 1]) @ change.T
         backward[t] = step / step.sum(axis=1, keepdims=True)
+    return forward, backward, potential
+
+
+def _expectations(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Label probabilities (words, chains, labels) and expected transition counts."""
+    forward, backward, potential = _messages(emissions, transitions)
     joint = forward * backward
     probability = joint / joint.sum(axis=2, keepdims=True)
-    pairs = np.einsum("tci,ij,tcj->tcij", forward[:-1], change, backward[1:] * potential[1:])
+    pairs = np.einsum("tci,ij,tcj->tcij", forward[:-1], np.exp(transitions), backward[1:] * potential[1:])
     return probability, (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
 
 
@@ -119,21 +157,18 @@ def train(texts: list[str], labels: list[str]) -> Model:
             truth.append(languages.index(label))
     known: dict[str, int] = {}
     word = np.array([[known.setdefault(w, len(known)) for w in chain] for chain in chains]).reshape(-1, CHAIN_WORDS).T
-    features = [word_features(w, lexicon) for w in known]
-    starts = np.concatenate([[0], np.cumsum([len(f) for f in features])[:-1]]).astype(int)
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    flat = np.array([x for f in features for x in f], int)
+    buckets, owners = word_features(list(known), lexicon)
     target = np.zeros((*word.shape, k))
     target[:, np.arange(word.shape[1]), truth] = 1
     stays = np.diag(np.bincount(truth, minlength=k)) * (CHAIN_WORDS - 1.0)
     weights, transitions = np.zeros((BUCKETS, k)), np.zeros((k, k))
     squared, squared_change = np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)
     for _ in range(EPOCHS):
-        scores = np.add.reduceat(weights[flat], starts, axis=0)
-        probability, changes = _forward_backward(scores[word], transitions)
+        scores = word_scores(buckets, owners, weights, len(known))
+        probability, changes = _expectations(scores[word], transitions)
         error = (target - probability).reshape(-1, k) / word.size
-        by_word = np.stack([np.bincount(word.ravel(), error[:, j], len(features)) for j in range(k)], axis=1)
-        gradient = np.stack([np.bincount(flat, by_word[owner, j], BUCKETS) for j in range(k)], axis=1) - 1e-6 * weights
+        by_word = np.stack([np.bincount(word.ravel(), error[:, j], len(known)) for j in range(k)], axis=1)
+        gradient = np.stack([np.bincount(buckets, by_word[owners, j], BUCKETS) for j in range(k)], axis=1) - 1e-6 * weights
         change = (stays - changes) / word.size - 1e-3 * transitions
         squared += gradient**2
         squared_change += change**2
@@ -185,7 +220,7 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.label(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame(shared.value.label(texts.tolist()), columns=["lang_pred", "score"])
 
     labelled = F.pandas_udf(label, "lang_pred string, score double").asNondeterministic()
     return docs.select("doc_id", labelled(docs["text"]).alias("found")).select("doc_id", "found.*")
