@@ -170,7 +170,7 @@ def adaptive_alarms(
     return folded.withColumn("score", F.coalesce("score", F.lit(NAN)))
 
 
-BITMAP_SCHEMA = "series_key string, alarm_bitmap string"
+BITMAP_SCHEMA = "series_key string, alarm_bitmap array<boolean>"
 
 
 def _bitmap_frame(memory: int):
@@ -180,18 +180,17 @@ def _bitmap_frame(memory: int):
         alarms, _ = threshold_fold(pdf["_score"].to_numpy(dtype="float64"), pdf["_gate"].to_numpy(dtype=bool), memory)
         if not alarms.any():
             return pd.DataFrame({"series_key": pd.Series([], dtype=object), "alarm_bitmap": pd.Series([], dtype=object)})
-        bits = np.zeros(int(positions.max()) + 1, dtype="U1")
-        bits[:] = "0"
-        bits[positions[alarms]] = "1"
-        return pd.DataFrame({"series_key": [pdf["series_key"].iloc[0]], "alarm_bitmap": ["".join(bits)]})
+        bits = np.zeros(int(positions.max()) + 1, dtype=bool)
+        bits[positions[alarms]] = True
+        return pd.DataFrame({"series_key": [pdf["series_key"].iloc[0]], "alarm_bitmap": [bits]})
 
     return fold
 
 
 def alarm_bitmaps(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per series that alarmed: ``alarm_bitmap`` has '1' at each alarm position.
+    """One row per series that alarmed: ``alarm_bitmap`` is true at each alarm position.
 
-    The bitmap is at most one character per axis position. Grouping keeps the partitioning
+    The array has at most one entry per axis position, and reading one takes constant time. Grouping keeps the partitioning
     by series key, so joining it back on the series key alone needs no shuffle.
     """
     ship_package(stats.sparkSession)
@@ -199,25 +198,34 @@ def alarm_bitmaps(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) ->
     return rows.groupBy("series_key").applyInPandas(_bitmap_frame(cfg.score_memory), BITMAP_SCHEMA)
 
 
+def can_alarm(cfg: DetectorSettings = DEFAULT_SETTINGS) -> Column:
+    """Whether a series has enough requests in total for the volume gate to pass at all.
+
+    The gate's own division is applied to ``series_total``, which no baseline window exceeds,
+    so rounding can't rule out a series that the gate would let through.
+    """
+    return F.col("series_total") / F.lit(float(cfg.baseline_size)) >= F.lit(float(cfg.min_baseline_mean))
+
+
 def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Score every row of a dense grid (``series_key, bucket, position, n, series_total``).
 
-    The grid is split by each series' total requests: series below
-    ``cfg.min_series_requests`` can never pass the volume gate, so they are finished on the
+    The grid is split by each series' total requests: series that
+    can never pass the volume gate (:func:`can_alarm`) are finished on the
     JVM with no alarm; only the others go through the threshold fold. Both halves keep
     the grid's partitioning by series key, and the split is pushed down to the per-series
     rows the grid is generated from. The fold's alarm bitmaps are joined back by series
     key on that same partitioning.
     """
-    busy = grid.filter(F.col("series_total") >= cfg.min_series_requests)
-    quiet = grid.filter(F.col("series_total") < cfg.min_series_requests)
+    busy = grid.filter(can_alarm(cfg))
+    quiet = grid.filter(~can_alarm(cfg))
 
     quiet_scored = _finish(with_statistics(quiet, cfg), F.lit(False))
 
     busy_stats = with_statistics(busy, cfg)
     bitmaps = alarm_bitmaps(busy_stats, cfg)
     joined = busy_stats.join(bitmaps, "series_key", "left")
-    alarm = F.substring(F.col("alarm_bitmap"), (F.col("position") + 1).cast("int"), 1) == "1"
+    alarm = F.get("alarm_bitmap", F.col("position").cast("int"))
     busy_scored = _finish(joined, alarm)
     return busy_scored.unionByName(quiet_scored)
 
@@ -264,12 +272,12 @@ def sweep_alarm_counts(stats: DataFrame, pairs: list[tuple[float, float]], cfg:
 def thresholds_and_alarms(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every scored row with its alarm and the threshold it was compared against.
 
-    Series below ``cfg.min_series_requests`` never alarm, so their history is simply their
+    Series that :func:`can_alarm` rules out never alarm, so their history is simply their
     last ``score_memory`` scored rows and the threshold is the largest non-NaN score among
     them: a window on the JVM. Only the other series go through the threshold fold.
     """
-    busy = with_statistics(grid.filter(F.col("series_total") >= cfg.min_series_requests), cfg)
-    quiet = with_statistics(grid.filter(F.col("series_total") < cfg.min_series_requests), cfg)
+    busy = with_statistics(grid.filter(can_alarm(cfg)), cfg)
+    quiet = with_statistics(grid.filter(~can_alarm(cfg)), cfg)
     folded = adaptive_alarms(busy, cfg)
     earlier = Window.partitionBy("series_key").orderBy("position").rowsBetween(-cfg.score_memory, -1)
     score = F.col("_score")

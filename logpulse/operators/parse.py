@@ -50,17 +50,20 @@ class LogRules:
 
 
 DEFAULT_RULES = LogRules()
+SPREAD_BYTES = 1 << 30
 
 
 def spread_over_cores(lines: DataFrame) -> DataFrame:
     """Spread a batch input that arrives in fewer partitions than the cluster has cores.
 
-    Parsing is CPU-bound (one regex pass per line), so a scan of a few large row groups
-    would leave most cores idle. Such an input is small by construction, and a round-robin
-    repartition of it is cheap; an input with enough splits is left as it is.
+    Parsing is CPU-bound (one regex pass per line), so a scan of a few row groups would
+    leave most cores idle. Only an input of at most ``SPREAD_BYTES`` by Spark's own estimate is
+    repartitioned, however many cores there are; any other is left as it is.
     """
     if lines.isStreaming:
         return lines
+    if lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SPREAD_BYTES:
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)

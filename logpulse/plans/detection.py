@@ -82,7 +82,7 @@ def alarm_sensitivity_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     grid = observed_series(kept_requests(spark, tables_dir)).grid()
     loosest = DetectorSettings(min_baseline_mean=min(SWEEP_MIN_BASELINE_MEAN))
-    stats = detect.with_statistics(grid.filter(F.col("series_total") >= loosest.min_series_requests))
+    stats = detect.with_statistics(grid.filter(detect.can_alarm(loosest)))
     pairs = [(sd, mean) for sd in SWEEP_MAX_RELATIVE_SD for mean in SWEEP_MIN_BASELINE_MEAN]
     return detect.sweep_alarm_counts(stats, pairs)
 
@@ -109,7 +109,7 @@ def _alarmed_points(spark: SparkSession, tables_dir: str, on_error: str, cfg: De
         quarantined.write.mode("errorifexists").parquet(fresh_folder(spark, "quarantine-lines"))
     requests = parse.parse_logs(lines, on_error=on_error)
     grid = observed_series(requests).grid()
-    busy = grid.filter(F.col("series_total") >= cfg.min_series_requests)
+    busy = grid.filter(detect.can_alarm(cfg))
     return pts.to_points(alarms.alarmed_series(detect.score_grid(busy, cfg)))
 
 
@@ -128,19 +128,21 @@ def detect_endpoint_anomalies(
     return writers.read_points_json(spark, out)
 
 
-def send_alarm_points(spark: SparkSession, tables_dir: str, connect=None) -> DataFrame:
+def send_alarm_points(
+    spark: SparkSession, tables_dir: str, connect=None, received: str | None = None
+) -> DataFrame:
     """Deliver the alarmed series' points as JSON lines, one connection per partition.
 
-    ``connect`` is a factory run on executors; by default lines land as files in a fresh
-    shared folder. Delivery is at least once, so the received lines are decoded and copies
+    ``connect`` is a factory run on executors, and ``received`` the folder of text files where
+    its receiver keeps the lines; by default lines land as files in a fresh shared folder. Delivery is at least once, so the received lines are decoded and copies
     removed by (series, bucket).
     """
+    if connect is not None and received is None:
+        raise ValueError("name the folder where the receiver of your connection keeps the lines")
     points = _alarmed_points(spark, tables_dir, "drop", DEFAULT_SETTINGS)
     lines = points.select(F.to_json(F.struct(*points.columns)).alias("line"))
-    received = fresh_folder(spark, "received-points")
+    received = received or fresh_folder(spark, "received-points")
     writers.send_lines(lines, "line", connect or writers.folder_receiver(received))
-    if connect is not None:
-        return spark.createDataFrame([], pts.POINT_SCHEMA)
     return writers.read_points_json(spark, received).dropDuplicates(["endpointResponseCode", "bucket"])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logpulse.operators import parse, series, windows
 from logpulse.plans.prepared import calendar_series, kept_requests, observed_series
+from logpulse.session import fresh_folder
 from logpulse.sources import tables
 
 
@@ -22,9 +23,15 @@ def noise_rule_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that break the grammar or survive the filters with a bad number or time."""
+    """Lines that break the grammar or survive the filters with a bad number or time.
+
+    They are written to a fresh quarantine folder, apart from the kept requests, and returned
+    as read back.
+    """
     lines = tables.access_lines(spark, tables_dir).select("line_id", "line", "server", "file_name")
-    return parse.quarantine_lines(lines).select("line_id", "line", "server", "file_name", "reason")
+    out = fresh_folder(spark, "quarantined-lines")
+    parse.quarantine_lines(lines).select("line_id", "line", "server", "file_name", "reason").write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def endpoint_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,11 +126,15 @@ def approx_distinct_series_per_hour(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def approx_distinct_clients_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct client addresses, and exact kept requests, per series key."""
+    """Estimated distinct client addresses, and exact kept requests, per series key.
+
+    The sketch lists its entries while they are few, so a key with one request moves bytes
+    through the shuffle, not a full sketch; at 2^14 registers the error is below 1% typically.
+    """
     return (
         kept_requests(spark, tables_dir)
         .groupBy("series_key")
-        .agg(F.approx_count_distinct("ip", 0.01).alias("approx_clients"), F.count(F.lit(1)).alias("requests"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip", 14)).alias("approx_clients"), F.count(F.lit(1)).alias("requests"))
     )
 
 

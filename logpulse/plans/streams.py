@@ -22,27 +22,25 @@ def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def merge_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_minute_counts(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge access lines into the per-minute count table one arrival hour at a time.
 
-    Batches are the UTC hours of ``received_at``, in order. Each batch's kept requests are
-    counted and merged by (series_key, bucket); a replayed batch is skipped, and a rerun
-    resumes at the first batch not yet merged. The last batch is replayed on purpose to
-    show that it changes nothing.
+    Batches are the UTC hours of ``received_at``, numbered from the epoch and merged in order.
+    Each batch's kept requests are counted and merged by (series_key, bucket). With the
+    ``table_path`` of an earlier run, the job resumes at the first hour not yet merged; by
+    default it starts a fresh table. The last batch is handed over again to show that a
+    replay changes nothing.
     """
     lines = tables.access_lines(spark, tables_dir)
-    hour_start = F.date_trunc("hour", "received_at")
-    hours = [r["h"] for r in lines.select(hour_start.alias("h")).distinct().orderBy("h").collect()]
-    table = KeyedCountTable(spark, fresh_folder(spark, "minute-counts"))
-    done = set(table.merged_batches())
-    for start in hours + hours[-1:]:
-        batch_id = int(start.strftime("%Y%m%d%H"))
-        if batch_id in done:
-            continue
+    hour = F.floor(F.unix_timestamp("received_at") / 3600)
+    hours = [r["hour"] for r in lines.where("received_at is not null").select(hour.alias("hour")).distinct().orderBy("hour").collect()]
+    table = KeyedCountTable(spark, table_path or fresh_folder(spark, "minute-counts"))
+    merged = set(table.merged_batches())
+    for batch_id in [h for h in hours if h not in merged] + hours[-1:]:
         # A range on the stored column, so the scan skips row groups of other hours.
-        batch = lines.filter((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start) + F.expr("INTERVAL 1 HOUR")))
+        start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (batch_id, batch_id + 1))
+        batch = lines.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
         table.merge(batch_id, series.count_requests(parse.parse_logs(batch, on_error="drop")))
-        done.add(batch_id)
     return table.current()
 
 

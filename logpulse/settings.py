@@ -36,17 +36,5 @@ class DetectorSettings:
         """Offset of the oldest baseline value from the current position (64 by default)."""
         return self.baseline_lag + self.baseline_size - 1
 
-    @property
-    def min_series_requests(self) -> int:
-        """Fewest requests a series needs in total before the volume gate can ever pass.
-
-        The volume gate needs a baseline mean of at least ``min_baseline_mean`` over
-        ``baseline_size`` minutes, so a series with fewer requests than their product can
-        never alarm. Detection jobs that only report alarmed series skip such series early.
-        """
-        import math
-
-        return int(math.ceil(self.min_baseline_mean * self.baseline_size))
-
 
 DEFAULT_SETTINGS = DetectorSettings()

@@ -1,10 +1,11 @@
 """A stored count table keyed by (series_key, bucket) that batches are merged into.
 
 Each merge writes a new version of the table (the previous version plus the batch, summed
-by key) and then records the batch in a ledger. A batch already in the ledger is skipped,
-so replaying a batch changes nothing, and a job that stops between the two writes simply
-rewrites the same version when it resumes. Readers see the version of the latest
-recorded batch.
+by key) and then records the batch in a ledger, under the name of the source that numbered
+it. A batch already in the ledger is skipped, so replaying a batch changes nothing, while a
+new source, such as a stream with a new checkpoint, starts its own numbering. A job that
+stops between the two writes rewrites the same version when it resumes. Readers see the
+latest recorded version.
 """
 
 from __future__ import annotations
@@ -25,39 +26,46 @@ class KeyedCountTable:
     def _ledger(self) -> str:
         return f"{self.root}/ledger"
 
-    def _version(self, batch: int) -> str:
-        return f"{self.root}/versions/batch={batch}"
+    def _version(self, number: int) -> str:
+        return f"{self.root}/versions/version={number}"
 
-    def merged_batches(self) -> list[int]:
-        """Batches already merged, in order (the ledger holds one tiny row per batch)."""
+    def _merged(self) -> list[tuple[str, int, int]]:
+        """``(source, batch, version)`` of every merge; the ledger holds one tiny row each."""
         try:
             ledger = self.spark.read.parquet(self._ledger)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":  # no batch merged yet
                 return []
             raise
-        return sorted(int(r["batch"]) for r in ledger.select("batch").collect())
+        return [tuple(r) for r in ledger.select("source", "batch", "version").collect()]
+
+    def merged_batches(self, source: str = "") -> list[int]:
+        """Batches of ``source`` already merged, in order."""
+        return sorted(batch for name, batch, _ in self._merged() if name == source)
 
     def current(self) -> DataFrame:
-        merged = self.merged_batches()
-        if not merged:
+        versions = [version for _, _, version in self._merged()]
+        if not versions:
             return self.spark.createDataFrame([], "series_key string, bucket string, n bigint")
-        return self.spark.read.parquet(self._version(merged[-1]))
+        return self.spark.read.parquet(self._version(max(versions)))
 
-    def merge(self, batch: int, counts: DataFrame) -> bool:
+    def merge(self, batch: int, counts: DataFrame, source: str = "") -> bool:
         """Merge ``counts(series_key, bucket, n)`` as ``batch``; False when it was merged before.
 
-        Batches must arrive in increasing order.
+        Batches of one source must arrive in increasing order.
         """
-        merged = self.merged_batches()
-        if batch in merged:
+        merged = self._merged()
+        batches = [number for name, number, _ in merged if name == source]
+        if batch in batches:
             return False
-        if merged and batch < merged[-1]:
-            raise ValueError(f"batch {batch} arrives after batch {merged[-1]}")
+        if batches and batch < max(batches):
+            raise ValueError(f"batch {batch} arrives after batch {max(batches)}")
         combined = counts.select(*KEYS, F.col("n").cast("bigint").alias("n"))
         if merged:
             combined = self.current().unionByName(combined)
+        version = max((number for _, _, number in merged), default=0) + 1
         table = combined.groupBy(*KEYS).agg(F.sum("n").cast("bigint").alias("n"))
-        table.write.mode("overwrite").parquet(self._version(batch))
-        self.spark.createDataFrame([(batch,)], "batch bigint").write.mode("append").parquet(self._ledger)
+        table.write.mode("overwrite").parquet(self._version(version))
+        entry = self.spark.createDataFrame([(source, batch, version)], "source string, batch bigint, version bigint")
+        entry.write.mode("append").parquet(self._ledger)
         return True

@@ -56,7 +56,7 @@ def count_minutes_continuously(
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
         parse.quarantine_lines(lines).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         counts = series.count_requests(parse.parse_logs(lines, on_error="drop"))
-        table.merge(batch_id, counts)
+        table.merge(batch_id, counts, source=checkpoint)
 
     stream = _source(spark, source, ACCESS_LINES_SCHEMA)
     return (

@@ -1,13 +1,16 @@
 """Incremental merges and streams: replays change nothing, restarts lose and repeat nothing."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from logpulse.operators import parse, series
-from logpulse.plans import detection
+from logpulse.operators import detect, parse, series
+from logpulse.plans import detection, streams
+from logpulse.plans.feed import parse_metric_lines
+from logpulse.settings import DetectorSettings
 from logpulse.sinks.keyed_table import KeyedCountTable
 from logpulse.streaming import jobs
 
@@ -80,3 +83,42 @@ def test_quote_stream_survives_a_restart_between_deliveries(spark, tmp_path):
 def test_fail_mode_stops_the_whole_job_on_real_lines(spark, data_dir):
     with pytest.raises(PySparkException):
         detection.detect_endpoint_anomalies(spark, f"{data_dir}/sf0.01", on_error="fail").collect()
+
+
+def test_new_checkpoint_adds_to_an_existing_table(spark, tmp_path):
+    table = str(tmp_path / "table")
+    one, two = lines_df(spark, 0, 30), lines_df(spark, 30, 20)
+    for name, batch in (("a", one), ("b", two)):
+        batch.write.parquet(str(tmp_path / name / "part"))
+        paths = [str(tmp_path / name / "*"), table, str(tmp_path / f"{name}-bad"), str(tmp_path / f"{name}-checkpoint")]
+        jobs.run_to_end(jobs.count_minutes_continuously(spark, *paths))
+    got = sorted(tuple(r) for r in KeyedCountTable(spark, table).current().collect())
+    assert got == expected_counts(spark, one.unionByName(two))
+
+
+def test_hourly_merge_resumes_across_a_clock_change(spark, tmp_path, monkeypatch):
+    # Both hours have the same local name where clocks went back on 27 October 2024.
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    path, table = str(tmp_path / "tables"), str(tmp_path / "table")
+    rows = lines_df(spark, 0, 40)
+    hour = "case when line_id % 2 = 0 then 0 else 1 end"
+    arrived = rows.withColumn("received_at", F.expr(f"timestamp_seconds(1729987800 + 3600 * ({hour}))"))
+    arrived.where("line_id % 2 = 0").write.parquet(f"{path}/access_lines.parquet")
+    streams.merge_minute_counts(spark, path, table)
+    arrived.where("line_id % 2 = 1").write.mode("append").parquet(f"{path}/access_lines.parquet")
+    got = streams.merge_minute_counts(spark, path, table)
+    monkeypatch.undo()
+    time.tzset()
+    assert sorted(tuple(r) for r in got.collect()) == expected_counts(spark, rows)
+
+
+def test_metric_paths_keep_spaces(spark):
+    lines = spark.createDataFrame([("accesslog.__a b_200.value 3.5 1700000000",)], "line string")
+    assert tuple(parse_metric_lines(lines).first())[1:] == ("accesslog.__a b_200.value", 3.5, 1700000000)
+
+
+def test_volume_gate_admits_the_smallest_busy_series(spark):
+    cfg = DetectorSettings(min_baseline_mean=4.15)
+    totals = spark.createDataFrame([(248,), (249,), (250,)], "series_total long")
+    assert [r[0] for r in totals.where(detect.can_alarm(cfg)).collect()] == [249, 250]
