@@ -63,13 +63,24 @@ class ItemIndex:
         band = (diagonal + self.lengths[item]) // width
         item_band = np.concatenate([item, item]) << 40 | np.concatenate([band, band + 1])
         keys, shared = np.unique(item_band, return_counts=True)
+        keys = keys[shared >= self.bound[keys >> 40]]
+        # A phrase that the document repeats hits the same few q-grams of the item; each counts once.
+        hits = np.flatnonzero(np.isin(item_band, keys))
+        position = np.concatenate([self.position[entry]] * 2)[hits]
+        longest = int(self.lengths.max())
+        distinct = np.unique(np.searchsorted(keys, item_band[hits]) * longest + position)
+        shared = np.bincount(distinct // longest, minlength=len(keys))
         found: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        before = -1
         for key in keys[shared >= self.bound[keys >> 40]].tolist():
+            if key == before + 1:  # this band overlaps the last one and holds the same passage
+                continue
             i, b = key >> 40, key & (1 << 40) - 1
             width = int(self.edits[i]) + 1
             low = (b - 1) * width - int(self.lengths[i])
             passage = align(self.codes[i], codes, low, low + 2 * width - 1, int(self.edits[i]))
             if passage:
+                before = key
                 start, end, edits = passage
                 found[i, end] = min(found.get((i, end), (self.ids[i], start, end, edits)), (self.ids[i], start, end, edits), key=lambda p: p[3])
         return sorted(set(found.values()), key=lambda p: (p[1], p[0]))
@@ -99,6 +110,9 @@ def align(item: np.ndarray, codes: np.ndarray, low: int, high: int, max_edits: i
     Banded dynamic programming: the passage may start and end anywhere, the item is used
     whole. None if it takes more than ``max_edits`` edits. Of equally good passages the first.
     """
+    for start in range(max(0, low), high + 1):
+        if np.array_equal(codes[start : start + len(item)], item):
+            return start, start + len(item), 0
     low, high = low - max_edits, high + max_edits
     width, far = high - low + 1, len(item) + max_edits + 1
     offsets = np.arange(width)
