@@ -303,7 +303,7 @@ def test_empty_tables(docs, spark):
         passages.remove_repeated_passages(none),
         substrings.remove_repeated_bytes(none),
         simhash.near_duplicates(none),
-        mixing.mix_sources(none),
+        mixing.mix_sources(none.withColumn("source", none["text"])),
         quality.judge_quality(none, []),
         secret_scan.find_secrets(none),
         language.identify_languages(none, language.learn_languages(none.withColumn("lang", none["text"]))),
