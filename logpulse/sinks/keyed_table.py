@@ -1,11 +1,11 @@
 """A stored count table keyed by (series_key, bucket) that batches are merged into.
 
-Each merge writes a new version of the table (the previous version plus the batch, summed
-by key) and then records the batch in a ledger, under the name of the source that numbered
-it. A batch already in the ledger is skipped, so replaying a batch changes nothing, while a
-new source, such as a stream with a new checkpoint, starts its own numbering. A job that
-stops between the two writes rewrites the same version when it resumes. Readers see the
-latest recorded version.
+The table is kept by day (the first eight characters of the bucket). A merge rewrites only
+the days its batch touches, into a folder of its own, and then adds one row to a ledger: the
+batch, the source that numbered it, and where each day of the table now lies. A batch
+already in the ledger is skipped, so replaying it changes nothing, while a new source, such
+as a stream with a new checkpoint, starts its own numbering. A job that stops between the two
+writes rewrites the same folder when it resumes. Readers follow the latest ledger row.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpulse.session import materialize
+
 KEYS = ["series_key", "bucket"]
+LEDGER_SCHEMA = "source string, batch bigint, version bigint, days map<string, bigint>"
 
 
 class KeyedCountTable:
@@ -22,50 +25,53 @@ class KeyedCountTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def _ledger(self) -> str:
-        return f"{self.root}/ledger"
-
-    def _version(self, number: int) -> str:
-        return f"{self.root}/versions/version={number}"
-
-    def _merged(self) -> list[tuple[str, int, int]]:
-        """``(source, batch, version)`` of every merge; the ledger holds one tiny row each."""
+    def _ledger(self) -> DataFrame:
         try:
-            ledger = self.spark.read.parquet(self._ledger)
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger")
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":  # no batch merged yet
-                return []
+                return self.spark.createDataFrame([], LEDGER_SCHEMA)
             raise
-        return [tuple(r) for r in ledger.select("source", "batch", "version").collect()]
+
+    def _latest(self) -> tuple[int, dict[str, int]]:
+        """The last version and, for each day of the table, the version that holds it."""
+        row = self._ledger().agg(F.max_by(F.struct("version", "days"), "version").alias("last")).first()["last"]
+        return (row["version"], row["days"]) if row else (0, {})
+
+    def _read(self, days: dict[str, int]) -> DataFrame:
+        if not days:
+            return self.spark.createDataFrame([], "series_key string, bucket string, n bigint")
+        paths = [f"{self.root}/versions/version={version}/day={day}" for day, version in days.items()]
+        return self.spark.read.parquet(*paths).select(*KEYS, "n")
 
     def merged_batches(self, source: str = "") -> list[int]:
         """Batches of ``source`` already merged, in order."""
-        return sorted(batch for name, batch, _ in self._merged() if name == source)
+        merged = self._ledger().filter(F.col("source") == source).select("batch").orderBy("batch")
+        return [row["batch"] for row in merged.collect()]
 
     def current(self) -> DataFrame:
-        versions = [version for _, _, version in self._merged()]
-        if not versions:
-            return self.spark.createDataFrame([], "series_key string, bucket string, n bigint")
-        return self.spark.read.parquet(self._version(max(versions)))
+        return self._read(self._latest()[1])
 
     def merge(self, batch: int, counts: DataFrame, source: str = "") -> bool:
         """Merge ``counts(series_key, bucket, n)`` as ``batch``; False when it was merged before.
 
         Batches of one source must arrive in increasing order.
         """
-        merged = self._merged()
-        batches = [number for name, number, _ in merged if name == source]
-        if batch in batches:
-            return False
-        if batches and batch < max(batches):
-            raise ValueError(f"batch {batch} arrives after batch {max(batches)}")
-        combined = counts.select(*KEYS, F.col("n").cast("bigint").alias("n"))
+        own = self._ledger().filter(F.col("source") == source)
+        seen = own.agg(F.max("batch").alias("last"), F.coalesce(F.bool_or(F.col("batch") == batch), F.lit(False)).alias("merged"))
+        last, merged = seen.first()
         if merged:
-            combined = self.current().unionByName(combined)
-        version = max((number for _, _, number in merged), default=0) + 1
-        table = combined.groupBy(*KEYS).agg(F.sum("n").cast("bigint").alias("n"))
-        table.write.mode("overwrite").parquet(self._version(version))
-        entry = self.spark.createDataFrame([(source, batch, version)], "source string, batch bigint, version bigint")
-        entry.write.mode("append").parquet(self._ledger)
+            return False
+        if last is not None and batch < last:
+            raise ValueError(f"batch {batch} arrives after batch {last}")
+        counts = materialize(counts.select(*KEYS, F.col("n").cast("bigint").alias("n")))
+        day = F.substring("bucket", 1, 8)
+        touched = [row["day"] for row in counts.select(day.alias("day")).distinct().collect()]
+        version, days = self._latest()
+        version += 1
+        combined = self._read({d: v for d, v in days.items() if d in touched}).unionByName(counts)
+        table = combined.groupBy(*KEYS).agg(F.sum("n").cast("bigint").alias("n")).withColumn("day", day)
+        table.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/versions/version={version}")
+        entry = (source, batch, version, days | dict.fromkeys(touched, version))
+        self.spark.createDataFrame([entry], LEDGER_SCHEMA).write.mode("append").parquet(f"{self.root}/ledger")
         return True
