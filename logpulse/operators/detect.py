@@ -222,12 +222,14 @@ def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> Dat
 
     quiet_scored = _finish(with_statistics(quiet, cfg), F.lit(False))
 
-    busy_stats = with_statistics(busy, cfg)
-    bitmaps = alarm_bitmaps(busy_stats, cfg)
-    joined = busy_stats.join(bitmaps, "series_key", "left")
-    alarm = F.get("alarm_bitmap", F.col("position").cast("int"))
-    busy_scored = _finish(joined, alarm)
-    return busy_scored.unionByName(quiet_scored)
+    return score_busy(busy, cfg).unionByName(quiet_scored)
+
+
+def score_busy(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Score a dense grid with every series going through the threshold fold."""
+    stats = with_statistics(grid, cfg)
+    joined = stats.join(alarm_bitmaps(stats, cfg), "series_key", "left")
+    return _finish(joined, F.get("alarm_bitmap", F.col("position").cast("int")))
 
 
 SWEEP_SCHEMA = (

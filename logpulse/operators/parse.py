@@ -191,6 +191,19 @@ def quarantine_lines(lines: DataFrame, rules: LogRules = DEFAULT_RULES) -> DataF
     )
 
 
+def keys_or_bad_lines(lines: DataFrame, rules: LogRules = DEFAULT_RULES) -> DataFrame:
+    """``series_key, bucket`` of each kept line; for a line to quarantine, ``bad`` instead.
+
+    ``bad`` holds all columns of the line and the ``reason`` that ``quarantine_lines`` gives.
+    """
+    screened = _screen(lines, rules).filter(F.col("_verdict").isin("kept", "malformed", "bad_field"))
+    reason = F.when(F.col("_verdict") == "malformed", "grammar").otherwise("field")
+    bad = F.when(F.col("_verdict") != "kept", F.struct(*lines.columns, reason.alias("reason")))
+    typed = _typed(screened.withColumn("bad", bad), rules, keep=["bad"])
+    kept = F.col("bad").isNull()
+    return typed.select(*[F.when(kept, F.col(c)).alias(c) for c in ("series_key", "bucket")], "bad")
+
+
 def reason_breakdown(lines: DataFrame, rules: LogRules = DEFAULT_RULES) -> DataFrame:
     """Lines and share per reason; every reason appears, zero counts included."""
     spark = lines.sparkSession

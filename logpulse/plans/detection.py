@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions import points as pts
 from logpulse.operators import alarms, detect, parse, series
-from logpulse.plans.prepared import calendar_series, kept_requests, observed_series
+from logpulse.plans.prepared import axis_of, calendar_series, count_and_set_aside, kept_requests, observed_series
 from logpulse.session import fresh_folder
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 from logpulse.sinks import writers
@@ -47,12 +47,16 @@ def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alarmed_series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every series: whether it alarmed, how often, and the first and last alarm."""
-    return alarms.series_summary(score_all_series(spark, tables_dir))
+    prepared = observed_series(kept_requests(spark, tables_dir))
+    alarmed = alarms.series_summary(detect.score_busy(prepared.busy_grid()).filter("alarm"))
+    keys = prepared.counts.select("series_key").distinct()
+    return keys.join(alarmed, "series_key", "left").na.fill({"has_alarm": False, "alarms": 0})
 
 
 def top_alarming_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten series with most alarm minutes."""
-    return alarms.top_alarming(alarms.series_summary(score_all_series(spark, tables_dir)))
+    grid = observed_series(kept_requests(spark, tables_dir)).busy_grid()
+    return alarms.top_alarming(alarms.series_summary(detect.score_busy(grid).filter("alarm")))
 
 
 def detect_focused_series(spark: SparkSession, tables_dir: str, text: str = "checkout") -> DataFrame:
@@ -97,20 +101,21 @@ def unpack_series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alarms.unpack_series(alarms.pack_series(score_all_series(spark, tables_dir)))
 
 
-def _alarmed_points(spark: SparkSession, tables_dir: str, on_error: str, cfg: DetectorSettings) -> DataFrame:
-    """Point records of every series that alarmed at least once, all of its rows.
+def alarmed_points(lines: DataFrame, on_error: str = "drop", cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Point records of every series in ``lines`` that alarmed at least once, all of its rows.
 
     Series with fewer requests than the volume gate needs can never alarm, so only the
-    others are scored at all.
+    others are scored at all. With ``on_error='drop'``, malformed lines are written to a fresh
+    quarantine folder.
     """
-    lines = tables.access_lines(spark, tables_dir)
     if on_error == "drop":
-        quarantined = parse.quarantine_lines(lines.select("line_id", "line", "server", "file_name"))
-        quarantined.write.mode("errorifexists").parquet(fresh_folder(spark, "quarantine-lines"))
-    requests = parse.parse_logs(lines, on_error=on_error)
-    grid = observed_series(requests).grid()
-    busy = grid.filter(detect.can_alarm(cfg))
-    return pts.to_points(alarms.alarmed_series(detect.score_grid(busy, cfg)))
+        lines = lines.select([c for c in ("line_id", "line", "server", "file_name") if c in lines.columns])
+        counts, bad = count_and_set_aside(lines)
+        bad.write.parquet(fresh_folder(lines.sparkSession, "quarantine-lines"))
+        prepared = axis_of(counts)
+    else:
+        prepared = observed_series(parse.parse_logs(lines, on_error=on_error))
+    return pts.to_points(alarms.alarmed_series(detect.score_busy(prepared.busy_grid(cfg), cfg)))
 
 
 def detect_endpoint_anomalies(
@@ -123,9 +128,20 @@ def detect_endpoint_anomalies(
     that breaks the grammar or carries a bad field; ``'drop'`` sets such lines aside in a
     quarantine folder and goes on.
     """
-    out = fresh_folder(spark, "alarm-points")
-    writers.write_points_json(_alarmed_points(spark, tables_dir, on_error, cfg), out)
-    return writers.read_points_json(spark, out)
+    return _write_points(alarmed_points(tables.access_lines(spark, tables_dir), on_error, cfg))
+
+
+def detect_in_log_files(
+    spark: SparkSession, path: str, on_error: str = "drop", cfg: DetectorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """``detect_endpoint_anomalies`` for plain access-log text: a file, a folder or a glob."""
+    return _write_points(alarmed_points(tables.read_log_files(spark, path), on_error, cfg))
+
+
+def _write_points(points: DataFrame) -> DataFrame:
+    out = fresh_folder(points.sparkSession, "alarm-points")
+    writers.write_points_json(points, out)
+    return writers.read_points_json(points.sparkSession, out)
 
 
 def send_alarm_points(
@@ -139,7 +155,7 @@ def send_alarm_points(
     """
     if connect is not None and received is None:
         raise ValueError("name the folder where the receiver of your connection keeps the lines")
-    points = _alarmed_points(spark, tables_dir, "drop", DEFAULT_SETTINGS)
+    points = alarmed_points(tables.access_lines(spark, tables_dir))
     lines = points.select(F.to_json(F.struct(*points.columns)).alias("line"))
     received = received or fresh_folder(spark, "received-points")
     writers.send_lines(lines, "line", connect or writers.folder_receiver(received))

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators import parse, series
+from logpulse.operators import detect, parse, series
 from logpulse.session import materialize
+from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 from logpulse.sources import tables
 
 
@@ -29,6 +30,14 @@ class SeriesAxis:
         partitions = series.grid_partitions(self.counts.sparkSession, self.keys, self.length)
         return series.dense_grid(self.counts, self.axis, self.length, partitions=partitions)
 
+    def busy_grid(self, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+        """The grid of the series that can alarm; the others are left out before it is sized."""
+        totals = self.counts.groupBy("series_key").agg(F.sum("n").alias("series_total"))
+        busy = materialize(totals.filter(detect.can_alarm(cfg)).select("series_key"))
+        partitions = series.grid_partitions(self.counts.sparkSession, busy.count(), self.length)
+        counts = self.counts.join(busy, "series_key", "left_semi")
+        return series.dense_grid(counts, self.axis, self.length, partitions=partitions)
+
 
 def observed_series(requests: DataFrame, bucket: F.Column | None = None) -> SeriesAxis:
     """Counts per (series, bucket) written to the checkpoint folder, and the observed axis.
@@ -38,13 +47,30 @@ def observed_series(requests: DataFrame, bucket: F.Column | None = None) -> Seri
     """
     if bucket is not None:
         requests = requests.withColumn("bucket", bucket)
-    counts = materialize(series.count_requests(requests))
+    return axis_of(materialize(series.count_requests(requests)))
+
+
+def axis_of(counts: DataFrame) -> SeriesAxis:
+    """The observed axis of materialised ``counts(series_key, bucket, n)``."""
     sizes = counts.agg(
         F.count_distinct("bucket").alias("buckets"), F.count_distinct("series_key").alias("keys")
     ).first()
     return SeriesAxis(counts, series.observed_axis(counts), int(sizes["buckets"]), int(sizes["keys"]))
 
 
+def count_and_set_aside(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts per (series, bucket) and the malformed lines, from one pass over ``lines``.
+
+    Both come from one materialised table: a bad line is a group of its own there, with the
+    number of its copies.
+    """
+    grouped = parse.keys_or_bad_lines(lines).groupBy("series_key", "bucket", "bad").agg(F.count(F.lit(1)).alias("n"))
+    grouped = materialize(grouped)
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n")))
+    bad = grouped.filter("bad is not null").select("bad", copies.alias("copy")).select("bad.*")
+    return grouped.filter("bad is null").select("series_key", "bucket", "n"), bad
+
+
 def _key_count(counts: DataFrame) -> int:
     return counts.select("series_key").distinct().count()
 

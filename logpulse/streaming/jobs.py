@@ -8,12 +8,15 @@ idempotent per batch id.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.functions import points as pts
-from logpulse.operators import feed, parse, quotes, series
+from logpulse.operators import feed, quotes
+from logpulse.plans.prepared import count_and_set_aside
 from logpulse.sinks.keyed_table import KeyedCountTable
 
 ACCESS_LINES_SCHEMA = "line_id bigint, server string, file_name string, received_at timestamp, line string"
@@ -21,11 +24,29 @@ POINT_FEED_SCHEMA = "feed_id bigint, received_at timestamp, sender string, paylo
 QUOTE_RECORDS_SCHEMA = "record_id bigint, file_name string, record string"
 
 
-def _source(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
+
+    By default it stops when it has caught up. With ``every``, such as ``"30 seconds"``, it
+    keeps running and looks for new files at that interval. ``max_files`` bounds a batch, so a
+    backlog is worked off in several.
+    """
+
+    every: str | None = None
+    max_files: int = 1000
+
+    @property
+    def trigger(self) -> dict[str, object]:
+        return {"processingTime": self.every} if self.every else {"availableNow": True}
+
+
+CATCH_UP = Pace()
+
+
+def _source(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
     """A Parquet stream over a landing folder, or over a single Parquet file."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.max_files)
     path = path.rstrip("/")
     if path.endswith(".parquet"):
         # A single file: name it through a one-choice glob so that its folder is the base path.
@@ -35,6 +56,22 @@ def _source(spark: SparkSession, path: str, schema: str, max_files: int | None =
     return reader.parquet(path)
 
 
+def _point_source(spark: SparkSession, path: str, pace: Pace, text: bool) -> DataFrame:
+    """Point records from Parquet, or with ``text`` from files of JSON lines.
+
+    A line has no feed id; its file is its sender, and that file's time its arrival.
+    """
+    if not text:
+        return _source(spark, path, POINT_FEED_SCHEMA, pace)
+    lines = spark.readStream.option("maxFilesPerTrigger", pace.max_files).text(path)
+    return lines.select(
+        F.lit(None).cast("bigint").alias("feed_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_path").alias("sender"),
+        F.col("value").alias("payload"),
+    )
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -42,7 +79,7 @@ def _run(query: StreamingQuery) -> None:
 
 
 def count_minutes_continuously(
-    spark: SparkSession, source: str, table_root: str, quarantine: str, checkpoint: str
+    spark: SparkSession, source: str, table_root: str, quarantine: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Count kept requests per series and minute as access lines land.
 
@@ -54,28 +91,34 @@ def count_minutes_continuously(
     table = KeyedCountTable(spark, table_root)
 
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
-        parse.quarantine_lines(lines).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        counts = series.count_requests(parse.parse_logs(lines, on_error="drop"))
+        counts, bad = count_and_set_aside(lines)
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         table.merge(batch_id, counts, source=checkpoint)
 
-    stream = _source(spark, source, ACCESS_LINES_SCHEMA)
+    stream = _source(spark, source, ACCESS_LINES_SCHEMA, pace)
     return (
         stream.writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**pace.trigger)
         .start()
     )
 
 
 def relay_metrics_continuously(
-    spark: SparkSession, source: str, out: str, quarantine: str, checkpoint: str
+    spark: SparkSession,
+    source: str,
+    out: str,
+    quarantine: str,
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
+    text: bool = False,
 ) -> list[StreamingQuery]:
     """Decode arriving point records and append their metric lines to ``out``.
 
     Invalid payloads go to ``quarantine``; both are file sinks, which commit each
-    micro-batch exactly once.
+    micro-batch exactly once. ``text`` says that the records arrive as files of JSON lines.
     """
-    stream = _source(spark, source, POINT_FEED_SCHEMA)
+    stream = _point_source(spark, source, pace, text)
     decoded = feed.decode_points(stream)
     camel = decoded.select(
         "series_key",
@@ -92,7 +135,7 @@ def relay_metrics_continuously(
         lines.writeStream.format("text")
         .option("path", out)
         .option("checkpointLocation", f"{checkpoint}/lines")
-        .trigger(availableNow=True)
+        .trigger(**pace.trigger)
         .start()
     )
     bad = (
@@ -100,24 +143,30 @@ def relay_metrics_continuously(
         .writeStream.format("parquet")
         .option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(availableNow=True)
+        .trigger(**pace.trigger)
         .start()
     )
     return [good, bad]
 
 
 def store_documents_continuously(
-    spark: SparkSession, source: str, out: str, quarantine: str, checkpoint: str
+    spark: SparkSession,
+    source: str,
+    out: str,
+    quarantine: str,
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
+    text: bool = False,
 ) -> list[StreamingQuery]:
-    """Append arriving point records as typed documents partitioned by day."""
-    stream = _source(spark, source, POINT_FEED_SCHEMA)
+    """Append arriving point records (``text``: JSON lines) as typed documents partitioned by day."""
+    stream = _point_source(spark, source, pace, text)
     docs = feed.to_documents(feed.decode_points(stream))
     good = (
         docs.writeStream.format("parquet")
         .partitionBy("day")
         .option("path", out)
         .option("checkpointLocation", f"{checkpoint}/documents")
-        .trigger(availableNow=True)
+        .trigger(**pace.trigger)
         .start()
     )
     bad = (
@@ -125,24 +174,24 @@ def store_documents_continuously(
         .writeStream.format("parquet")
         .option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(availableNow=True)
+        .trigger(**pace.trigger)
         .start()
     )
     return [good, bad]
 
 
 def load_quotes_continuously(
-    spark: SparkSession, source: str, out: str, quarantine: str, checkpoint: str
+    spark: SparkSession, source: str, out: str, quarantine: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> list[StreamingQuery]:
     """Check and type arriving quote records; append them by trading day, rejects apart."""
-    stream = _source(spark, source, QUOTE_RECORDS_SCHEMA)
+    stream = _source(spark, source, QUOTE_RECORDS_SCHEMA, pace)
     good = (
         quotes.typed_quotes(stream)
         .writeStream.format("parquet")
         .partitionBy("trade_day")
         .option("path", out)
         .option("checkpointLocation", f"{checkpoint}/quotes")
-        .trigger(availableNow=True)
+        .trigger(**pace.trigger)
         .start()
     )
     bad = (
@@ -150,7 +199,7 @@ def load_quotes_continuously(
         .writeStream.format("parquet")
         .option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/rejects")
-        .trigger(availableNow=True)
+        .trigger(**pace.trigger)
         .start()
     )
     return [good, bad]

@@ -122,3 +122,38 @@ def test_volume_gate_admits_the_smallest_busy_series(spark):
     cfg = DetectorSettings(min_baseline_mean=4.15)
     totals = spark.createDataFrame([(248,), (249,), (250,)], "series_total long")
     assert [r[0] for r in totals.where(detect.can_alarm(cfg)).collect()] == [249, 250]
+
+
+def test_merge_rewrites_only_the_days_it_touches(spark, tmp_path):
+    table = KeyedCountTable(spark, str(tmp_path / "counts"))
+    schema = "series_key string, bucket string, n bigint"
+    table.merge(1, spark.createDataFrame([("k", "202403040801", 2), ("k", "202403050801", 1)], schema))
+    table.merge(2, spark.createDataFrame([("k", "202403050801", 4)], schema))
+    assert [p.name for p in (tmp_path / "counts/versions/version=2").glob("day=*")] == ["day=20240305"]
+    table.merge(3, spark.createDataFrame([], schema))
+    assert sorted(tuple(r) for r in table.current().collect()) == [("k", "202403040801", 2), ("k", "202403050801", 5)]
+
+
+def test_relay_and_documents_take_json_text_between_restarts(spark, tmp_path):
+    # Made-up point records, one of them broken, delivered as files of JSON lines.
+    record = '{"endpointResponseCode": "/a_200", "bucket": "20240304080%d", "unixTimestamp": 170954040%d, "value": 3}'
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for delivery in (1, 2):
+        (landing / f"{delivery}.json").write_text(record % (delivery, delivery) + "\n{broken\n")
+        for name, job in (("lines", jobs.relay_metrics_continuously), ("documents", jobs.store_documents_continuously)):
+            paths = [str(tmp_path / name / part) for part in ("out", "bad", "checkpoint")]
+            jobs.run_to_end(job(spark, str(landing), *paths, pace=jobs.Pace(max_files=1), text=True))
+    lines = [r.value for r in spark.read.text(str(tmp_path / "lines/out")).collect()]
+    assert sorted(line.split()[-1] for line in lines if ".value " in line) == ["1709540401", "1709540402"]
+    assert spark.read.parquet(str(tmp_path / "documents/out")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "documents/bad")).count() == 2
+
+
+def test_a_log_file_gives_the_same_points_as_the_table(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.01"
+    lines = spark.read.parquet(f"{tables}/access_lines.parquet").where("line is not null and not contains(line, '\n')")
+    lines.select("line").write.text(str(tmp_path / "log"))
+    got = detection.detect_in_log_files(spark, str(tmp_path / "log"))
+    expected = detection.detect_endpoint_anomalies(spark, tables)
+    assert expected.count() and not got.exceptAll(expected).count() and not expected.exceptAll(got).count()
