@@ -1,15 +1,17 @@
 """Remove byte strings of 50 or more bytes that an earlier document contains too.
 
-Stretches of text around repeated anchors (see ``anchors``) are merged where they are equal.
-Where different stretches share an anchor, their suffixes are sorted by the difference-cover
-algorithm: suffixes at two of every three positions are named by their first three
-characters, recursively until the names differ, the rest is sorted by one character and a
-name, and both are merged. Suffixes that agree in 50 bytes are then neighbours, and each
-such class knows the smallest document it occurs in.
+Exact copies of a text are settled by its first document. In the other texts, anchors (see
+``anchors``) that several texts share show where strings can repeat, and the stretches around
+them are brought together by anchor. Where different stretches share an anchor, their
+suffixes are sorted by the difference-cover algorithm: suffixes at two of every three
+positions are named by their first three characters, recursively until the names differ, the
+rest is sorted by one character and a name, and both are merged. Suffixes that agree in 50
+bytes are then neighbours, and each such class knows the smallest document it occurs in.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.anchors import SubstringHash, repeated_anchors, window_minimum
+from logpulse.llm.anchors import SubstringHash, window_minimum
 from logpulse.llm.text import stored, text_id
 from logpulse.session import ship_package
 
@@ -26,6 +28,8 @@ LENGTH = 50
 ANCHOR_BYTES = 16
 MAX_STRETCH = 48
 SORT_BYTES = 2_000_000
+# An anchor in more texts than one sort takes is split: its 50-byte strings are brought together one by one.
+CROWDED_TEXTS = SORT_BYTES // (2 * LENGTH)
 
 
 def suffix_array(values: np.ndarray) -> np.ndarray:
@@ -65,122 +69,238 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
 
 def _dense(keys: np.ndarray) -> np.ndarray:
     """Ranks from 0 of the keys, equal keys sharing theirs."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     new = np.concatenate([[0], (np.diff(keys[order]) != 0).astype(np.int64)])
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.cumsum(new)
     return ranks
 
 
-def byte_anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct anchors of the text's 50-byte strings; each counts once for a text."""
-    data = text.encode("utf-8", "surrogatepass")
-    if len(data) < LENGTH:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    anchor = _anchor(SubstringHash(data))
-    values = np.unique(anchor[np.concatenate([[True], anchor[1:] != anchor[:-1]])])
-    return values, np.ones(len(values), np.int64)
+def _anchors(data: bytes) -> tuple[SubstringHash, np.ndarray]:
+    """The hash function of ``data`` and the anchor of each of its 50-byte strings."""
+    hashed = SubstringHash(data)
+    grams = hashed(slice(None, -ANCHOR_BYTES), slice(ANCHOR_BYTES, None))
+    return hashed, window_minimum(grams, LENGTH - ANCHOR_BYTES + 1).view(np.int64)
 
 
-def _anchor(hashed: SubstringHash) -> np.ndarray:
-    grams = hashed(slice(None, -ANCHOR_BYTES), slice(ANCHOR_BYTES, None))
-    return window_minimum(grams, LENGTH - ANCHOR_BYTES + 1)
+def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct anchors. ``copy`` is 0 for an anchor of one text in the batch, else
+    1 in the first text and 2 in the others."""
+    for batch in batches:
+        doc_ids, found = [], []
+        for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+            data = text.encode("utf-8", "surrogatepass")
+            if len(data) >= LENGTH:
+                anchor = _anchors(data)[1]
+                found.append(np.unique(anchor[np.concatenate([[True], anchor[1:] != anchor[:-1]])]))
+                doc_ids.append(doc_id)
+        if not found:
+            continue
+        anchors = np.concatenate(found)
+        order = np.argsort(anchors)
+        same = np.diff(anchors[order]) == 0
+        copy = np.zeros(len(anchors), np.int32)
+        copy[order[:-1][same]] = 1
+        copy[order[1:][same]] = 2
+        owners = np.repeat(np.array(doc_ids, np.int64), [len(a) for a in found])
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (anchors, owners, copy)], names=["anchor", "doc_id", "copy"])
+
+
+def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose anchor another text has too. Rows come sorted by anchor; the last one waits for the next."""
+    names = ["anchor", "doc_id"]
+    held = [np.empty(0, np.int64)] * 3
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchor, doc_id, copy = (np.concatenate([h, column.to_numpy()]) for h, column in zip(held, batch.columns))
+        same = anchor[1:] == anchor[:-1]
+        shared = copy > 0
+        shared[1:] |= same
+        shared[:-1] |= same
+        held = [anchor[-1:], doc_id[-1:], shared[-1:].astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(a[:-1][shared[:-1]]) for a in (anchor, doc_id)], names=names)
+    last = held[2] > 0
+    yield pa.RecordBatch.from_arrays([pa.array(a[last]) for a in held[:2]], names=names)
+
+
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """``doc_id, anchors, crowded``: the anchors that a document shares with others.
+
+    Within a batch of texts a repeated anchor is known at once, so only its first row needs to
+    meet the rows of other batches, and a very common anchor doesn't gather in one task.
+    """
+    listed = texts.select("doc_id", "text").mapInArrow(_list_anchors, "anchor long, doc_id long, copy int")
+    meeting = F.when(F.col("copy") == 2, F.xxhash64("anchor", "doc_id")).otherwise(F.col("anchor"))
+    shared = listed.repartition(meeting).sortWithinPartitions("anchor").mapInArrow(_keep_shared, "anchor long, doc_id long")
+    shared = stored(shared, "shared-anchors")
+    crowded = shared.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED_TEXTS)
+    shared = shared.join(stored(crowded, "crowded-anchors"), "anchor", "left")
+    return shared.groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("n").isNull(), F.col("anchor"))).alias("anchors"),
+        F.collect_list(F.when(F.col("n").isNotNull(), F.col("anchor"))).alias("crowded"),
+    )
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes covered by neighbouring 50-byte strings that share a repeated anchor."""
+    """Bytes covered by neighbouring 50-byte strings that share an anchor with another text.
+
+    A stretch that an earlier document of the same batch has too is settled: it needs no bytes,
+    and neighbouring ones become one row.
+    """
+    names = ["key", "doc_id", "id_a", "id_b", "start", "size", "stretch"]
+    types = [*[pa.int64()] * 4, pa.int32(), pa.int32(), pa.binary()]
     for batch in batches:
-        doc_ids, ids_a, ids_b, texts, known = (column.to_pylist() for column in batch.columns)
-        rows: list[list] = [[] for _ in range(6)]
-        for doc_id, id_a, id_b, text, repeated in zip(doc_ids, ids_a, ids_b, texts, known):
+        rows: list[list] = [[] for _ in names]
+        first: dict[bytes, int] = {}
+        for doc_id, id_a, id_b, text, anchors, crowded in zip(*(column.to_pylist() for column in batch.columns)):
             data = text.encode("utf-8", "surrogatepass")
-            anchor = _anchor(SubstringHash(data))
+            if len(data) < LENGTH:
+                continue
+            hashed, anchor = _anchors(data)
             runs = np.concatenate([[0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1])
             ends = np.append(runs[1:], len(anchor))
-            wanted = np.isin(anchor[runs], np.array(repeated, np.int64).view(np.uint64))
-            for start, end, value in zip(runs[wanted].tolist(), ends[wanted].tolist(), anchor[runs[wanted]].view(np.int64).tolist()):
-                for first in range(start, end, MAX_STRETCH):
-                    last = min(end, first + MAX_STRETCH)
-                    for column, item in zip(rows, (doc_id, id_a, id_b, first, value, data[first : last + LENGTH - 1])):
-                        column.append(item)
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-        names = ["doc_id", "id_a", "id_b", "start", "anchor", "stretch"]
-        yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, types)], names=names)
+            wanted = np.isin(anchor[runs], np.array(anchors, np.int64))
+            pieces = [
+                (value, begin, min(end, begin + MAX_STRETCH))
+                for value, start, end in zip(anchor[runs[wanted]].tolist(), runs[wanted].tolist(), ends[wanted].tolist())
+                for begin in range(start, end, MAX_STRETCH)
+            ]
+            if crowded:
+                single = np.flatnonzero(np.isin(anchor, np.array(crowded, np.int64)))
+                strings = hashed(single, single + LENGTH).view(np.int64)
+                pieces += zip(strings.tolist(), single.tolist(), (single + 1).tolist())
+            for key, begin, end in pieces:
+                stretch = data[begin : end + LENGTH - 1]
+                first[stretch] = min(first.get(stretch, doc_id), doc_id)
+                for column, item in zip(rows, (key, doc_id, id_a, id_b, begin, end - begin, stretch)):
+                    column.append(item)
+        settled = np.array([first[stretch] < doc_id for doc_id, stretch in zip(rows[1], rows[-1])], bool)
+        table = pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, types)], names=names)
+        yield table.filter(pa.array(~settled))
+        yield _join_neighbours(table.filter(pa.array(settled)))
+
+
+def _join_neighbours(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of one text that follow each other without a gap as one row without bytes."""
+    id_a, id_b, doc_id, start, size = (rows.column(c).to_numpy() for c in ("id_a", "id_b", "doc_id", "start", "size"))
+    order = np.lexsort([start, doc_id, id_b, id_a])
+    end = (start + size)[order]
+    goes_on = start[order][1:] == end[:-1]
+    for column in (id_a, id_b, doc_id):
+        goes_on &= np.diff(column[order]) == 0
+    begins = np.flatnonzero(np.concatenate([[True], ~goes_on])[: len(order)])
+    last = np.append(begins[1:], len(order))[: len(begins)] - 1
+    joined = rows.take(pa.array(order[begins]))
+    joined = joined.set_column(5, "size", pa.array(end[last] - start[order[begins]], pa.int32()))
+    return joined.set_column(6, "stretch", pa.nulls(len(begins), pa.binary()))
 
 
-def _sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each stretch the smallest document of every 50-byte string in it.
+def _earlier_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where runs of 50-byte strings of earlier documents start.
 
-    Rows come sorted by anchor. They are sorted in blocks that end between two anchors.
+    Rows come sorted by key. They are compared in blocks that end between two keys.
     """
     waiting: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchors = batch.column("anchor").to_numpy()
+        keys = batch.column("key").to_numpy()
         waiting.append(batch)
         size += batch.column("stretch").nbytes
-        cut = int(np.searchsorted(anchors == anchors[-1], True))
+        cut = int(np.searchsorted(keys, keys[-1]))
         if size >= SORT_BYTES and cut:
-            yield _least_documents(pa.Table.from_batches([*waiting[:-1], batch.slice(0, cut)]))
+            yield _compare(pa.Table.from_batches([*waiting[:-1], batch.slice(0, cut)]))
             waiting = [batch.slice(cut)]
             size = waiting[0].column("stretch").nbytes
     if waiting:
-        yield _least_documents(pa.Table.from_batches(waiting))
+        yield _compare(pa.Table.from_batches(waiting))
 
 
-def _least_documents(rows: pa.Table) -> pa.RecordBatch:
-    stretches, firsts = rows["stretch"].to_pylist(), rows["first_id"].to_numpy()
-    text = np.frombuffer(b"".join(stretches), np.uint8).astype(np.int64) + 2
-    sizes = np.array([len(s) for s in stretches])
+def _compare(rows: pa.Table) -> pa.RecordBatch:
+    keys, doc_ids, ids_a, ids_b, starts, sizes, stretches = (column.to_pylist() for column in rows.columns)
+    groups: dict[int, dict[bytes, int]] = defaultdict(dict)
+    for key, doc_id, stretch in zip(keys, doc_ids, stretches):
+        if stretch is not None:
+            group = groups[key]
+            group[stretch] = min(group.get(stretch, doc_id), doc_id)
+    branching = [item for group in groups.values() if len(group) > 1 for item in group.items()]
+    least = dict(zip([stretch for stretch, _ in branching], _least_documents(branching)))
+    found: list[tuple] = []
+    for key, doc_id, id_a, id_b, start, size, stretch in zip(keys, doc_ids, ids_a, ids_b, starts, sizes, stretches):
+        if stretch is None or groups[key][stretch] < doc_id:
+            found.append((doc_id, id_a, id_b, start, size))
+        elif stretch in least:
+            edges = np.flatnonzero(np.diff(least[stretch] < doc_id, prepend=False, append=False)).tolist()
+            found += [(doc_id, id_a, id_b, start + a, b - a) for a, b in zip(edges[::2], edges[1::2])]
+    names = ["doc_id", "id_a", "id_b", "start", "size"]
+    columns = zip(*found) if found else [()] * len(names)
+    types = [*[pa.int64()] * 3, pa.int32(), pa.int32()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
+def _least_documents(stretches: list[tuple[bytes, int]]) -> list[np.ndarray]:
+    """For every 50-byte string in each stretch the smallest document of all stretches that hold it."""
+    if not stretches:
+        return []
+    sizes = np.array([len(s) for s, _ in stretches])
     ends = np.cumsum(sizes + 1)
-    joined = np.ones(ends[-1], np.int64)
-    inside = np.ones(ends[-1], bool)
-    inside[ends - 1] = False
-    joined[inside] = text
+    data = np.frombuffer(b"\0".join(s for s, _ in stretches) + bytes(8), np.uint8)
+    joined = data[: ends[-1]].astype(np.int64) + 2
+    joined[ends - 1] = 1
     owner = np.repeat(np.arange(len(stretches)), sizes + 1)
     whole = np.arange(len(joined)) + LENGTH < ends[owner]
     order = suffix_array(joined)
     order = order[whole[order]]
-    same = np.ones(max(0, len(order) - 1), bool)
-    for k in range(LENGTH):
+    # Compare neighbours' first 50 bytes, eight at a time.
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64).ravel()
+    same = np.ones(len(order) - 1, bool)
+    for k in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
         pairs = np.flatnonzero(same)
-        same[pairs] = joined[order[pairs] + k] == joined[order[pairs + 1] + k]
-    group = np.concatenate([[0], np.cumsum(~same)]) if len(order) else np.empty(0, int)
-    starts = np.flatnonzero(np.diff(group, prepend=-1))
+        same[pairs] = eight[order[pairs] + k] == eight[order[pairs + 1] + k]
+    group = np.concatenate([[0], np.cumsum(~same)])
+    firsts = np.array([first for _, first in stretches], np.int64)
     least = np.empty(len(joined), np.int64)
-    least[order] = np.minimum.reduceat(firsts[owner[order]], starts)[group] if len(order) else 0
-    per_stretch = np.split(least[whole], np.cumsum(sizes - LENGTH + 1)[:-1])
-    return pa.RecordBatch.from_arrays(
-        [rows["anchor"].combine_chunks(), rows["stretch"].combine_chunks(), pa.array(per_stretch, pa.list_(pa.int64()))],
-        names=["anchor", "stretch", "least"],
-    )
+    least[order] = np.minimum.reduceat(firsts[owner[order]], np.flatnonzero(np.diff(group, prepend=-1)))[group]
+    return np.split(least[whole], np.cumsum(sizes - LENGTH + 1)[:-1])
 
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
-    """``key, id_a, id_b, starts``: where 50-byte strings of an earlier document start in a text."""
+    """``id_a, id_b, first_id, starts, ends``: texts that have copies or share strings with earlier documents.
+
+    ``first_id`` is the text's smallest document. ``starts`` and ``ends`` are the spans of its
+    bytes that 50-byte strings of earlier documents cover; null if there are none.
+    """
     ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", *text_id(docs["text"]), "text").join(repeated_anchors(docs, byte_anchors), "id_a")
-    schema = "doc_id long, id_a long, id_b long, start int, anchor long, stretch binary"
-    found = texts.select("doc_id", "id_a", "id_b", "text", "anchors").mapInArrow(_stretches, schema)
-    found = stored(found, "repeated-stretches")
-    merged = stored(found.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first_id")), "merged-stretches")
-    branching = merged.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    sorted_stretches = (
-        merged.join(branching, "anchor")
-        .select("anchor", "stretch", "first_id")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_sort_stretches, "anchor long, stretch binary, least array<long>")
-    )
-    least = merged.join(stored(sorted_stretches, "sorted-stretches"), ["anchor", "stretch"], "left")
-    marked = found.join(least, ["anchor", "stretch"])
-    offsets = F.sequence(F.lit(0), F.length("stretch") - LENGTH)
-    earlier = F.filter(offsets, lambda i: F.coalesce(F.get("least", i), F.col("first_id")) < F.col("doc_id"))
-    starts = F.transform(earlier, lambda i: F.col("start") + i)
-    marked = marked.select("doc_id", "id_a", "id_b", starts.alias("starts")).where("size(starts) > 0")
-    return marked.groupBy("doc_id", "id_a", "id_b").agg(F.array_distinct(F.flatten(F.collect_set("starts"))).alias("starts"))
+    ids = docs.select("doc_id", *text_id(docs["text"]), F.coalesce("text", F.lit("")).alias("text"))
+    copied = ids.groupBy("id_a", "id_b").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copied = stored(copied.where("first_id < last_id").drop("last_id"), "copied-texts")
+    texts = ids.join(copied, ["id_a", "id_b"], "left").where("first_id is null or first_id = doc_id")
+
+    candidates = texts.join(shared_anchors(texts), "doc_id").select("doc_id", "id_a", "id_b", "text", "anchors", "crowded")
+    schema = "key long, doc_id long, id_a long, id_b long, start int, size int, stretch binary"
+    found = candidates.mapInArrow(_stretches, schema)
+    meeting = F.when(F.col("stretch").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("key"))
+    runs = found.repartition(meeting).sortWithinPartitions("key")
+    runs = runs.mapInArrow(_earlier_strings, "doc_id long, id_a long, id_b long, start int, size int")
+    text = ["id_a", "id_b", "first_id"]
+    runs = runs.withColumnRenamed("doc_id", "first_id").groupBy(text).agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+    cover = F.pandas_udf(_covered_spans, "starts array<int>, ends array<int>").asNondeterministic()
+    spans = runs.select(*text, cover("runs.start", "runs.size").alias("spans")).select(*text, "spans.*")
+    return copied.join(spans, text, "full")
+
+
+def _covered_spans(starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+    """The separate spans of bytes that 50-byte strings at these runs of positions cover."""
+    rows = []
+    for start, size in zip(starts, sizes):
+        order = np.argsort(start)
+        begin = start[order]
+        end = np.maximum.accumulate(begin + size[order] + LENGTH - 1)
+        gaps = np.flatnonzero(begin[1:] > end[:-1])
+        rows.append((begin[np.append(0, gaps + 1)], end[np.append(gaps, len(end) - 1)]))
+    return pd.DataFrame(rows, columns=["starts", "ends"])
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -191,25 +311,23 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     other bytes and ``n_spans`` counts the removed runs. A null text is empty; rows with equal
     ids never remove each other's text, and a row with a null id removes and loses nothing.
     """
-    named = docs.where("doc_id is not null")
-    starts = repeated_bytes(named).withColumnRenamed("doc_id", "marked_id")
+    repeated = stored(repeated_bytes(docs.where("doc_id is not null")), "repeated-bytes")
     ids = docs.select("doc_id", "text", *text_id(docs["text"]))
-    on = (F.col("doc_id") == F.col("marked_id")) & (ids["id_a"] == starts["id_a"]) & (ids["id_b"] == starts["id_b"])
+    same_text = (ids["id_a"] == repeated["id_a"]) & (ids["id_b"] == repeated["id_b"])
+    joined = ids.join(repeated, same_text & (F.col("first_id") <= F.col("doc_id")), "left")
+    copied = F.coalesce(F.col("first_id") < F.col("doc_id"), F.lit(False))
     cut = F.pandas_udf(_remove_bytes, "n_bytes long, n_removed long, n_spans long, kept binary").asNondeterministic()
-    return ids.join(starts, on, "left").select("doc_id", cut("text", "starts").alias("cut")).select("doc_id", "cut.*")
+    return joined.select("doc_id", cut("text", copied, "starts", "ends").alias("cut")).select("doc_id", "cut.*")
 
 
-def _remove_bytes(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+def _remove_bytes(texts: pd.Series, copied: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, start in zip(texts, starts):
+    for text, is_copy, start, end in zip(texts, copied, starts, ends):
         data = (text or "").encode("utf-8", "surrogatepass")
-        if start is None:
-            rows.append((len(data), 0, 0, data))
-            continue
-        depth = np.zeros(len(data) + 1, np.int64)
-        np.add.at(depth, start, 1)
-        np.add.at(depth, np.asarray(start) + LENGTH, -1)
-        removed = np.cumsum(depth[:-1]) > 0
-        spans = int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum())
-        rows.append((len(data), int(removed.sum()), spans, np.frombuffer(data, np.uint8)[~removed].tobytes()))
+        if is_copy:
+            start, end = ([0], [len(data)]) if len(data) >= LENGTH else ([], [])
+        elif start is None:
+            start, end = [], []
+        kept = b"".join(data[a:b] for a, b in zip([0, *end], [*start, len(data)]))
+        rows.append((len(data), len(data) - len(kept), len(start), kept))
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])

@@ -71,7 +71,9 @@ def test_repeated_passages(docs, texts):
     assert Counter(tuple(r) for r in passages.remove_repeated_passages(docs).collect()) == expected
 
 
-def test_repeated_bytes(docs, texts):
+@pytest.mark.parametrize("crowded", [1_000, 3])
+def test_repeated_bytes(docs, texts, monkeypatch, crowded):
+    monkeypatch.setattr(substrings, "CROWDED_TEXTS", crowded)
     first = {}
     for doc_id, text in texts:
         data = (text or "").encode()
