@@ -27,9 +27,11 @@ from logpulse.session import ship_package
 LENGTH = 50
 ANCHOR_BYTES = 16
 MAX_STRETCH = 48
-SORT_BYTES = 2_000_000
-# An anchor in more texts than one sort takes is split: its 50-byte strings are brought together one by one.
-CROWDED_TEXTS = SORT_BYTES // (2 * LENGTH)
+BLOCK_BYTES = 2_000_000
+# Sorting few stretches at a time keeps their suffixes in the processor's cache.
+SORT_STRETCHES = 2_000
+# An anchor in more texts than one block holds is split: its 50-byte strings are brought together one by one.
+CROWDED_TEXTS = BLOCK_BYTES // (2 * LENGTH)
 
 
 def suffix_array(values: np.ndarray) -> np.ndarray:
@@ -210,7 +212,7 @@ def _earlier_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         waiting.append(batch)
         size += batch.column("stretch").nbytes
         cut = int(np.searchsorted(keys, keys[-1]))
-        if size >= SORT_BYTES and cut:
+        if size >= BLOCK_BYTES and cut:
             yield _compare(pa.Table.from_batches([*waiting[:-1], batch.slice(0, cut)]))
             waiting = [batch.slice(cut)]
             size = waiting[0].column("stretch").nbytes
@@ -225,8 +227,15 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
         if stretch is not None:
             group = groups[key]
             group[stretch] = min(group.get(stretch, doc_id), doc_id)
-    branching = [item for group in groups.values() if len(group) > 1 for item in group.items()]
-    least = dict(zip([stretch for stretch, _ in branching], _least_documents(branching)))
+    least: dict[bytes, np.ndarray] = {}
+    branching: list[tuple[bytes, int]] = []
+    for group in groups.values():
+        if len(set(group.values())) > 1:
+            branching += group.items()
+        if len(branching) >= SORT_STRETCHES:
+            least.update(zip([stretch for stretch, _ in branching], _least_documents(branching)))
+            branching = []
+    least.update(zip([stretch for stretch, _ in branching], _least_documents(branching)))
     found: list[tuple] = []
     for key, doc_id, id_a, id_b, start, size, stretch in zip(keys, doc_ids, ids_a, ids_b, starts, sizes, stretches):
         if stretch is None or groups[key][stretch] < doc_id:
