@@ -252,12 +252,16 @@ def test_known_and_random_secrets(spark):
         (3, f"see {random_token} here"),
         (4, "a plain " + "internationalisation" * 3),
         (5, None),
+        (6, f"SIGNING_KEY={random_token[::-1]}"),
+        (7, f"https://example.org/a?sig={random_token[1:]}==&v=2"),
     ]
     found = {r[0]: r[1] for r in secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [(s["kind"], s["start"], s["end"]) for s in found[1]] == [("assign", 0, 20), ("access", 26, 46), ("hex", 48, 80)]
     assert [(s["kind"], s["start"]) for s in found[2]] == [("assign", 12)]
     assert [(s["kind"], s["start"], s["end"]) for s in found[3]] == [("random", 4, 68)]
     assert found[4] == found[5] == []
+    assert [(s["kind"], s["start"], s["end"]) for s in found[6]] == [("random", 12, 76)]
+    assert [(s["kind"], s["start"], s["end"]) for s in found[7]] == [("random", 26, 91)]
 
 
 def test_language_by_letters(spark):
