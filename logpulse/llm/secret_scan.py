@@ -3,19 +3,20 @@
 A long token is judged by three tests against the alphabet it seems to be encoded in: the
 chi-squared test of equal character frequencies, the runs test around the alphabet's middle,
 and the serial correlation of neighbouring characters. A token that one of them refutes as
-random is ordinary text. The others still may be words that look random by chance, so the
-number of equal character pairs is compared with what written language has; how surprising it
-is depends on the token's length. The false-discovery rate over all tokens of the corpus is
-then held below a limit.
+random is ordinary text. The others still may be words that look random by chance, so their
+pairs of neighbouring characters are compared with those of written text, counted over all
+documents. The false-discovery rate over all tokens of the corpus is then held below a limit.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +39,20 @@ ALPHABETS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "0123456789abcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 )
-#: Chance that two, and that three, letters of written English are equal.
-SAME_TWO, SAME_THREE = 0.0655, 0.0054
+#: Case is ignored in pairs, since names are written in any case.
+PAIRED = "abcdefghijklmnopqrstuvwxyz0123456789"
+OTHER = len(PAIRED)
+CODES = np.full(256, OTHER)
+CODES[list(PAIRED.encode())] = CODES[list(PAIRED.upper().encode())] = np.arange(OTHER)
+#: Occurrences of each in some 1,000 characters of English, for documents that hold little text.
+USUAL = np.array([82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1, *[1] * 10])
+#: Share of characters in names that follow no habit, so that one odd pair proves little.
+ODD_SHARE = 0.05
 REFUTED = 0.001
 FALSE_DISCOVERY_RATE = 0.05
 P_VALUE_BINS = 400
@@ -61,8 +72,33 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
-def text_p_value(token: str) -> float:
-    """Chance that written language has as few equal character pairs; 1 if refuted as random."""
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each pair of neighbouring characters occurs in texts, outside of long tokens."""
+    counts = np.zeros((OTHER + 1) ** 2, np.int64)
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            codes = CODES[np.frombuffer(f" {TOKEN.sub(' ', text or '')}".encode("utf-8", "surrogatepass"), np.uint8)]
+            counts += np.bincount(codes[:-1] * (OTHER + 1) + codes[1:], minlength=len(counts))
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen])], names=["pair", "n"])
+
+
+def next_chances(counts: np.ndarray) -> np.ndarray:
+    """Chance of each letter or digit (column) after each other and after anything else (last row)."""
+    counts = counts.reshape(OTHER + 1, OTHER + 1)[:, :OTHER]
+    single = counts.sum(axis=0) + USUAL
+    single = single / single.sum()
+    following = counts + 100 * single
+    return (1 - ODD_SHARE) * following / following.sum(axis=1, keepdims=True) + ODD_SHARE / OTHER
+
+
+def text_p_value(token: str, chances: np.ndarray) -> float:
+    """Chance that written text looks as random as ``token``; 1 if refuted as random.
+
+    ``chances`` are those of ``next_chances``. The token's chance as text is divided by its
+    chance as random characters. By Markov's inequality, text has a ratio of at most p with a
+    chance of at most p. Punctuation joins words as well as keys, so it counts for neither.
+    """
     body = token.rstrip("=")
     alphabet = next((a for a in ALPHABETS if set(body) <= set(a)), None)
     n = len(body)
@@ -84,10 +120,13 @@ def text_p_value(token: str) -> float:
     serial = float((centred[1:] * centred[:-1]).sum() / (centred**2).sum()) * math.sqrt(n)
     if min(_two_sided((runs - expected) / spread), _two_sided(serial)) < REFUTED:
         return 1.0
-    pairs = n * (n - 1) / 2
-    equal = (counts * (counts - 1) / 2).sum()
-    variance = pairs * SAME_TWO * (1 - SAME_TWO) + n * (n - 1) * (n - 2) * (SAME_THREE - SAME_TWO**2)
-    return 0.5 * math.erfc((pairs * SAME_TWO - equal) / math.sqrt(2 * variance))
+    codes = CODES[np.frombuffer(f" {body}".encode(), np.uint8)]
+    as_random = np.bincount(CODES[np.frombuffer(alphabet.encode(), np.uint8)], minlength=OTHER + 1)[:OTHER]
+    as_random = as_random / as_random.sum()
+    before, after = codes[:-1][codes[1:] < OTHER], codes[1:][codes[1:] < OTHER]
+    ratio = float(np.log(chances[before, after] / as_random[after]).sum())
+    # The alphabet was chosen by the token, which multiplies the chance of a match.
+    return math.exp(min(0.0, ratio + math.log(len(ALPHABETS))))
 
 
 def _upper_chi_squared(value: float, degrees: int) -> float:
@@ -100,7 +139,7 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
-def _scan(text: str | None) -> list[dict]:
+def _scan(text: str | None, chances: np.ndarray) -> list[dict]:
     """Known secrets, and other long tokens with the bin of their p-value's logarithm."""
     text = text or ""
     known = known_secrets(text)
@@ -108,15 +147,11 @@ def _scan(text: str | None) -> list[dict]:
     for match in TOKEN.finditer(text):
         start, end = match.span()
         if not any(s < end and start < e for s, e, _ in known):
-            p = text_p_value(match[0])
+            p = text_p_value(match[0], chances)
             found.append({"start": start, "end": end, "kind": 3, "bin": min(P_VALUE_BINS - 1, int(-20 * math.log10(max(p, 1e-30))))})
     return found
 
 
-def _scan_texts(texts: pd.Series) -> pd.Series:
-    return pd.Series([_scan(t) for t in texts], index=texts.index)
-
-
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``found``: ``start, end, kind`` of each secret, by start, then kind.
 
@@ -125,7 +160,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     token is reported depends on all tokens of ``docs``, by the false-discovery rate.
     """
     ship_package(docs.sparkSession)
-    scan = F.pandas_udf(_scan_texts, SPANS).asNondeterministic()
+    counts = np.zeros((OTHER + 1) ** 2)
+    pairs = docs.select(docs["text"].cast("string")).mapInArrow(count_pairs, "pair int, n long")
+    for row in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        counts[row["pair"]] = row["n"]
+    chances = next_chances(counts)
+
+    def scan_texts(texts: pd.Series) -> pd.Series:
+        return pd.Series([_scan(t, chances) for t in texts], index=texts.index)
+
+    scan = F.pandas_udf(scan_texts, SPANS).asNondeterministic()
     scanned = materialize(docs.select("doc_id", scan(docs["text"]).alias("spans")))
     first_bin = _first_bin(scanned)
     found = F.filter("spans", lambda s: (s["kind"] < 3) | (s["bin"] >= first_bin))

@@ -264,6 +264,20 @@ def test_known_and_random_secrets(spark):
     assert [(s["kind"], s["start"], s["end"]) for s in found[7]] == [("random", 26, 91)]
 
 
+def test_random_keys_of_every_encoding(spark):
+    # These keys are made up for the test.
+    rng = random.Random(8)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    encodings = [(digits + "ABCDEF", 40), (digits + "ABCDEF", 512), (upper + "234567", 32), (upper + upper.lower() + digits, 40)]
+    encodings.append((upper + upper.lower() + digits, 2_000))
+    keys = ["".join(rng.choices(alphabet, k=n)) for alphabet, n in encodings]
+    names = ["_".join(prose(rng, 6).split()) for _ in range(2_000)] + [prose(rng, 12).title().replace(" ", "") for _ in range(500)]
+    rows = [*enumerate(f"{prose(rng, 20)} {token} {prose(rng, 20)}" for token in keys + names)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("size(found) > 0").collect()
+    spans = {r["doc_id"]: [rows[r["doc_id"]][1][s["start"] : s["end"]] for s in r["found"]] for r in found}
+    assert spans == {i: [key] for i, key in enumerate(keys)}
+
+
 def test_language_by_letters(spark):
     rng = random.Random(6)
     sound = {"aa": ["lo", "ma", "re"], "bb": ["ksz", "trz", "ow"]}
