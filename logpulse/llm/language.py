@@ -13,17 +13,19 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.session import ship_package
 
-MAX_TRAINING_DOCUMENTS = 400
+TRAINING_DOCUMENTS_PER_LANGUAGE = 100
 LEXICON_WORDS = 200
 BUCKETS = 1 << 15
 #: Words are labelled in chains of this length, so that many chains can be computed side by side.
 CHAIN_WORDS = 64
 EPOCHS = 25
+#: Word and language pairs scored at once while training, so that many languages fit in memory.
+SCORES_TOGETHER = 1 << 22
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 300_000
@@ -131,8 +133,10 @@ def _expectations(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.nd
     forward, backward, potential = _messages(emissions, transitions)
     joint = forward * backward
     probability = joint / joint.sum(axis=2, keepdims=True)
-    pairs = np.einsum("tci,ij,tcj->tcij", forward[:-1], np.exp(transitions), backward[1:] * potential[1:])
-    return probability, (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
+    change, k = np.exp(transitions), len(transitions)
+    before, after = forward[:-1], backward[1:] * potential[1:]
+    before = before / ((before @ change) * after).sum(axis=2, keepdims=True)
+    return probability, change * (before.reshape(-1, k).T @ after.reshape(-1, k))
 
 
 def train(texts: list[str], labels: list[str]) -> Model:
@@ -158,16 +162,22 @@ def train(texts: list[str], labels: list[str]) -> Model:
     known: dict[str, int] = {}
     word = np.array([[known.setdefault(w, len(known)) for w in chain] for chain in chains]).reshape(-1, CHAIN_WORDS).T
     buckets, owners = word_features(list(known), lexicon)
-    target = np.zeros((*word.shape, k))
-    target[:, np.arange(word.shape[1]), truth] = 1
+    together = max(1, SCORES_TOGETHER // (CHAIN_WORDS * k))
+    blocks = [slice(start, start + together) for start in range(0, len(truth), together)]
     stays = np.diag(np.bincount(truth, minlength=k)) * (CHAIN_WORDS - 1.0)
     weights, transitions = np.zeros((BUCKETS, k)), np.zeros((k, k))
     squared, squared_change = np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)
     for _ in range(EPOCHS):
         scores = word_scores(buckets, owners, weights, len(known))
-        probability, changes = _expectations(scores[word], transitions)
-        error = (target - probability).reshape(-1, k) / word.size
-        by_word = np.stack([np.bincount(word.ravel(), error[:, j], len(known)) for j in range(k)], axis=1)
+        by_word, changes = np.zeros_like(scores), np.zeros_like(transitions)
+        for block in blocks:
+            words, labelled = word[:, block], truth[block]
+            probability, changed = _expectations(scores[words], transitions)
+            error = -probability
+            error[:, np.arange(len(labelled)), labelled] += 1
+            error = error.reshape(-1, k) / word.size
+            by_word += np.stack([np.bincount(words.ravel(), error[:, j], len(known)) for j in range(k)], axis=1)
+            changes += changed
         gradient = np.stack([np.bincount(buckets, by_word[owners, j], BUCKETS) for j in range(k)], axis=1) - 1e-6 * weights
         change = (stays - changes) / word.size - 1e-3 * transitions
         squared += gradient**2
@@ -195,17 +205,19 @@ def is_held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def learn_languages(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> Model:
-    """Train on at most ``max_documents`` labelled documents per call, chosen by a hash of the id.
+def learn_languages(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS_PER_LANGUAGE) -> Model:
+    """Train on at most ``per_language`` labelled documents of each language, chosen by a hash of the id.
 
     ``docs`` has ``doc_id, text, lang``. Held-out documents and those without text, language
-    or id are not used. The limit bounds what the driver holds and says nothing about how many
-    documents can be labelled.
+    or id are not used. Every other language is learned, however rare. The limit bounds what
+    the driver holds and says nothing about how many documents can be labelled.
     """
     labelled = docs.where(~is_held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    share = labelled.select("doc_id", "lang").withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(max_documents)
-    chosen = F.broadcast(share.select(F.col("doc_id").alias("chosen_id")).distinct())
-    rows = labelled.select("doc_id", "text", "lang").join(chosen, F.col("doc_id") == F.col("chosen_id")).collect()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    share = labelled.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= per_language)
+    chosen = F.broadcast(share.select(F.col("doc_id").alias("chosen_id"), F.col("lang").alias("chosen_lang")).distinct())
+    same = (F.col("doc_id") == F.col("chosen_id")) & (F.col("lang") == F.col("chosen_lang"))
+    rows = labelled.select("doc_id", "text", "lang").join(chosen, same).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["text"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 

@@ -291,6 +291,17 @@ def test_language_by_letters(spark):
     assert mixed[0] == "aa" and 0.55 < mixed[1] < 0.8
 
 
+def test_rare_language_is_learned(spark):
+    rng = random.Random(7)
+    sound = {"aa": ["lo", "ma", "re"], "bb": ["ksz", "trz", "ow"], "cc": ["hui", "eeuw", "ij"]}
+    langs = ["aa", "bb"] * 1_500 + ["cc"] * 6
+    rows = [(i, " ".join("".join(rng.choices(sound[x], k=3)) for _ in range(30)), x) for i, x in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert {r["lang_pred"] for r in language.identify_languages(docs.where("lang = 'cc'"), model).collect()} == {"cc"}
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 1000, 4097])
 def test_permutation(size):
     assert sorted(token_shards.permute(np.arange(size), size, 3).tolist()) == list(range(size))
