@@ -65,32 +65,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     printed = materialize(docs.select("doc_id", fingerprint_column(docs["text"]).alias("bits")))
-    prints = materialize(printed.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    grouped = prints.join(connected_components(link_fingerprints(prints.select("bits"))), F.col("bits") == F.col("node"), "left")
-    group = F.coalesce("component", "bits")
-    firsts = grouped.groupBy(group.alias("component")).agg(F.min("first_id").alias("component_id"))
-    members = grouped.select(F.col("bits").alias("member"), group.alias("component")).join(firsts, "component")
+    grouped = _group_fingerprints(printed, "doc_id")
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    members = grouped.select("member", "component").join(firsts, "component")
     return printed.join(members, F.col("bits") == F.col("member")).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def _group_fingerprints(printed: DataFrame, order: str) -> DataFrame:
+    """``member, component, first``: each fingerprint, its component and its smallest ``order``."""
+    prints = materialize(printed.groupBy("bits").agg(F.min(order).alias("first")))
+    grouped = prints.join(connected_components(link_fingerprints(prints.select("bits"))), F.col("bits") == F.col("node"), "left")
+    return grouped.select(F.col("bits").alias("member"), F.coalesce("component", "bits").alias("component"), "first")
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the one with the smallest id.
 
-    Of repeated rows with that id one stays. Columns beside ``doc_id`` and ``text`` don't matter.
+    Null ids come last. Different texts without an id, or under the same one, are told apart;
+    of rows with the same id and text one stays. Columns beside ``doc_id`` and ``text`` don't
+    matter.
     """
-    groups = near_duplicates(docs).where("component_id <=> doc_id")
-    groups = groups.select(*_id_key("doc_id", "kept")).distinct()
-    packed = with_row(docs, doc_id=docs["doc_id"], tie=F.xxhash64("text"))
-    packed = packed.select("row", "tie", *_id_key("doc_id", "id"))
-    kept = packed.join(groups, (F.col("id_value") == F.col("kept_value")) & (F.col("id_null") == F.col("kept_null")))
-    return kept.groupBy("id_value", "id_null").agg(F.min_by("row", "tie").alias("row")).select("row.*")
-
-
-def _id_key(name: str, alias: str) -> list[Column]:
-    """Two columns that are never null and tell a null id from all others."""
-    return [F.coalesce(name, F.lit(0)).alias(f"{alias}_value"), F.isnull(name).alias(f"{alias}_null")]
+    ship_package(docs.sparkSession)
+    # Two hashes, since one of 64 bits may match by chance among billions of texts without an id.
+    hashes = F.xxhash64(docs["text"]), F.xxhash64(F.lit(1), docs["text"])
+    key = F.struct(F.isnull(docs["doc_id"]).alias("no_id"), docs["doc_id"], *[h.alias(f"hash_{i}") for i, h in enumerate(hashes)])
+    printed = materialize(docs.select(key.alias("key"), fingerprint_column(docs["text"]).alias("bits")))
+    first = _group_fingerprints(printed, "key").groupBy("component").agg(F.min("first").alias("kept_key"))
+    kept = with_row(docs, key=key).join(first.select("kept_key"), F.col("key") == F.col("kept_key"))
+    return kept.groupBy("key").agg(F.first("row").alias("row")).select("row.*")
 
 
 def link_fingerprints(prints: DataFrame) -> DataFrame:

@@ -120,7 +120,21 @@ def test_near_duplicates(docs, texts):
     assert Counter(tuple(r) for r in simhash.near_duplicates(docs).collect()) == expected
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(smallest.values()))
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(smallest.values())
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_texts_without_own_id_are_kept(spark, broadcast_bytes):
+    rng = random.Random(12)
+    one, two, three, four = (prose(rng, 80) for _ in range(4))
+    rows = [(None, one), (None, two), (None, two), (None, None), (7, three), (7, four), (7, four), (8, four), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        kept = Counter(tuple(r) for r in simhash.drop_near_duplicates(docs).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert kept == Counter([(None, one), (None, two), (None, None), (7, three), (7, four)])
 
 
 def test_crowded_buckets_are_split(spark, monkeypatch):
