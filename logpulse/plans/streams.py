@@ -22,26 +22,42 @@ def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def merge_minute_counts(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+def merge_minute_counts(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, complete: bool = False
+) -> DataFrame:
     """Merge access lines into the per-minute count table one arrival hour at a time.
 
     Batches are the UTC hours of ``received_at``, numbered from the epoch and merged in order.
     Each batch's kept requests are counted and merged by (series_key, bucket). With the
     ``table_path`` of an earlier run, the job resumes at the first hour not yet merged; by
-    default it starts a fresh table. The last batch is handed over again to show that a
-    replay changes nothing.
+    default it starts a fresh table over finished input. The last batch is handed over again to
+    show that a replay changes nothing.
+
+    More lines of the newest hour may still arrive. With a ``table_path`` it is therefore
+    counted in the result, but merged into the table only once a later hour has arrived or the
+    caller says that the input is ``complete``.
     """
     lines = tables.access_lines(spark, tables_dir)
     hour = F.floor(F.unix_timestamp("received_at") / 3600)
     hours = [r["hour"] for r in lines.where("received_at is not null").select(hour.alias("hour")).distinct().orderBy("hour").collect()]
     table = KeyedCountTable(spark, table_path or fresh_folder(spark, "minute-counts"))
     merged = set(table.merged_batches())
-    for batch_id in [h for h in hours if h not in merged] + hours[-1:]:
+
+    def count_hour(number: int) -> DataFrame:
         # A range on the stored column, so the scan skips row groups of other hours.
-        start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (batch_id, batch_id + 1))
+        start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (number, number + 1))
         batch = lines.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
-        table.merge(batch_id, series.count_requests(parse.parse_logs(batch, on_error="drop")))
-    return table.current()
+        return series.count_requests(parse.parse_logs(batch, on_error="drop"))
+
+    unfinished = [] if complete or table_path is None else [h for h in hours[-1:] if h not in merged]
+    finished = hours[: len(hours) - len(unfinished)]
+    for batch_id in [h for h in finished if h not in merged] + finished[-1:]:
+        table.merge(batch_id, count_hour(batch_id))
+    result = table.current()
+    for number in unfinished:
+        both = result.unionByName(count_hour(number))
+        result = both.groupBy("series_key", "bucket").agg(F.sum("n").cast("bigint").alias("n"))
+    return result
 
 
 def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,6 +113,19 @@ def test_hourly_merge_resumes_across_a_clock_change(spark, tmp_path, monkeypatch
     assert sorted(tuple(r) for r in got.collect()) == expected_counts(spark, rows)
 
 
+def test_hourly_merge_while_lines_still_arrive(spark, tmp_path):
+    path, table = str(tmp_path / "tables"), str(tmp_path / "table")
+    rows = lines_df(spark, 0, 40)
+    arrived = rows.withColumn("received_at", F.expr("timestamp_seconds(1729987200 + 60 * line_id * 2)"))
+    for first, last in ((0, 14), (15, 39)):
+        arrived.where(F.col("line_id").between(first, last)).write.mode("append").parquet(f"{path}/access_lines.parquet")
+        got = streams.merge_minute_counts(spark, path, table)
+        seen = expected_counts(spark, rows.where(F.col("line_id") <= last))
+        assert sorted(tuple(r) for r in got.collect()) == seen
+    streams.merge_minute_counts(spark, path, table, complete=True)
+    assert sorted(tuple(r) for r in KeyedCountTable(spark, table).current().collect()) == seen
+
+
 def test_metric_paths_keep_spaces(spark):
     lines = spark.createDataFrame([("accesslog.__a b_200.value 3.5 1700000000",)], "line string")
     assert tuple(parse_metric_lines(lines).first())[1:] == ("accesslog.__a b_200.value", 3.5, 1700000000)
