@@ -12,6 +12,7 @@ from logpulse.llm import (
     language,
     mixing,
     passages,
+    personal_data,
     quality,
     secret_scan,
     simhash,
@@ -112,6 +113,20 @@ def scan_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def find_document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of the personal data in every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    base = F.filter("found", lambda s: s["kind"].isin(*personal_data.FORMS))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in personal_data.FORMS],
+        F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("found")).alias("spans"),
+    )
+
+
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur twice or more."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
