@@ -10,16 +10,17 @@ find near words without comparing all of them, each word gets
 One edit either comes after the left pivot, and the text up to that pivot stays as it is, or it
 leaves the text from the right pivot on. So the other word has the same pair at the same place,
 counted from that side. As all words rank pairs alike, the pair is also in its prefix, or else the same
-holds with the two words exchanged. Pivots and prefixes are therefore joined by side, place and a
-checksum of the text up to there, and only the pairs of words found that way are compared.
+holds with the two words exchanged. What lies beyond the pivot is cut in half, and the edit leaves
+one of the halves alone as well. Pivots and prefixes are therefore joined by place and a hash of all
+that stays, most of the word, and only the pairs of words found that way are compared.
 
 Only the words and their counts are shuffled, never texts, and words are counted on each task first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import accumulate
-from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ MIN_LENGTH = 7
 MIN_COUNT = 2
 #: How many times as frequent a near word must be to count as the form of a variant.
 FORM_RATIO = 10
+#: Texts are hashed as polynomials modulo a Mersenne prime, which gives all their beginnings in one pass.
+PRIME = 2**61 - 1
+BASE = 1_000_003
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LETTERS = r"[A-Za-zÀ-ÿ]"
 
@@ -66,10 +70,26 @@ def choose_pivots(first: dict[str, int], last: dict[str, int], cost: dict[str, i
     return best and best[1:]
 
 
+def hashes(numbers: Iterable[int]) -> list[int]:
+    """The hash of the first 0, 1, 2 and so on of ``numbers``."""
+    return list(accumulate(numbers, lambda total, number: (total * BASE + number + 1) % PRIME, initial=7))
+
+
+def keys_beyond(near: list[int], far: list[int], end: int, length: int, side: int) -> list[int]:
+    """The two keys of a pair that ends ``end`` letters from its side, in or beside a word of ``length``.
+
+    ``near`` and ``far`` hash the word from that side and from the other one. Half of the rest stays.
+    """
+    half = (length - end) // 2
+    rest = length - end - half
+    return [hashes((side, end, half, near[end + half]))[-1], hashes((side + 2, end, rest, near[end], far[rest]))[-1]]
+
+
 def place_keys(word: str, frequency: dict[str, int]) -> tuple[list[int], list[int]]:
     """The keys of a word's two pivots, and those of its prefix.
 
-    A key joins a side, the number of letters from there to the far end of a pair, and their checksum.
+    A word may be a letter shorter or longer than the one whose prefix it meets, so pivots get the keys
+    for all three lengths.
     """
     first, last = {}, {}
     for place in range(len(word) - 1):
@@ -83,21 +103,13 @@ def place_keys(word: str, frequency: dict[str, int]) -> tuple[list[int], list[in
         if pivots:
             break
 
-    def sums(letters):
-        return list(accumulate(letters, lambda total, letter: crc32(letter.encode(), total), initial=0))
-
-    ahead, behind = sums(word), sums(reversed(word))
-
-    def from_start(pair):
-        length = first[pair] + 2
-        return (length & 0x3FFFFFFF) << 32 | ahead[length]
-
-    def from_end(pair):
-        length = len(word) - last[pair]
-        return 1 << 62 | (length & 0x3FFFFFFF) << 32 | behind[length]
-
+    length = len(word)
+    ahead, behind = hashes(map(ord, word)), hashes(map(ord, reversed(word)))
+    from_start = lambda pair, n: keys_beyond(ahead, behind, first[pair] + 2, n, 0)
+    from_end = lambda pair, n: keys_beyond(behind, ahead, length - last[pair], n, 1)
     left, right = pivots
-    return [from_start(left), from_end(right)], [key(pair) for pair in prefix for key in (from_start, from_end)]
+    of_pivots = {key for n in (length - 1, length, length + 1) for key in from_start(left, n) + from_end(right, n)}
+    return list(of_pivots), [key for pair in prefix for key in from_start(pair, length) + from_end(pair, length)]
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
