@@ -82,7 +82,8 @@ def keys_beyond(near: list[int], far: list[int], end: int, length: int, side: in
     """
     half = (length - end) // 2
     rest = length - end - half
-    return [hashes((side, end, half, near[end + half]))[-1], hashes((side + 2, end, rest, near[end], far[rest]))[-1]]
+    place = 4 * end + side
+    return [(near[end + half] * BASE + place) % PRIME, ((near[end] * BASE + far[rest]) * BASE + place + 2) % PRIME]
 
 
 def place_keys(word: str, frequency: dict[str, int]) -> tuple[list[int], list[int]]:
@@ -97,7 +98,7 @@ def place_keys(word: str, frequency: dict[str, int]) -> tuple[list[int], list[in
         first.setdefault(pair, place)
         last[pair] = place
     ranked = sorted(first, key=lambda pair: (frequency[pair], pair))
-    for size in range(1, len(ranked) + 1):
+    for size in range(min(2, len(ranked)), len(ranked) + 1):
         prefix = ranked[:size]
         pivots = choose_pivots({p: first[p] for p in prefix}, {p: last[p] for p in prefix}, frequency)
         if pivots:
