@@ -13,9 +13,11 @@ def alarm_events(scored: DataFrame) -> DataFrame:
     )
 
 
-def alarm_episodes(scored: DataFrame) -> DataFrame:
+def alarm_episodes(scored: DataFrame, *extra: str) -> DataFrame:
     """Maximal runs of alarms at consecutive axis positions, one row per run.
 
+    ``extra`` may name ``first_position``, the position of ``first_bucket``.
+
     A run is found by the gaps-and-islands rule: within a series, position minus the
     alarm's rank is constant along a run. Only alarm rows are ranked.
     """
@@ -27,6 +29,7 @@ def alarm_episodes(scored: DataFrame) -> DataFrame:
         runs.groupBy("series_key", "_run")
         .agg(
             first.alias("_first"),
+            F.min("position").alias("first_position"),
             F.max("bucket").alias("last_bucket"),
             F.count(F.lit(1)).alias("minutes"),
             F.max("score").alias("peak_score"),
@@ -40,6 +43,7 @@ def alarm_episodes(scored: DataFrame) -> DataFrame:
             F.when(F.col("_first.current_mean") > F.col("_first.historical_mean"), "up")
             .otherwise("down")
             .alias("direction"),
+            *extra,
         )
     )
 

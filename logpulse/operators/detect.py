@@ -24,6 +24,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,32 +171,28 @@ def adaptive_alarms(
     return folded.withColumn("score", F.coalesce("score", F.lit(NAN)))
 
 
-BITMAP_SCHEMA = "series_key string, alarm_bitmap array<boolean>"
+def _mark_alarms(memory: int):
+    def mark(series: pa.Table) -> pa.Table:
+        series = series.sort_by("position")
+        live, score, gate = (series[c].to_numpy(zero_copy_only=False) for c in ("live", "_score", "_gate"))
+        live = live.astype(bool)
+        alarms = np.zeros(len(live), dtype=bool)
+        alarms[live] = threshold_fold(score[live].astype("float64"), gate[live].astype(bool), memory)[0]
+        return series.drop_columns(["_gate"]).append_column("_alarm", pa.array(alarms))
 
-
-def _bitmap_frame(memory: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position", kind="stable")
-        positions = pdf["position"].to_numpy(dtype="int64")
-        alarms, _ = threshold_fold(pdf["_score"].to_numpy(dtype="float64"), pdf["_gate"].to_numpy(dtype=bool), memory)
-        if not alarms.any():
-            return pd.DataFrame({"series_key": pd.Series([], dtype=object), "alarm_bitmap": pd.Series([], dtype=object)})
-        bits = np.zeros(int(positions.max()) + 1, dtype=bool)
-        bits[positions[alarms]] = True
-        return pd.DataFrame({"series_key": [pdf["series_key"].iloc[0]], "alarm_bitmap": [bits]})
-
-    return fold
+    return mark
 
 
-def alarm_bitmaps(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per series that alarmed: ``alarm_bitmap`` is true at each alarm position.
+def with_alarms(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The rows of ``stats`` with ``_alarm``, from one threshold fold per series.
 
-    The array has at most one entry per axis position, and reading one takes constant time. Grouping keeps the partitioning
-    by series key, so joining it back on the series key alone needs no shuffle.
+    Whole rows pass through the fold, so the window statistics are computed once.
     """
     ship_package(stats.sparkSession)
-    rows = stats.filter("live").withColumn("_gate", _gate()).select("series_key", "position", "_score", "_gate")
-    return rows.groupBy("series_key").applyInPandas(_bitmap_frame(cfg.score_memory), BITMAP_SCHEMA)
+    columns = ["series_key", "bucket", "position", "n", "_hm", "_hsd", "_cm", "_csd", "_score", "live"]
+    rows = stats.select(*columns, F.coalesce(_gate(), F.lit(False)).alias("_gate"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes[:-1])
+    return rows.groupBy("series_key").applyInArrow(_mark_alarms(cfg.score_memory), f"{schema}, _alarm boolean")
 
 
 def can_alarm(cfg: DetectorSettings = DEFAULT_SETTINGS) -> Column:
@@ -214,8 +211,7 @@ def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> Dat
     can never pass the volume gate (:func:`can_alarm`) are finished on the
     JVM with no alarm; only the others go through the threshold fold. Both halves keep
     the grid's partitioning by series key, and the split is pushed down to the per-series
-    rows the grid is generated from. The fold's alarm bitmaps are joined back by series
-    key on that same partitioning.
+    rows the grid is generated from.
     """
     busy = grid.filter(can_alarm(cfg))
     quiet = grid.filter(~can_alarm(cfg))
@@ -227,9 +223,7 @@ def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> Dat
 
 def score_busy(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Score a dense grid with every series going through the threshold fold."""
-    stats = with_statistics(grid, cfg)
-    joined = stats.join(alarm_bitmaps(stats, cfg), "series_key", "left")
-    return _finish(joined, F.get("alarm_bitmap", F.col("position").cast("int")))
+    return _finish(with_alarms(with_statistics(grid, cfg), cfg), F.col("_alarm"))
 
 
 SWEEP_SCHEMA = (

@@ -155,26 +155,28 @@ def _typed(screened: DataFrame, rules: LogRules, keep: list[str] = ()) -> DataFr
     )
 
 
-def parse_logs(lines: DataFrame, rules: LogRules = DEFAULT_RULES, on_error: str = "drop") -> DataFrame:
+def parse_logs(
+    lines: DataFrame, rules: LogRules = DEFAULT_RULES, on_error: str = "drop", keep: list[str] = ()
+) -> DataFrame:
     """Kept requests, one typed row per kept line (copies of a line give copies of the row).
 
-    ``lines`` needs ``line_id`` and ``line``. ``on_error`` says what happens to a line that
+    ``lines`` needs ``line_id``, ``line`` and the columns to ``keep`` beside the parsed ones. ``on_error`` says what happens to a line that
     breaks the grammar, or that survives the noise and redirect rules with a bad number or
     time: 'fail' stops the job at the first one, 'drop' leaves it out (see
     ``quarantine_lines`` for the list).
     """
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
-    screened = _screen(lines.select("line_id", "line"), rules)
+    screened = _screen(lines.select("line_id", "line", *keep), rules)
     verdict = F.col("_verdict")
     if on_error == "fail":
-        keep = F.when(
+        wanted = F.when(
             verdict.isin("malformed", "bad_field"),
             F.raise_error(F.concat(F.lit("malformed access line: "), F.col("line"))).cast("boolean"),
         ).otherwise(verdict == "kept")
     else:
-        keep = verdict == "kept"
-    return _typed(screened.filter(keep), rules).select(*REQUEST_COLUMNS)
+        wanted = verdict == "kept"
+    return _typed(screened.filter(wanted), rules, keep=keep).select(*REQUEST_COLUMNS, *keep)
 
 
 def quarantine_lines(lines: DataFrame, rules: LogRules = DEFAULT_RULES) -> DataFrame:

@@ -13,8 +13,8 @@ from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 from logpulse.sources import tables
 
 
-def kept_requests(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
-    return parse.parse_logs(tables.access_lines(spark, tables_dir), on_error=on_error)
+def kept_requests(spark: SparkSession, tables_dir: str, on_error: str = "drop", keep: list[str] = ()) -> DataFrame:
+    return parse.parse_logs(tables.access_lines(spark, tables_dir), on_error=on_error, keep=keep)
 
 
 @dataclass

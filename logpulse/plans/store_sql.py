@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the metric-store jobs, used by the tests as an oracle."""
 
+from logpulse.plans.detection_sql import DETECT_ENDPOINT_ANOMALIES_SQL
+
 STORE_VIEW_SQL = """
 SELECT path, unix_timestamp, value, point_id FROM metric_points
 QUALIFY row_number() OVER (PARTITION BY path, unix_timestamp
@@ -99,3 +101,11 @@ FROM store s JOIN tiers t USING (path)
 GROUP BY s.path, t.step_seconds, 3, t.policy, t.keep_seconds
 HAVING CAST(floor(s.unix_timestamp / t.step_seconds) * t.step_seconds AS BIGINT) >= epoch(TIMESTAMP '2024-03-04 15:00:00') - t.keep_seconds
 """
+
+ACCESS_LOG_DASHBOARD_SQL = f"""
+SELECT endpointResponseCode AS series_key, unixTimestamp AS unix_timestamp, value,
+  currentMean AS current_mean, currentMean + currentSd AS max_current_mean, currentMean - currentSd AS min_current_mean,
+  historicalMean AS historical_mean, historicalMean + historicalSd AS max_historical_mean,
+  historicalMean - historicalSd AS min_historical_mean, alarm
+FROM (SELECT *, unixTimestamp AS unix_timestamp FROM ({DETECT_ENDPOINT_ANOMALIES_SQL})) WHERE {_WINDOW}
+"""

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators import parse, series
+from logpulse.operators import detect, parse, series
 from logpulse.plans.feed import parse_metric_lines
+from logpulse.plans.prepared import axis_of
 from logpulse.session import fresh_folder, use_utc
+from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 from logpulse.sinks.keyed_table import KeyedCountTable
+from logpulse.sinks.run_log import RunLog
 from logpulse.sources import tables
 from logpulse.streaming import jobs
 
@@ -22,6 +25,20 @@ def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _arrival_hours(lines: DataFrame) -> list[int]:
+    """The UTC hours in which any line arrived, in order, counted from the epoch."""
+    hour = F.floor(F.unix_timestamp("received_at") / 3600).alias("hour")
+    return [r["hour"] for r in lines.where("received_at is not null").select(hour).distinct().orderBy("hour").collect()]
+
+
+def _count_hour(lines: DataFrame, number: int) -> DataFrame:
+    """Kept requests of one arrival hour per series and minute."""
+    # A range on the stored column, so the scan skips row groups of other hours.
+    start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (number, number + 1))
+    batch = lines.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
+    return series.count_requests(parse.parse_logs(batch, on_error="drop"))
+
+
 def merge_minute_counts(
     spark: SparkSession, tables_dir: str, table_path: str | None = None, complete: bool = False
 ) -> DataFrame:
@@ -38,28 +55,77 @@ def merge_minute_counts(
     caller says that the input is ``complete``.
     """
     lines = tables.access_lines(spark, tables_dir)
-    hour = F.floor(F.unix_timestamp("received_at") / 3600)
-    hours = [r["hour"] for r in lines.where("received_at is not null").select(hour.alias("hour")).distinct().orderBy("hour").collect()]
+    hours = _arrival_hours(lines)
     table = KeyedCountTable(spark, table_path or fresh_folder(spark, "minute-counts"))
     merged = set(table.merged_batches())
 
-    def count_hour(number: int) -> DataFrame:
-        # A range on the stored column, so the scan skips row groups of other hours.
-        start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (number, number + 1))
-        batch = lines.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
-        return series.count_requests(parse.parse_logs(batch, on_error="drop"))
-
     unfinished = [] if complete or table_path is None else [h for h in hours[-1:] if h not in merged]
     finished = hours[: len(hours) - len(unfinished)]
     for batch_id in [h for h in finished if h not in merged] + finished[-1:]:
-        table.merge(batch_id, count_hour(batch_id))
+        table.merge(batch_id, _count_hour(lines, batch_id))
     result = table.current()
     for number in unfinished:
-        both = result.unionByName(count_hour(number))
+        both = result.unionByName(_count_hour(lines, number))
         result = both.groupBy("series_key", "bucket").agg(F.sum("n").cast("bigint").alias("n"))
     return result
 
 
+ALARM_SCHEMA = "series_key string, bucket string"
+CHANGES_SCHEMA = "arrival_hour timestamp, series_key string, bucket string, change string"
+
+
+def hourly_alarm_changes(
+    spark: SparkSession, tables_dir: str, root: str | None = None, complete: bool = False
+) -> DataFrame:
+    """Run detection after every hour of arrivals, and list the alarms that each run raises or withdraws.
+
+    Late lines change old counts and may insert minutes into the axis, so an alarm can turn out to be
+    none, or appear long after its minute. Under ``root`` lie the minute counts, to which each run adds
+    its hour, the alarms after each run and the changes it made. A run is finished when the ledger of runs
+    lists it; with the ``root`` of an earlier call, the job goes on at the first hour that isn't, and
+    finished hours aren't touched. With a ``root``, the newest hour waits until a later one has arrived or
+    the caller says that the input is ``complete``.
+    """
+    lines = tables.access_lines(spark, tables_dir)
+    hours = _arrival_hours(lines)
+    if root is not None and not complete:
+        hours = hours[:-1]
+    root = root or fresh_folder(spark, "alarm-runs")
+    counts = KeyedCountTable(spark, f"{root}/counts")
+    runs = RunLog(spark, f"{root}/runs")
+    finished = runs.finished()
+    before = finished[-1] if finished else None
+    for hour in hours:
+        if hour in finished:
+            continue
+        counts.merge(hour, _count_hour(lines, hour))
+        runs.write(hour, "alarms", _current_alarms(counts.current()))
+        now = runs.read("alarms", [hour], ALARM_SCHEMA).withColumn("now", F.lit(True))
+        earlier = runs.read("alarms", [before] if before else [], ALARM_SCHEMA).withColumn("earlier", F.lit(True))
+        changed = now.join(earlier, ["series_key", "bucket"], "full").where("now is null or earlier is null")
+        runs.write(
+            hour,
+            "changes",
+            changed.select(
+                F.timestamp_seconds(F.lit(hour * 3600)).alias("arrival_hour"),
+                "series_key",
+                "bucket",
+                F.when(F.col("now"), "raised").otherwise("withdrawn").alias("change"),
+            ),
+        )
+        runs.finish(hour)
+        before = hour
+    return runs.read("changes", runs.finished(), CHANGES_SCHEMA)
+
+
+def _current_alarms(counts: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The alarms that detection over all ``counts`` gives."""
+    prepared = axis_of(counts)
+    if prepared.length <= cfg.training_end + 1:  # no minute is past the training period
+        return counts.select("series_key", "bucket").limit(0)
+    return detect.score_busy(prepared.busy_grid(cfg), cfg).filter("alarm").select("series_key", "bucket")
+
+
 def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count kept requests per series and minute continuously, then restart from the checkpoint."""
     use_utc(spark)

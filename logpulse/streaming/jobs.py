@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.functions import points as pts
 from logpulse.operators import feed, quotes
+from logpulse.plans.feed import metric_lines
 from logpulse.plans.prepared import count_and_set_aside
 from logpulse.sinks.keyed_table import KeyedCountTable
 
@@ -115,7 +116,7 @@ def relay_metrics_continuously(
 ) -> list[StreamingQuery]:
     """Decode arriving point records and append their metric lines to ``out``.
 
-    Invalid payloads go to ``quarantine``; both are file sinks, which commit each
+    Invalid payloads, and records whose key no line can carry, go to ``quarantine``; both are file sinks, which commit each
     micro-batch exactly once. ``text`` says that the records arrive as files of JSON lines.
     """
     stream = _point_source(spark, source, pace, text)
@@ -127,10 +128,7 @@ def relay_metrics_continuously(
         "alarm",
         F.col("unix_timestamp").alias("unixTimestamp"),
     )
-    metrics = pts.to_metrics(camel, "series_key").filter(F.col("value").isNotNull())
-    lines = metrics.select(
-        pts.metric_line(F.col("path"), F.col("metric"), F.col("value"), F.col("unix_timestamp")).alias("value")
-    )
+    lines = metric_lines(pts.to_metrics(camel, "series_key")).withColumnRenamed("line", "value")
     good = (
         lines.writeStream.format("text")
         .option("path", out)
@@ -139,7 +137,7 @@ def relay_metrics_continuously(
         .start()
     )
     bad = (
-        feed.bad_records(stream)
+        feed.bad_records(stream, as_text=True)
         .writeStream.format("parquet")
         .option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/quarantine")

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logpulse.operators import detect, parse, series
-from logpulse.plans import detection, streams
+from logpulse.plans import detection, store, streams
 from logpulse.plans.feed import parse_metric_lines
 from logpulse.settings import DetectorSettings
 from logpulse.sinks.keyed_table import KeyedCountTable
@@ -170,3 +170,63 @@ def test_a_log_file_gives_the_same_points_as_the_table(spark, data_dir, tmp_path
     got = detection.detect_in_log_files(spark, str(tmp_path / "log"))
     expected = detection.detect_endpoint_anomalies(spark, tables)
     assert expected.count() and not got.exceptAll(expected).count() and not expected.exceptAll(got).count()
+
+
+def test_alarm_changes_add_up_to_the_alarms(spark, data_dir, tmp_path):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "runs")
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/access_lines.parquet")
+    arrived = [F.col("received_at") < dt.datetime(2024, 3, 4, hour) for hour in (13, 14)]
+    lines.where(arrived[0]).write.parquet(f"{tables}/access_lines.parquet")
+    streams.hourly_alarm_changes(spark, tables, root, complete=True)
+    lines.where(arrived[1] & ~arrived[0]).write.mode("append").parquet(f"{tables}/access_lines.parquet")
+
+    def alarms_left(changes):
+        left = set()
+        for row in changes.orderBy("arrival_hour").collect():
+            key = row["series_key"], row["bucket"]
+            (left.add if row["change"] == "raised" else left.remove)(key)
+        return left
+
+    def alarms_over_all():
+        return {(r["series_key"], r["bucket"]) for r in detection.alarm_events(spark, tables).collect()}
+
+    part = streams.hourly_alarm_changes(spark, tables, root, complete=True)
+    assert alarms_left(part) == alarms_over_all()
+    lines.where(~arrived[1]).write.mode("append").parquet(f"{tables}/access_lines.parquet")
+    whole = streams.hourly_alarm_changes(spark, tables, root, complete=True)
+    assert alarms_left(whole) == alarms_over_all() != set()
+    written = sorted(p.stat().st_mtime_ns for p in (tmp_path / "runs").rglob("*.parquet"))
+    again = streams.hourly_alarm_changes(spark, tables, root, complete=True)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, whole.collect()))
+    assert sorted(p.stat().st_mtime_ns for p in (tmp_path / "runs").rglob("*.parquet")) == written
+
+
+def test_panel_opens_only_its_days_and_reruns_change_nothing(spark, tmp_path):
+    table = store.alarm_metric_store(spark, str(tmp_path / "store"))
+    hour = 3600
+    rows = [("k", name, "p", float(i + j), i * 12 * hour) for i in range(8) for j, name in enumerate(["value", "alarm", "currentMean"])]
+    points = spark.createDataFrame(rows, table.schema)
+    table.merge(1, points, store.day_of())
+    before = sorted(map(tuple, table.current().collect()))
+    table.merge(2, points, store.day_of())
+    assert sorted(map(tuple, table.current().collect())) == before == sorted(rows)
+    panel = store.read_panel(table, 24 * hour, 48 * hour)
+    assert {p.split("day=")[1][:10] for p in panel.inputFiles()} == {"1970-01-02"}
+    found = [(r["unix_timestamp"], r["value"], r["current_mean"], r["max_current_mean"], r["alarm"]) for r in panel.collect()]
+    assert sorted(found) == [(24 * hour, 2.0, 4.0, None, True), (36 * hour, 3.0, 5.0, None, True)]
+    # A later detection without the old alarms replaces its days as a whole.
+    table.merge(3, spark.createDataFrame([("j", "value", "p", 1.0, 30 * hour)], table.schema), store.day_of())
+    assert [r["series_key"] for r in store.read_panel(table, 24 * hour, 48 * hour).collect()] == ["j"]
+
+
+def test_keys_with_line_breaks_give_no_broken_lines(spark, tmp_path):
+    # Made-up point records; the key of the second one would tear its lines apart.
+    record = '{"endpointResponseCode": "%s_200", "bucket": "202403040801", "unixTimestamp": 1709540401, "value": 3}'
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "1.json").write_text(record % "/a" + "\n" + record % "/a\\nb" + "\n")
+    out, bad, checkpoint = (str(tmp_path / part) for part in ("out", "bad", "checkpoint"))
+    jobs.run_to_end(jobs.relay_metrics_continuously(spark, str(landing), out, bad, checkpoint, text=True))
+    lines = [r.value for r in spark.read.text(out).collect()]
+    assert lines and all(line.startswith("accesslog.__a_200.") for line in lines)
+    assert [r.payload for r in spark.read.parquet(bad).collect()] == [record % "/a\\nb"]

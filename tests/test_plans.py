@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from logpulse.operators import parse
+from logpulse.operators import detect, parse
 from logpulse.plans import feed, store
 
 
@@ -38,3 +38,13 @@ def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
     assert parse.spread_over_cores(few).rdd.getNumPartitions() == cores
     assert parse.spread_over_cores(many).rdd.getNumPartitions() == cores * 2
     assert sorted(r.line_id for r in parse.spread_over_cores(few).collect()) == list(range(100))
+
+
+def test_payloads_are_parsed_once(spark, data_dir):
+    assert plan_text(feed.decode_point_feed(spark, f"{data_dir}/sf0.01")).count("parse_json(") <= 1
+
+
+def test_busy_series_are_windowed_once(spark, data_dir):
+    grid = spark.createDataFrame([("k", "b", 0, 1, 1)], "series_key string, bucket string, position long, n long, series_total long")
+    once, scored = plan_text(detect.with_statistics(grid)), plan_text(detect.score_busy(grid))
+    assert scored.count("- Window (") == once.count("- Window (") > 0
