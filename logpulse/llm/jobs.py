@@ -40,7 +40,7 @@ def filter_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, in order of finish time."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    mixed = mixing.mix_sources(docs).select(
+    mixed = mixing.mix_sources(docs, keep=["doc_id"]).select(
         F.col("row.doc_id").alias("doc_id"),
         "size",
         "source_size",

@@ -32,6 +32,14 @@ CACHED_WORDS = 300_000
 TEXTS_TOGETHER = 256
 
 
+def letter_words(text: str | None) -> list[str]:
+    """The runs of letters of a text, lower-cased. Numerals such as ``½`` or ``²`` are no letters."""
+    found = LETTERS.findall((text or "").lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 @dataclass
 class Model:
     languages: list[str]
@@ -48,7 +56,7 @@ class Model:
         """For each text the language with the highest mean probability over its words, and that mean."""
         labels = []
         for start in range(0, len(texts), TEXTS_TOGETHER):
-            labels += self._label([LETTERS.findall((t or "").lower()) for t in texts[start : start + TEXTS_TOGETHER]])
+            labels += self._label([letter_words(t) for t in texts[start : start + TEXTS_TOGETHER]])
         return labels
 
     def _label(self, words_of: list[list[str]]) -> list[tuple[str, float]]:
@@ -149,12 +157,13 @@ def train(texts: list[str], labels: list[str]) -> Model:
     if not languages:
         return Model([], {}, np.zeros((BUCKETS, 0)), np.zeros((0, 0)))
     k = len(languages)
-    words_of = [LETTERS.findall(text.lower()) for text in texts]
+    words_of = [letter_words(text) for text in texts]
     lexicon = _lexicon(words_of, labels, languages)
     chains, truth = [], []
     for words, label in zip(words_of, labels):
-        for start in range(0, len(words) - CHAIN_WORDS + 1, CHAIN_WORDS):
-            chains.append(words[start : start + CHAIN_WORDS])
+        for end in range(CHAIN_WORDS, len(words) + CHAIN_WORDS, CHAIN_WORDS) if len(words) >= CHAIN_WORDS else ():
+            end = min(end, len(words))  # the last chain overlaps the one before
+            chains.append(words[end - CHAIN_WORDS : end])
             truth.append(languages.index(label))
         if len(words) < CHAIN_WORDS and words:
             chains.append((words * CHAIN_WORDS)[:CHAIN_WORDS])
@@ -209,7 +218,7 @@ def learn_languages(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS_PER_
     """Train on at most ``per_language`` labelled documents of each language, chosen by a hash of the id.
 
     ``docs`` has ``doc_id, text, lang``. Held-out documents and those without text, language
-    or id are not used. Every other language is learned, however rare. The limit bounds what
+    or id are not used; of texts that share an id and a language, one is. Every other language is learned, however rare. The limit bounds what
     the driver holds and says nothing about how many documents can be labelled.
     """
     labelled = docs.where(~is_held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
@@ -217,8 +226,8 @@ def learn_languages(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS_PER_
     share = labelled.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= per_language)
     chosen = F.broadcast(share.select(F.col("doc_id").alias("chosen_id"), F.col("lang").alias("chosen_lang")).distinct())
     same = (F.col("doc_id") == F.col("chosen_id")) & (F.col("lang") == F.col("chosen_lang"))
-    rows = labelled.select("doc_id", "text", "lang").join(chosen, same).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["lang"], r["text"]))
+    rows = labelled.join(chosen, same).groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["lang"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -49,11 +49,16 @@ def source_targets(source_sizes: DataFrame, weights: Sequence[float] = (5, 2, 1)
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, seed: int = 17
+    docs: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    max_repeats: int = 3,
+    seed: int = 17,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: ``row`` (the input row), ``size, source_size, target, copies, finish_time``.
 
-    ``docs`` has ``doc_id, text, source``; other columns stay in ``row``. ``copies`` says how
+    ``docs`` has ``doc_id, text, source``. ``row`` holds all its columns, or those to ``keep``: without the
+    text, the shuffles carry numbers only. ``copies`` says how
     often the mix takes the document (0 to ``max_repeats``): a source with a target above its
     size is read again from the start. The document at the end of the budget is taken if at
     least half of it fits. ``finish_time`` is that of the first copy, null without words.
@@ -72,6 +77,8 @@ def mix_sources(
         order=order,
         slice=F.pmod(F.shiftright(order, 20), F.lit(slices)),
     )
+    if keep is not None:
+        sized = sized.withColumn("row", F.struct(*[F.col("row")[c].alias(c) for c in keep]))
     slice_sizes = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_sizes.withColumn("offset", F.coalesce(F.sum("slice_size").over(before), F.lit(0)))

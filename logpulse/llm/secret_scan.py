@@ -144,9 +144,14 @@ def _scan(text: str | None, chances: np.ndarray) -> list[dict]:
     text = text or ""
     known = known_secrets(text)
     found = [{"start": s, "end": e, "kind": k, "bin": None} for s, e, k in known]
+    # Both go by start. Known spans of one kind don't overlap, so the furthest end so far tells enough.
+    passed, furthest = 0, 0
     for match in TOKEN.finditer(text):
         start, end = match.span()
-        if not any(s < end and start < e for s, e, _ in known):
+        while passed < len(known) and known[passed][0] < end:
+            furthest = max(furthest, known[passed][1])
+            passed += 1
+        if furthest <= start:
             p = text_p_value(match[0], chances)
             found.append({"start": start, "end": end, "kind": 3, "bin": min(P_VALUE_BINS - 1, int(-20 * math.log10(max(p, 1e-30))))})
     return found

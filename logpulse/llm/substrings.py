@@ -2,8 +2,8 @@
 
 Exact copies of a text are settled by its first document. In the other texts, anchors (see
 ``anchors``) that several texts share show where strings can repeat, and the stretches around
-them are brought together by anchor. Where different stretches share an anchor, their
-suffixes are sorted by the difference-cover algorithm: suffixes at two of every three
+them are brought together by anchor. Where different stretches share an anchor and, by its hash, a
+50-byte string, their suffixes are sorted by the difference-cover algorithm: suffixes at two of every three
 positions are named by their first three characters, recursively until the names differ, the
 rest is sorted by one character and a name, and both are merged. Suffixes that agree in 50
 bytes are then neighbours, and each such class knows the smallest document it occurs in.
@@ -229,13 +229,17 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
             group[stretch] = min(group.get(stretch, doc_id), doc_id)
     least: dict[bytes, np.ndarray] = {}
     branching: list[tuple[bytes, int]] = []
-    for group in groups.values():
+    waiting: list[tuple[bytes, int]] = []
+    last = len(groups) - 1
+    for i, group in enumerate(groups.values()):
         if len(set(group.values())) > 1:
             branching += group.items()
-        if len(branching) >= SORT_STRETCHES:
-            least.update(zip([stretch for stretch, _ in branching], _least_documents(branching)))
+        if len(branching) >= SORT_STRETCHES or i == last:
+            waiting += _sharing_stretches(branching)
             branching = []
-    least.update(zip([stretch for stretch, _ in branching], _least_documents(branching)))
+        if len(waiting) >= SORT_STRETCHES or i == last:
+            least.update(zip([stretch for stretch, _ in waiting], _least_documents(waiting)))
+            waiting = []
     found: list[tuple] = []
     for key, doc_id, id_a, id_b, start, size, stretch in zip(keys, doc_ids, ids_a, ids_b, starts, sizes, stretches):
         if stretch is None or groups[key][stretch] < doc_id:
@@ -249,6 +253,28 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
+def _sharing_stretches(stretches: list[tuple[bytes, int]]) -> list[tuple[bytes, int]]:
+    """The stretches with a 50-byte string that one of another document seems to have too, by its hash.
+
+    Most stretches share no more than their anchor. Equal strings have equal hashes, so none that is
+    repeated is left out.
+    """
+    if not stretches:
+        return []
+    sizes = np.array([len(stretch) for stretch, _ in stretches])
+    strings = sizes - LENGTH + 1
+    begins = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(stretches)), strings)
+    starts = np.arange(len(owner)) + np.repeat(begins - (np.cumsum(strings) - strings), strings)
+    hashes = SubstringHash(b"".join(stretch for stretch, _ in stretches))(starts, starts + LENGTH)
+    order = np.argsort(hashes)
+    firsts = np.array([first for _, first in stretches], np.int64)[owner[order]]
+    begins = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    shared = np.minimum.reduceat(firsts, begins) < np.maximum.reduceat(firsts, begins)
+    counts = np.diff(begins, append=len(order))
+    return [stretches[i] for i in np.unique(owner[order[np.repeat(shared, counts)]])]
+
+
 def _least_documents(stretches: list[tuple[bytes, int]]) -> list[np.ndarray]:
     """For every 50-byte string in each stretch the smallest document of all stretches that hold it."""
     if not stretches:

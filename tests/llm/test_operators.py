@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -354,3 +355,26 @@ def test_empty_tables(docs, spark):
         language.identify_languages(none, language.learn_languages(none.withColumn("lang", none["text"]))),
     ):
         assert result.count() == 0
+
+
+def test_numerals_are_no_letters():
+    assert language.letter_words("10 m² ½ ⅷx Ab") == ["m", "x", "ab"]
+
+
+def test_secrets_beside_each_other_take_linear_time():
+    # Made-up tokens: many known spans and many long tokens in one text.
+    text = " ".join(f"{hashlib.md5(str(i).encode()).hexdigest()} {'Word' * 6}{i}" for i in range(20_000))
+    chances = secret_scan.next_chances(np.zeros((secret_scan.OTHER + 1) ** 2))
+    start = time.perf_counter()
+    small = secret_scan._scan(text[: len(text) // 4], chances)
+    quarter = time.perf_counter() - start
+    found = secret_scan._scan(text, chances)
+    assert time.perf_counter() - start < 12 * quarter
+    assert Counter(s["kind"] for s in found) == {2: 20_000, 3: 20_000} and len(small) < 11_000
+
+
+def test_mix_without_texts_agrees(docs):
+    docs = docs.withColumn("source", docs["doc_id"] % 3)
+    whole = mixing.mix_sources(docs).select("row.doc_id", "size", "copies", "finish_time")
+    light = mixing.mix_sources(docs, keep=["doc_id"]).select("row.*", "size", "copies", "finish_time")
+    assert Counter(map(tuple, whole.collect())) == Counter(map(tuple, light.collect()))
