@@ -183,24 +183,31 @@ def build_manifest(
     return Manifest(root, groups, group_blocks, rows, row_blocks, block_height)
 
 
-def _proofs(levels: list[DataFrame], block_height: int, tops: DataFrame) -> DataFrame:
-    """``tree, position, proof`` of every leaf, found from the highest blocks down.
+def _runs(levels: list[DataFrame], block_height: int, tops: DataFrame) -> DataFrame:
+    """``tree, block, runs, above`` of the lowest blocks, found from the highest ones down.
 
-    ``tops`` holds the runs with which all proofs of a tree end: ``tree, above``.
+    ``runs`` holds each leaf's runs up to the root of its block, and ``above`` the runs from there on.
+    ``tops`` has the runs with which all proofs of a tree end: ``tree, above``.
     """
     prove = F.udf(block_proofs, "array<array<string>>", useArrow=True)
     block_leaves = FANOUT**block_height
     whole = F.col("size") <= block_leaves
-    found = tops.select("tree", F.lit(0).cast("bigint").alias("position"), F.col("above").alias("proof")).limit(0)
+    found = tops.select("tree", F.lit(0).cast("bigint").alias("block"), F.array("above").alias("runs"), "above").limit(0)
     for level in reversed(levels):
-        above = found.select("tree", F.col("position").alias("block"), F.col("proof").alias("above"))
-        blocks = level.where(whole).join(tops, "tree").unionByName(level.where(~whole).join(above, ["tree", "block"]))
-        nodes = blocks.select("tree", "block", "above", F.posexplode(prove("nodes", "leaves", F.when(~whole, block_height))).alias("place", "runs"))
-        position = F.col("block") * block_leaves + F.col("place")
-        found = nodes.select("tree", position.alias("position"), F.concat("runs", "above").alias("proof"))
+        nodes = _proofs(found, block_leaves).select("tree", F.col("position").alias("block"), F.col("proof").alias("above"))
+        blocks = level.where(whole).join(tops, "tree").unionByName(level.where(~whole).join(nodes, ["tree", "block"]))
+        runs = prove("nodes", "leaves", F.when(~whole, block_height))
+        found = blocks.select("tree", "block", runs.alias("runs"), "above")
     return found
 
 
+def _proofs(runs: DataFrame, block_leaves: int) -> DataFrame:
+    """``tree, position, proof`` of every leaf of the blocks."""
+    leaves = runs.select("tree", "block", "above", F.posexplode("runs").alias("place", "own"))
+    position = F.col("block") * block_leaves + F.col("place")
+    return leaves.select("tree", position.alias("position"), F.concat("own", "above").alias("proof"))
+
+
 def fold(leaf: Column, proof: Column) -> Column:
     """The root that follows from a leaf and its proof."""
     return F.aggregate(proof, leaf, lambda own, run: F.sha2(F.replace(run, F.lit(OWN), own), 256))
@@ -220,14 +227,27 @@ def verify_rows(
     ``folded_root``, the root that follows from the row as it is now; and ``verified``, whether that is
     the manifest's root. A row whose key the manifest lacks is null there and not verified.
     """
+    block_leaves = FANOUT**manifest.block_height
     now = _keyed(docs, key, group, fields).select("key", "nth", F.col("digest").alias("now"))
+    known = manifest.rows.select(F.col("key").alias("known"), F.col("nth").alias("known_nth"), "tree", "position", F.col("digest").alias("leaf"))
+    same = F.col("key").eqNullSafe(F.col("known")) & (F.col("nth") == F.col("known_nth"))
+    rows = stored(now.join(known, same, "left").drop("nth", "known", "known_nth"), "manifest-rows")
+
     end = manifest.groups.select("tree", F.array().cast("array<string>").alias("above")).distinct()
-    groups = manifest.groups.drop("tree").join(_proofs(manifest.group_blocks, manifest.block_height, end), "position")
+    groups = _proofs(_runs(manifest.group_blocks, manifest.block_height, end), block_leaves).drop("tree")
+    groups = manifest.groups.drop("tree").join(groups, "position")
     groups = groups.select(F.col("group").alias("tree"), F.col("digest").alias("subroot"), F.col("proof").alias("above"))
-    proofs = _proofs(manifest.row_blocks, manifest.block_height, groups.drop("subroot"))
-    known = manifest.rows.join(proofs, ["tree", "position"]).join(groups.drop("above"), "tree")
-    known = known.select(F.col("key").alias("known_key"), F.col("nth").alias("known_nth"), F.col("digest").alias("leaf"), "subroot", "proof")
-    same = F.col("key").eqNullSafe(F.col("known_key")) & (F.col("nth") == F.col("known_nth"))
-    checked = now.join(known, same, "left").withColumn("folded_root", fold(F.col("now"), F.col("proof")))
+    # A proof is many times as long as a row's digests, so rows are brought to their block and proofs never shuffled.
+    members = rows.where("tree is not null").groupBy("tree", F.floor(F.col("position") / block_leaves).alias("block"))
+    members = members.agg(F.collect_list(F.struct("key", "position", "leaf", "now")).alias("members"))
+    blocks = members.join(_runs(manifest.row_blocks, manifest.block_height, groups.drop("subroot")), ["tree", "block"])
+    found = blocks.join(groups.drop("above"), "tree").select("subroot", "runs", "above", F.explode("members").alias("row"))
+    own = F.get("runs", (F.col("row.position") % block_leaves).cast("int"))
+    found = found.select("row.key", "row.leaf", "subroot", F.concat(own, "above").alias("proof"), "row.now")
+    nothing = F.lit(None).cast("string")
+    strangers = rows.where("tree is null").select(
+        "key", "leaf", nothing.alias("subroot"), F.lit(None).cast("array<string>").alias("proof"), "now"
+    )
+    checked = found.unionByName(strangers).withColumn("folded_root", fold(F.col("now"), F.col("proof")))
     verified = F.coalesce(F.col("folded_root") == F.lit(manifest.root), F.lit(False))
     return checked.select("key", "leaf", "subroot", "proof", "folded_root", verified.alias("verified"))
