@@ -34,6 +34,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_and_released(df: DataFrame, name: str) -> DataFrame:
+    """``stored``, and the shuffle files behind it given free.
+
+    Spark deletes them once the JVM of its driver has collected the plan, which may otherwise take
+    longer than the rest of the job.
+    """
+    table = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
 def with_row(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` with its columns packed into one struct ``row`` beside the given columns.
 
