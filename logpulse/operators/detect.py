@@ -176,15 +176,16 @@ def _mark_alarms(memory: int):
         series = series.sort_by("position")
         live, score, gate = (series[c].to_numpy(zero_copy_only=False) for c in ("live", "_score", "_gate"))
         live = live.astype(bool)
-        alarms = np.zeros(len(live), dtype=bool)
-        alarms[live] = threshold_fold(score[live].astype("float64"), gate[live].astype(bool), memory)[0]
-        return series.drop_columns(["_gate"]).append_column("_alarm", pa.array(alarms))
+        alarms, thresholds = np.zeros(len(live), dtype=bool), np.full(len(live), np.nan)
+        alarms[live], thresholds[live] = threshold_fold(score[live].astype("float64"), gate[live].astype(bool), memory)
+        series = series.drop_columns(["_gate"])
+        return series.append_column("_alarm", pa.array(alarms)).append_column("_threshold", pa.array(thresholds))
 
     return mark
 
 
 def with_alarms(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The rows of ``stats`` with ``_alarm``, from one threshold fold per series.
+    """The rows of ``stats`` with ``_alarm`` and ``_threshold`` (NaN if none), from one threshold fold per series.
 
     Whole rows pass through the fold, so the window statistics are computed once.
     """
@@ -192,7 +193,7 @@ def with_alarms(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> D
     columns = ["series_key", "bucket", "position", "n", "_hm", "_hsd", "_cm", "_csd", "_score", "live"]
     rows = stats.select(*columns, F.coalesce(_gate(), F.lit(False)).alias("_gate"))
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes[:-1])
-    return rows.groupBy("series_key").applyInArrow(_mark_alarms(cfg.score_memory), f"{schema}, _alarm boolean")
+    return rows.groupBy("series_key").applyInArrow(_mark_alarms(cfg.score_memory), f"{schema}, _alarm boolean, _threshold double")
 
 
 def can_alarm(cfg: DetectorSettings = DEFAULT_SETTINGS) -> Column:
@@ -299,3 +300,26 @@ def deviation_rows(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -
         "stable",
         "busy",
     )
+
+
+def blind_spots(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Runs of busy minutes at which a series could not alarm, whatever its score.
+
+    ``reason`` tells why: the baseline has too little traffic (``low_baseline``) or varies too much
+    (``unstable``), or no score could exceed the threshold (``blocked``). Only series with enough requests
+    to be busy at all are looked at.
+    """
+    busy_once = F.col("series_total") / F.lit(float(cfg.current_size)) >= F.lit(cfg.min_baseline_mean)
+    rows = with_alarms(with_statistics(grid.filter(busy_once), cfg), cfg).filter(F.col("position") > cfg.training_end)
+    cm, hm, threshold = F.col("_cm"), F.col("_hm"), F.col("_threshold")
+    reason = (
+        F.when(hm < cfg.min_baseline_mean, "low_baseline")
+        .when(F.col("_hsd") / hm >= cfg.max_relative_sd, "unstable")
+        .when(threshold.isNull() | F.isnan(threshold) | (threshold == float("inf")), "blocked")
+    )
+    blind = rows.filter((cm >= cfg.min_baseline_mean) | (hm >= cfg.min_baseline_mean)).withColumn("reason", reason)
+    rank = F.row_number().over(Window.partitionBy("series_key", "reason").orderBy("position"))
+    runs = blind.filter("reason is not null").withColumn("_run", F.col("position") - rank)
+    return runs.groupBy("series_key", "reason", "_run").agg(
+        F.min("bucket").alias("first_bucket"), F.max("bucket").alias("last_bucket"), F.count("*").alias("minutes"), F.max("_cm").alias("peak_mean")
+    ).select("series_key", "first_bucket", "last_bucket", "minutes", "reason", "peak_mean")

@@ -91,6 +91,11 @@ def alarm_sensitivity_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.sweep_alarm_counts(stats, pairs)
 
 
+def detector_blind_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When busy series could not alarm whatever happened, and why."""
+    return detect.blind_spots(observed_series(kept_requests(spark, tables_dir)).grid())
+
+
 def pack_series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per series with all its scored points in time order."""
     return alarms.pack_series(score_all_series(spark, tables_dir))

@@ -109,6 +109,18 @@ SELECT st.series_key, st.bucket, st.position, st.raw_score AS score, f.threshold
 FROM st JOIN f ON f.series_key = st.series_key AND f.position = st.position
 """
 
+DETECTOR_BLIND_SPOTS_SQL = f"""
+WITH t AS (SELECT series_key, position, threshold FROM ({ADAPTIVE_ALARMS_SQL})),
+b AS (SELECT s.*, CASE WHEN hm < 5 THEN 'low_baseline' WHEN hsd / hm >= 0.3 THEN 'unstable'
+                       WHEN threshold IS NULL OR isinf(threshold) OR isnan(threshold) THEN 'blocked' END AS reason
+      FROM ({statistics_sql(DENSE_GRID_SQL)}) AS s LEFT JOIN t USING (series_key, position)
+      WHERE training_over AND (cm >= 5 OR hm >= 5)),
+r AS (SELECT *, position - row_number() OVER (PARTITION BY series_key, reason ORDER BY position) AS run
+      FROM b WHERE reason IS NOT NULL)
+SELECT series_key, min(bucket) AS first_bucket, max(bucket) AS last_bucket, count(*) AS minutes, reason, max(cm) AS peak_mean
+FROM r GROUP BY series_key, reason, run
+"""
+
 ALARM_EVENTS_SQL = f"""
 SELECT series_key, bucket, position, value, score, current_mean, historical_mean
 FROM ({SCORE_ALL_SERIES_SQL}) WHERE alarm

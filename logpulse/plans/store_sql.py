@@ -109,3 +109,21 @@ SELECT endpointResponseCode AS series_key, unixTimestamp AS unix_timestamp, valu
   historicalMean - historicalSd AS min_historical_mean, alarm
 FROM (SELECT *, unixTimestamp AS unix_timestamp FROM ({DETECT_ENDPOINT_ANOMALIES_SQL})) WHERE {_WINDOW}
 """
+
+RETAINED_DASHBOARD_PANELS_SQL = f"""
+WITH spans(span, step) AS (VALUES (14400, 10), (86400, 60), (69120000, 600)),
+r AS (SELECT spans.span, spans.step, split_part(path, '.', 2) AS series, split_part(path, '.', 3) AS metric, slot, mean
+      FROM ({METRIC_RETENTION_ROLLUP_SQL}) AS t JOIN spans ON t.step_seconds = spans.step
+      WHERE len(string_split(path, '.')) = 3 AND split_part(path, '.', 1) = 'accesslog'
+        AND slot >= epoch(TIMESTAMP '2024-03-04 14:00:00') - span AND slot < epoch(TIMESTAMP '2024-03-04 14:00:00')),
+w AS (SELECT span, series, slot, step,
+        max(mean) FILTER (metric = 'currentMean') AS cm, max(mean) FILTER (metric = 'currentSd') AS csd,
+        max(mean) FILTER (metric = 'historicalMean') AS hm, max(mean) FILTER (metric = 'historicalSd') AS hsd,
+        max(mean) FILTER (metric = 'value') AS v, max(mean) FILTER (metric = 'alarm') AS a
+      FROM r WHERE metric IN ('currentMean', 'currentSd', 'historicalMean', 'historicalSd', 'value', 'alarm') GROUP BY ALL)
+SELECT CAST(span AS BIGINT) AS span_seconds, series, slot, CAST(step AS BIGINT) AS step_seconds,
+  cm AS current_mean, cm + csd AS max_current_mean, cm - csd AS min_current_mean,
+  hm AS historical_mean, hm + hsd AS max_historical_mean, hm - hsd AS min_historical_mean, v AS value,
+  coalesce(a <> 0, false) AS alarm
+FROM w
+"""
