@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.anchors import SubstringHash, window_minimum
-from logpulse.llm.text import stored, stored_and_released, text_id
+from logpulse.llm.text import free_shuffles, stored, text_id
 from logpulse.session import ship_package
 
 LENGTH = 50
@@ -135,9 +135,11 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
     listed = texts.select("doc_id", "text").mapInArrow(_list_anchors, "anchor long, doc_id long, copy int")
     meeting = F.when(F.col("copy") == 2, F.xxhash64("anchor", "doc_id")).otherwise(F.col("anchor"))
     shared = listed.repartition(meeting).sortWithinPartitions("anchor").mapInArrow(_keep_shared, "anchor long, doc_id long")
-    shared = stored_and_released(shared, "shared-anchors")
+    shared = stored(shared, "shared-anchors")
     crowded = shared.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED_TEXTS)
-    shared = shared.join(stored(crowded, "crowded-anchors"), "anchor", "left")
+    crowded = stored(crowded, "crowded-anchors")
+    free_shuffles(texts.sparkSession)
+    shared = shared.join(crowded, "anchor", "left")
     return shared.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("n").isNull(), F.col("anchor"))).alias("anchors"),
         F.collect_list(F.when(F.col("n").isNotNull(), F.col("anchor"))).alias("crowded"),

@@ -6,7 +6,7 @@ A *word* is a longest run of characters other than space and ASCII control white
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.session import fresh_folder
@@ -34,15 +34,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_and_released(df: DataFrame, name: str) -> DataFrame:
-    """``stored``, and the shuffle files behind it given free.
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files behind tables that were written before the last query.
 
-    Spark deletes them once the JVM of its driver has collected the plan, which may otherwise take
-    longer than the rest of the job.
+    It does so once the JVM of its driver has collected their plans, which may otherwise take longer
+    than the rest of the job.
     """
-    table = stored(df, name)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return table
+    spark.sparkContext._jvm.System.gc()
 
 
 def with_row(df: DataFrame, **columns: Column) -> DataFrame:
