@@ -227,3 +227,10 @@ FROM ({DENSE_SERIES_GRID_SQL})
 STORE_REQUESTS_BY_DAY_SQL = f"""
 SELECT * EXCLUDE (line), CAST(ts AS DATE) AS day FROM ({KEPT_REQUESTS_SQL})
 """
+
+LOAD_REQUESTS_ONCE_SQL = f"""
+SELECT k.* EXCLUDE (line), CAST(k.ts AS DATE) AS day,
+  count(*) OVER (PARTITION BY l.server, l.file_name, l.line) AS copies
+FROM ({KEPT_REQUESTS_SQL}) AS k JOIN access_lines AS l USING (line_id)
+QUALIFY row_number() OVER (PARTITION BY l.server, l.file_name, l.line ORDER BY l.received_at, line_id) = 1
+"""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from logpulse.operators import detect, parse, series
 from logpulse.plans.feed import parse_metric_lines
 from logpulse.plans.prepared import axis_of
-from logpulse.session import fresh_folder, use_utc
+from logpulse.session import fresh_folder, materialize, use_utc
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
-from logpulse.sinks.keyed_table import KeyedCountTable
+from logpulse.sinks.keyed_table import DailyTable, KeyedCountTable
 from logpulse.sinks.run_log import RunLog
 from logpulse.sources import tables
 from logpulse.streaming import jobs
@@ -31,12 +31,16 @@ def _arrival_hours(lines: DataFrame) -> list[int]:
     return [r["hour"] for r in lines.where("received_at is not null").select(hour).distinct().orderBy("hour").collect()]
 
 
-def _count_hour(lines: DataFrame, number: int) -> DataFrame:
-    """Kept requests of one arrival hour per series and minute."""
+def _lines_of(lines: DataFrame, hour: int) -> DataFrame:
+    """The lines that arrived in one hour."""
     # A range on the stored column, so the scan skips row groups of other hours.
-    start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (number, number + 1))
-    batch = lines.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
-    return series.count_requests(parse.parse_logs(batch, on_error="drop"))
+    start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (hour, hour + 1))
+    return lines.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
+
+
+def _count_hour(lines: DataFrame, hour: int) -> DataFrame:
+    """Kept requests of one arrival hour per series and minute."""
+    return series.count_requests(parse.parse_logs(_lines_of(lines, hour), on_error="drop"))
 
 
 def merge_minute_counts(
@@ -126,6 +130,48 @@ def _current_alarms(counts: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS)
     return detect.score_busy(prepared.busy_grid(cfg), cfg).filter("alarm").select("series_key", "bucket")
 
 
+STORED_REQUEST_SCHEMA = (
+    "line_id bigint, ip string, port string, time_text string, method string, target string, endpoint string, "
+    "protocol string, status int, content_size bigint, referrer string, user_agent string, duration bigint, ts timestamp, "
+    "bucket string, series_key string, server string, file_name string, line_hash string, received_at timestamp, copies bigint"
+)
+
+
+def _one_per_request(requests: DataFrame) -> DataFrame:
+    """Copies of a request as one row: the first to arrive, with the number of all."""
+    same = ["server", "file_name", "line_hash"]
+    first = F.min_by(F.struct(*[c for c in requests.columns if c != "copies"]), F.struct("received_at", "line_id"))
+    return requests.groupBy(*same).agg(first.alias("first"), F.sum("copies").alias("copies")).select("first.*", "copies")
+
+
+def load_requests_once(
+    spark: SparkSession, tables_dir: str, root: str | None = None, complete: bool = False
+) -> DataFrame:
+    """Load arriving lines into a table of requests by day, each request once however often it is shipped.
+
+    Two lines are copies if they are equal and come from the same file of the same server. A copy that
+    arrives later, even by days, only raises ``copies``. The job takes one arrival hour at a time; with the
+    ``root`` of an earlier call it goes on at the first hour not yet loaded, and the newest hour waits until a later one
+    has arrived or the input is ``complete``. Malformed lines go to a quarantine folder per hour.
+    """
+    lines = tables.access_lines(spark, tables_dir).withColumn("line_hash", F.sha2("line", 256))
+    hours = _arrival_hours(lines)
+    if root is not None and not complete:
+        hours = hours[:-1]
+    root = root or fresh_folder(spark, "requests-once")
+    table = DailyTable(spark, f"{root}/requests", STORED_REQUEST_SCHEMA, _one_per_request)
+    loaded = set(table.merged_batches())
+    for hour in hours:
+        if hour in loaded:
+            continue
+        batch = _lines_of(lines, hour)
+        parse.quarantine_lines(batch.drop("line_hash")).write.mode("overwrite").parquet(f"{root}/quarantine/hour-{hour}")
+        kept = parse.parse_logs(batch, keep=["server", "file_name", "line_hash", "received_at"])
+        kept = materialize(_one_per_request(kept.withColumn("copies", F.lit(1).cast("bigint"))))
+        table.merge(hour, kept, F.date_format("ts", "yyyy-MM-dd"))
+    return table.current().select(*parse.REQUEST_COLUMNS, F.to_date("ts").alias("day"), "copies")
+
+
 def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count kept requests per series and minute continuously, then restart from the checkpoint."""
     use_utc(spark)

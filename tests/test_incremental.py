@@ -230,3 +230,18 @@ def test_keys_with_line_breaks_give_no_broken_lines(spark, tmp_path):
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines and all(line.startswith("accesslog.__a_200.") for line in lines)
     assert [r.payload for r in spark.read.parquet(bad).collect()] == [record % "/a\\nb"]
+
+
+def test_reshipped_lines_are_loaded_once(spark, tmp_path):
+    path, root = str(tmp_path / "tables"), str(tmp_path / "root")
+    rows = lines_df(spark, 0, 20)
+    again = rows.where("line_id < 5").withColumn("line_id", F.col("line_id") + 100)
+    other_file = rows.where("line_id = 7").withColumn("line_id", F.lit(200).cast("bigint")).withColumn("file_name", F.lit("g"))
+    later = again.unionByName(other_file).withColumn("received_at", F.col("received_at") + F.expr("interval 30 hours"))
+    rows.write.parquet(f"{path}/access_lines.parquet")
+    streams.load_requests_once(spark, path, root, complete=True)
+    later.write.mode("append").parquet(f"{path}/access_lines.parquet")
+    assert streams.load_requests_once(spark, path, root).count() == 20  # the newest hour may still grow
+    for _ in range(2):
+        got = streams.load_requests_once(spark, path, root, complete=True).select("line_id", "copies").collect()
+        assert sorted(map(tuple, got)) == [(i, 2 if i < 5 else 1) for i in range(20)] + [(200, 1)]
