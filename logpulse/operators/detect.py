@@ -79,6 +79,12 @@ def _stat(name: str) -> Column:
     return F.when(F.col("live"), F.col(name)).otherwise(F.lit(0.0))
 
 
+def statistic_columns() -> list[Column]:
+    """The four window statistics and the score of :func:`with_statistics`, 0 where a row isn't scored."""
+    names = {"_hm": "historical_mean", "_hsd": "historical_sd", "_cm": "current_mean", "_csd": "current_sd", "_score": "score"}
+    return [_stat(column).alias(name) for column, name in names.items()]
+
+
 def _finish(stats: DataFrame, alarm: Column) -> DataFrame:
     score = _stat("_score")
     alarm = F.coalesce(alarm, F.lit(False))
@@ -87,11 +93,7 @@ def _finish(stats: DataFrame, alarm: Column) -> DataFrame:
         "bucket",
         F.col("position").cast("bigint").alias("position"),
         F.col("n").cast("double").alias("value"),
-        _stat("_hm").alias("historical_mean"),
-        _stat("_hsd").alias("historical_sd"),
-        _stat("_cm").alias("current_mean"),
-        _stat("_csd").alias("current_sd"),
-        score.alias("score"),
+        *statistic_columns(),
         F.when(alarm, F.lit(0.0)).otherwise(score).alias("score_statistic"),
         alarm.alias("alarm"),
     )
@@ -184,13 +186,14 @@ def _mark_alarms(memory: int):
     return mark
 
 
-def with_alarms(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def with_alarms(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS, keep: list[str] = ()) -> DataFrame:
     """The rows of ``stats`` with ``_alarm`` and ``_threshold`` (NaN if none), from one threshold fold per series.
 
-    Whole rows pass through the fold, so the window statistics are computed once.
+    Whole rows pass through the fold, so the window statistics are computed once. ``keep`` names further
+    columns to carry along.
     """
     ship_package(stats.sparkSession)
-    columns = ["series_key", "bucket", "position", "n", "_hm", "_hsd", "_cm", "_csd", "_score", "live"]
+    columns = ["series_key", "bucket", "position", "n", "_hm", "_hsd", "_cm", "_csd", "_score", "live", *keep]
     rows = stats.select(*columns, F.coalesce(_gate(), F.lit(False)).alias("_gate"))
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes[:-1])
     return rows.groupBy("series_key").applyInArrow(_mark_alarms(cfg.score_memory), f"{schema}, _alarm boolean, _threshold double")

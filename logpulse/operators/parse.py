@@ -206,6 +206,37 @@ def keys_or_bad_lines(lines: DataFrame, rules: LogRules = DEFAULT_RULES) -> Data
     return typed.select(*[F.when(kept, F.col(c)).alias(c) for c in ("series_key", "bucket")], "bad")
 
 
+def timely_keys_or_lines_aside(
+    lines: DataFrame, wait_minutes: int, scored_to: str = "", rules: LogRules = DEFAULT_RULES
+) -> DataFrame:
+    """``series_key, bucket`` of each kept line that arrived in time; for a line to set aside, ``bad`` instead.
+
+    ``bucket`` is the UTC minute. A line is in time if it was received less than ``wait_minutes`` after the
+    end of its minute, and that minute is later than ``scored_to``. ``bad`` holds all columns of the line and a
+    ``reason``: those of ``quarantine_lines``, ``no_utc_time`` or ``late``.
+    """
+    screened = _screen(lines, rules).filter(F.col("_verdict").isin("kept", "malformed", "bad_field"))
+    screened = screened.withColumn("_row", F.struct(*lines.columns)).withColumn("_time_text", _field("time_text"))
+    typed = _typed(screened, rules, keep=["_row", "_verdict", "line", "received_at", "_time_text"])
+    typed = typed.withColumn("_utc", _offset_columns(F.col("ts"))[1])
+    typed = typed.withColumn("_bucket", F.date_format("_utc", g.BUCKET_FORMAT))
+    closes = F.timestamp_add("MINUTE", F.lit(1 + wait_minutes), F.date_trunc("minute", "_utc"))
+    in_time = (F.col("received_at") < closes) & (F.col("_bucket") > scored_to)
+    reason = (
+        F.when(F.col("_verdict") == "malformed", "grammar")
+        .when(F.col("_verdict") == "bad_field", "field")
+        .when(F.col("_utc").isNull(), "no_utc_time")
+        .when(~F.coalesce(in_time, F.lit(False)), "late")
+    )
+    typed = typed.withColumn("_reason", reason)
+    timely = F.col("_reason").isNull()
+    return typed.select(
+        F.when(timely, F.col("series_key")).alias("series_key"),
+        F.when(timely, F.col("_bucket")).alias("bucket"),
+        F.when(~timely, F.struct("_row.*", F.col("_reason").alias("reason"))).alias("bad"),
+    )
+
+
 def reason_breakdown(lines: DataFrame, rules: LogRules = DEFAULT_RULES) -> DataFrame:
     """Lines and share per reason; every reason appears, zero counts included."""
     spark = lines.sparkSession

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions import points as pts
-from logpulse.operators import alarms, detect, parse, series
+from logpulse.operators import alarms, detect, latency, parse, series
 from logpulse.plans.prepared import axis_of, calendar_series, count_and_set_aside, kept_requests, observed_series
 from logpulse.session import fresh_folder
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
@@ -96,6 +96,11 @@ def detector_blind_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.blind_spots(observed_series(kept_requests(spark, tables_dir)).grid())
 
 
+def detect_latency_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series' median response time per minute, scored, with alarms where it changed abnormally."""
+    return latency.score_durations(latency.minute_medians(kept_requests(spark, tables_dir)))
+
+
 def pack_series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per series with all its scored points in time order."""
     return alarms.pack_series(score_all_series(spark, tables_dir))

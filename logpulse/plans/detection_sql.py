@@ -4,7 +4,7 @@ The adaptive threshold is a recursive query: one row per series and setting walk
 positions in order, carrying the accepted scores as a list trimmed to the last 240.
 """
 
-from logpulse.plans.requests_sql import KEPT_REQUESTS_SQL, MINUTE_REQUEST_COUNTS_SQL
+from logpulse.plans.requests_sql import KEPT_REQUESTS_SQL, MINUTE_REQUEST_COUNTS_SQL, REQUEST_EVENT_TIME_SQL
 
 
 def grid_sql(counts_sql: str) -> str:
@@ -172,6 +172,37 @@ FROM f JOIN st ON st.series_key = f.series_key AND st.position = f.position
 WHERE f.alarm GROUP BY ALL
 """
 
+LIVE_ALARMS_SQL = f"""
+SELECT series_key, bucket AS bucket_utc, value, score, current_mean, historical_mean
+FROM ({scored_sql(grid_sql(f"""
+  SELECT k.series_key, strftime(e.ts_utc, '%Y%m%d%H%M') AS bucket, count(*) AS n
+  FROM ({KEPT_REQUESTS_SQL}) AS k JOIN ({REQUEST_EVENT_TIME_SQL}) AS e USING (line_id) JOIN access_lines AS l USING (line_id)
+  WHERE l.received_at < date_trunc('minute', e.ts_utc) + INTERVAL 6 MINUTE GROUP BY ALL"""))}) WHERE alarm
+"""
+
+MINUTE_MEDIANS_SQL = f"""
+SELECT series_key, bucket, count(*) AS requests, list_sort(list(duration))[(count(*) + 1) // 2] AS n,
+  CAST(row_number() OVER (PARTITION BY series_key ORDER BY bucket) - 1 AS BIGINT) AS position
+FROM ({KEPT_REQUESTS_SQL}) GROUP BY series_key, bucket
+"""
+
+DURATION_STATISTICS_SQL = f"""
+SELECT s.* REPLACE (training_over AND traffic >= 300 AS training_over), requests
+FROM ({statistics_sql(MINUTE_MEDIANS_SQL)}) AS s
+JOIN (SELECT series_key, position, requests, sum(requests) OVER (
+        PARTITION BY series_key ORDER BY position ROWS BETWEEN 64 PRECEDING AND 5 PRECEDING) AS traffic
+      FROM ({MINUTE_MEDIANS_SQL})) USING (series_key, position)
+"""
+
+DETECT_LATENCY_ANOMALIES_SQL = f"""
+WITH st AS ({DURATION_STATISTICS_SQL}), f AS ({fold_sql(DURATION_STATISTICS_SQL, "SELECT 0.3 AS sd_limit, 0.0 AS mean_limit")})
+SELECT st.series_key, st.bucket, st.position, st.requests, st.n AS median_duration,
+  CASE WHEN live THEN hm ELSE 0 END AS historical_mean, CASE WHEN live THEN hsd ELSE 0 END AS historical_sd,
+  CASE WHEN live THEN cm ELSE 0 END AS current_mean, CASE WHEN live THEN csd ELSE 0 END AS current_sd,
+  CASE WHEN live THEN raw_score ELSE 0 END AS score, coalesce(f.alarm, false) AS alarm
+FROM st LEFT JOIN f ON f.series_key = st.series_key AND f.position = st.position
+"""
+
 UNPACK_SERIES_POINTS_SQL = SCORE_ALL_SERIES_SQL
 
 DETECT_ENDPOINT_ANOMALIES_SQL = f"""

@@ -59,12 +59,17 @@ def axis_of(counts: DataFrame) -> SeriesAxis:
 
 
 def count_and_set_aside(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts per (series, bucket) and the malformed lines, from one pass over ``lines``.
+    """Counts per (series, bucket) and the malformed lines, from one pass over ``lines``."""
+    return count_keys(parse.keys_or_bad_lines(lines))
+
+
+def count_keys(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts per (series, bucket) and the ``bad`` lines of ``keyed(series_key, bucket, bad)``.
 
     Both come from one materialised table: a bad line is a group of its own there, with the
     number of its copies.
     """
-    grouped = parse.keys_or_bad_lines(lines).groupBy("series_key", "bucket", "bad").agg(F.count(F.lit(1)).alias("n"))
+    grouped = keyed.groupBy("series_key", "bucket", "bad").agg(F.count(F.lit(1)).alias("n"))
     grouped = materialize(grouped)
     copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n")))
     bad = grouped.filter("bad is not null").select("bad", copies.alias("copy")).select("bad.*")

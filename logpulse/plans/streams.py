@@ -18,7 +18,7 @@ from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 from logpulse.sinks.keyed_table import DailyTable, KeyedCountTable
 from logpulse.sinks.run_log import RunLog
 from logpulse.sources import tables
-from logpulse.streaming import jobs
+from logpulse.streaming import jobs, live
 
 
 def _table_path(tables_dir: str, name: str) -> str:
@@ -182,6 +182,20 @@ def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return KeyedCountTable(spark, f"{root}/table").current()
 
 
+def live_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarms raised while lines arrive, each minute scored once, five minutes after it ends.
+
+    The stream is restarted once; then the last minutes are closed, as the input is finished.
+    """
+    use_utc(spark)
+    root = fresh_folder(spark, "live-alarms")
+    detector = live.LiveDetector(spark, f"{root}/detector")
+    for _ in range(2):
+        jobs.run_to_end(live.watch_continuously(detector, _table_path(tables_dir, "access_lines"), f"{root}/checkpoint"))
+    detector.close()
+    return detector.alarms()
+
+
 def relay_points_to_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The relay as a stream: point records in, metric lines out; restarted once."""
     use_utc(spark)

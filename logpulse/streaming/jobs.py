@@ -45,7 +45,7 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def _source(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
     """A Parquet stream over a landing folder, or over a single Parquet file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.max_files)
     path = path.rstrip("/")
@@ -63,7 +63,7 @@ def _point_source(spark: SparkSession, path: str, pace: Pace, text: bool) -> Dat
     A line has no feed id; its file is its sender, and that file's time its arrival.
     """
     if not text:
-        return _source(spark, path, POINT_FEED_SCHEMA, pace)
+        return table_stream(spark, path, POINT_FEED_SCHEMA, pace)
     lines = spark.readStream.option("maxFilesPerTrigger", pace.max_files).text(path)
     return lines.select(
         F.lit(None).cast("bigint").alias("feed_id"),
@@ -96,7 +96,7 @@ def count_minutes_continuously(
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         table.merge(batch_id, counts, source=checkpoint)
 
-    stream = _source(spark, source, ACCESS_LINES_SCHEMA, pace)
+    stream = table_stream(spark, source, ACCESS_LINES_SCHEMA, pace)
     return (
         stream.writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)
@@ -182,7 +182,7 @@ def load_quotes_continuously(
     spark: SparkSession, source: str, out: str, quarantine: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> list[StreamingQuery]:
     """Check and type arriving quote records; append them by trading day, rejects apart."""
-    stream = _source(spark, source, QUOTE_RECORDS_SCHEMA, pace)
+    stream = table_stream(spark, source, QUOTE_RECORDS_SCHEMA, pace)
     good = (
         quotes.typed_quotes(stream)
         .writeStream.format("parquet")
