@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logpulse.functions import points as pts
 from logpulse.operators import alarms, detect, latency, parse, series
 from logpulse.plans.prepared import axis_of, calendar_series, count_and_set_aside, kept_requests, observed_series
-from logpulse.session import fresh_folder
+from logpulse.session import fresh_folder, qualified
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 from logpulse.sinks import writers
 from logpulse.sources import tables
@@ -167,7 +167,7 @@ def send_alarm_points(
         raise ValueError("name the folder where the receiver of your connection keeps the lines")
     points = alarmed_points(tables.access_lines(spark, tables_dir))
     lines = points.select(F.to_json(F.struct(*points.columns)).alias("line"))
-    received = received or fresh_folder(spark, "received-points")
+    received = received or qualified(spark, fresh_folder(spark, "received-points"))
     writers.send_lines(lines, "line", connect or writers.folder_receiver(received))
     return writers.read_points_json(spark, received).dropDuplicates(["endpointResponseCode", "bucket"])
 

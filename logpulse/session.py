@@ -47,6 +47,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system, for code that doesn't know Spark's default one."""
+    context = spark.sparkContext
+    plain = context._jvm.org.apache.hadoop.fs.Path(path)
+    return plain.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(plain).toString()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
