@@ -1,9 +1,9 @@
 """Write documents as token ids in training order, in files of fixed-length sequences.
 
 Documents are tokenized, joined with an end-of-text id and cut into sequences of equal
-length. A keyed Feistel permutation gives every sequence its place in the global order
-without a sort of the corpus; ranges of that order become shard files. Each sequence takes the
-same number of bytes, so a reader can seek to any position and resume there.
+length. The sequences are numbered, and a keyed Feistel permutation of these numbers gives each
+its slot in the training order without a sort of the corpus. Equal ranges of slots become shard files. Each
+sequence takes the same number of bytes, so a reader computes where any slot lies and can resume there.
 """
 
 from __future__ import annotations
@@ -20,13 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.session import materialize, ship_package
+from logpulse.session import materialize, qualified, ship_package
 
 #: How the vocabulary's tokenizer splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEQUENCE_TOKENS = 1_024
 SHARD_BYTES = 32 * 2**20
-POSITION_BITS = 36
 ROUNDS = 4
 
 
@@ -74,53 +73,81 @@ def _round_key(key: int, number: int) -> int:
 
 
 def write_token_shards(
-    docs: DataFrame, ranks: bytes, out: str, sequence_tokens: int = SEQUENCE_TOKENS, key: int = 20
+    docs: DataFrame,
+    ranks: bytes,
+    out: str,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    key: int = 20,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Write ``docs`` (``doc_id, text``) below the new folder ``out``; return one row per sequence.
 
-    ``slot`` is the sequence's place in the training order, ``path`` and ``row`` say where it
-    lies: bytes ``row * stride`` to ``(row + 1) * stride`` of the file, as little-endian ids.
+    ``slot`` is the sequence's place in the training order. All files but the last hold the same number of
+    sequences, so ``slot`` divided by that number gives the file, and the remainder is its ``row`` there:
+    bytes ``row * stride`` to ``(row + 1) * stride``, as little-endian ids.
     ``part`` and ``position`` give its place in the stream that the sequences were cut from,
     and ``doc_ids`` the documents that it holds parts of. Every document, an empty or null
     text too, ends with the end-of-text id; the last sequence of each part is filled up with
     it. Repeated rows are written as often as they occur. Without documents no file is written.
+
+    ``docs`` are read twice, once to count their sequences, and must fall into the same partitions both
+    times, as a stored table's do; otherwise the job stops with an error.
     """
     ship_package(docs.sparkSession)
     tokenizer = Tokenizer(ranks)
     stride = sequence_tokens * tokenizer.id_type.itemsize
-    characters = docs.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    # A token has two characters or more in most texts; this only sets the number of files.
-    shards = max(1, round(characters / 2 * tokenizer.id_type.itemsize / SHARD_BYTES))
+    per_shard = max(1, shard_bytes // stride)
+    out = qualified(docs.sparkSession, out)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    cut = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        lambda batches: _cut(batches, Tokenizer(shared.value), sequence_tokens, key, shards),
-        "shard int, place long, part int, position long, doc_ids array<long>, tokens binary",
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    counted = rows.mapInArrow(
+        lambda batches: _count(batches, Tokenizer(shared.value), sequence_tokens), "part int, sequences long"
+    )
+    order = TrainingOrder(dict(counted.collect()), key)  # one row per partition of the input
+    cut = rows.mapInArrow(
+        lambda batches: _cut(batches, Tokenizer(shared.value), sequence_tokens, order),
+        "slot long, part int, position long, doc_ids array<long>, tokens binary",
     )
+    shard = F.floor(F.col("slot") / per_shard).cast("int")
     written = materialize(
-        cut.repartition(max(1, shards), "shard")
-        .sortWithinPartitions("shard", "place")
+        cut.repartitionById(max(1, -(-order.size // per_shard)), shard)
+        .sortWithinPartitions("slot")
         .mapInArrow(
-            lambda batches: _write(batches, out),
-            "shard int, path string, row long, part int, position long, doc_ids array<long>",
+            lambda batches: _write(batches, out, per_shard),
+            "slot long, path string, row long, part int, position long, doc_ids array<long>",
         )
     )
-    sizes = {r["shard"]: r["count"] for r in written.groupBy("shard").count().collect()}
-    offsets, total = [], 0
-    for shard in range(shards):
-        offsets.append(total)
-        total += sizes.get(shard, 0)
-    first = F.get(F.array(*[F.lit(n).cast("long") for n in offsets]), F.col("shard"))
-    return written.select(
-        (first + F.col("row")).alias("slot"), "path", "row", F.lit(stride).alias("stride"), "part", "position", "doc_ids"
-    )
+    return written.select("slot", "path", "row", F.lit(stride).alias("stride"), "part", "position", "doc_ids")
+
+
+class TrainingOrder:
+    """The slots of all sequences: those of each part are numbered on from the part before, then permuted."""
+
+    def __init__(self, sequences: dict[int, int], key: int):
+        self.key = key
+        self.lengths = np.zeros(max(sequences, default=-1) + 1, np.int64)
+        self.lengths[list(sequences)] = list(sequences.values())
+        self.first = np.cumsum(self.lengths) - self.lengths
+        self.size = int(self.lengths.sum())
+
+    def slots(self, part: int, position: int, count: int) -> np.ndarray:
+        if part >= len(self.lengths) or position + count > self.lengths[part]:
+            raise RuntimeError("the documents changed their partitions between two reads; write them to a table first")
+        return permute(self.first[part] + position + np.arange(count), self.size, self.key)
+
+
+def _count(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, length: int) -> Iterator[pa.RecordBatch]:
+    """How many sequences a partition's documents fill."""
+    tokens = sum(len(tokenizer.encode(text or "")) + 1 for batch in batches for text in batch.column(1).to_pylist())
+    part, sequences = TaskContext.get().partitionId(), -(-tokens // length)
+    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "sequences": pa.array([sequences], pa.int64())})
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, length: int, key: int, shards: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, length: int, order: TrainingOrder
 ) -> Iterator[pa.RecordBatch]:
-    """Tokenize a partition's documents into one stream, cut it and give each piece its place."""
+    """Tokenize a partition's documents into one stream, cut it and give each piece its slot."""
     part, position = TaskContext.get().partitionId(), 0
-    domain = 1 << (POSITION_BITS + 24)
     ids, owners, lengths, waiting = [], [], [], 0
 
     def pieces(last: bool) -> pa.RecordBatch:
@@ -132,11 +159,9 @@ def _cut(
         starts = np.arange(n) * length
         first = np.searchsorted(ends, starts, side="right")
         final = np.searchsorted(ends, np.minimum(starts + length, len(stream)) - 1, side="right")
-        place = permute((np.int64(part) << POSITION_BITS) + position + np.arange(n), domain, key)
         batch = pa.RecordBatch.from_pydict(
             {
-                "shard": pa.array([p * shards // domain for p in place.tolist()], pa.int32()),
-                "place": pa.array(place),
+                "slot": pa.array(order.slots(part, position, n)),
                 "part": pa.array(np.full(n, part), pa.int32()),
                 "position": pa.array(position + np.arange(n)),
                 "doc_ids": pa.array([owners[a : b + 1] for a, b in zip(first, final)], pa.list_(pa.int64())),
@@ -162,41 +187,26 @@ def _cut(
         yield pieces(last=True)
 
 
-def _write(batches: Iterator[pa.RecordBatch], out: str) -> Iterator[pa.RecordBatch]:
-    """Write sorted sequences, one file per shard; a file gets its name once it is whole."""
+def _write(batches: Iterator[pa.RecordBatch], out: str, per_shard: int) -> Iterator[pa.RecordBatch]:
+    """Write the sorted sequences of one shard; the file gets its name once it is whole."""
     system, root = pa.fs.FileSystem.from_uri(out)
-    shard, row, stream, temporary = None, 0, None, ""
-
-    def finish() -> None:
-        if stream is not None:
-            stream.close()
-            target = posixpath.join(root, _file_name(shard))
-            # An earlier attempt of this task has written the same bytes if the file is there.
-            if system.get_file_info(target).type == pa.fs.FileType.NotFound:
-                system.move(temporary, target)
-            else:
-                system.delete_file(temporary)
-
+    stream, name, temporary = None, "", posixpath.join(root, f"_unfinished-{uuid.uuid4().hex}")
     for batch in batches:
-        shards, tokens = batch.column("shard").to_pylist(), batch.column("tokens").to_pylist()
-        rows, paths = [], []
-        for next_shard, data in zip(shards, tokens):
-            if next_shard != shard:
-                finish()
-                system.create_dir(root, recursive=True)
-                shard, row, temporary = next_shard, 0, posixpath.join(root, f"_unfinished-{uuid.uuid4().hex}")
-                stream = system.open_output_stream(temporary)
-            stream.write(data)
-            rows.append(row)
-            paths.append(posixpath.join(out, _file_name(shard)))
-            row += 1
-        kept = [batch.column(name) for name in ("part", "position", "doc_ids")]
+        slots = batch.column("slot").to_numpy()
+        if stream is None and len(slots):
+            system.create_dir(root, recursive=True)
+            name, stream = f"shard-{slots[0] // per_shard:06d}.bin", system.open_output_stream(temporary)
+        for data in batch.column("tokens"):
+            stream.write(data.as_buffer())
+        kept = [batch.column(c) for c in ("part", "position", "doc_ids")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("shard"), pa.array(paths, pa.string()), pa.array(rows, pa.int64()), *kept],
-            names=["shard", "path", "row", "part", "position", "doc_ids"],
+            [batch.column("slot"), pa.array([posixpath.join(out, name)] * len(slots), pa.string()), pa.array(slots % per_shard), *kept],
+            names=["slot", "path", "row", "part", "position", "doc_ids"],
         )
-    finish()
-
-
-def _file_name(shard: int) -> str:
-    return f"shard-{shard:06d}.bin"
+    if stream is not None:
+        stream.close()
+        # An earlier attempt of this task has written the same bytes if the file is there.
+        if system.get_file_info(posixpath.join(root, name)).type == pa.fs.FileType.NotFound:
+            system.move(temporary, posixpath.join(root, name))
+        else:
+            system.delete_file(temporary)

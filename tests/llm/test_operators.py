@@ -325,8 +325,15 @@ def test_permutation(size):
 def test_token_shards_round_trip(spark, docs, texts, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    index = token_shards.write_token_shards(docs, ranks, f"file:{tmp_path}/shards", sequence_tokens=64).collect()
+    shards = token_shards.write_token_shards(docs, ranks, f"{tmp_path}/shards", sequence_tokens=64, shard_bytes=5_000)
+    index = shards.collect()
     assert sorted(r["slot"] for r in index) == list(range(len(index)))
+    per_shard = 5_000 // 128
+    assert len(index) > 2 * per_shard
+    for r in index:
+        assert (int(r["path"][-10:-4]), r["row"]) == divmod(r["slot"], per_shard)
+    sizes = [p.stat().st_size for p in sorted((tmp_path / "shards").glob("*.bin"))]
+    assert set(sizes[:-1]) == {per_shard * 128} and sum(sizes) == len(index) * 128
     tokenizer = token_shards.Tokenizer(ranks)
     found, stream, part = Counter(), [], None
     for r in sorted(index, key=lambda r: (r["part"], r["position"])):
@@ -343,6 +350,15 @@ def test_token_shards_round_trip(spark, docs, texts, tmp_path):
     assert found == Counter(t for _, t in texts if t)
 
 
+def test_training_order():
+    order = token_shards.TrainingOrder({0: 3, 2: 4}, key=7)
+    slots = [*order.slots(0, 0, 2), *order.slots(0, 2, 1), *order.slots(2, 0, 4)]
+    assert sorted(slots) == list(range(7))
+    for part, position, count in ((1, 0, 1), (3, 0, 1), (2, 3, 2)):
+        with pytest.raises(RuntimeError):
+            order.slots(part, position, count)
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     for result in (
