@@ -3,7 +3,8 @@
 By the q-gram lemma, a passage within ``e`` edits of an item of length ``n`` shares at least
 ``n - q + 1 - q * e`` character q-grams with it, all on nearby diagonals (position in the
 document minus position in the item). Shared q-grams are counted in overlapping bands of
-diagonals; only bands that reach the bound are aligned.
+diagonals; only bands that reach the bound are aligned. Items with fewer than ``q`` characters have no
+q-gram; they are searched for as they are.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from logpulse.session import ship_package
 
 Q = 8
 EDIT_RATE = 0.1
+#: Shorter items occur in unrelated text, so documents aren't dropped for them.
 MIN_CHARS = 32
 BLOCK_CHARS = 4_000_000
 FOUND = "array<struct<item_id:long,start:int,end:int,edits:int>>"
@@ -29,14 +31,16 @@ class ItemIndex:
     """The q-grams of a bounded block of benchmark items, ready for lookups."""
 
     def __init__(self, items: list[tuple[int, str]]):
+        self.short = _ShortItems([(i, codes) for i, text in items if len(codes := _codes(text)) < Q])
+        items = [(i, text) for i, text in items if len(_codes(text)) >= Q]
         self.ids = [i for i, _ in items]
         self.codes = [_codes(text) for _, text in items]
         self.lengths = np.array([len(c) for c in self.codes])
         self.edits = np.minimum((self.lengths * EDIT_RATE).astype(int), (self.lengths - Q) // Q)
         self.bound = self.lengths - Q + 1 - Q * self.edits
-        grams = [_grams(c) for c in self.codes]
+        grams = [np.empty(0, np.uint64), *[_grams(c) for c in self.codes]]
         order = np.argsort(all_grams := np.concatenate(grams), kind="stable")
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
+        self.item = np.repeat(np.arange(-1, len(items)), [len(g) for g in grams])[order]
         self.position = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.grams, self.first, self.count = np.unique(all_grams[order], return_index=True, return_counts=True)
         self.known = np.zeros(1 << 22, bool)
@@ -45,7 +49,10 @@ class ItemIndex:
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """``(item_id, start, end, edits)`` of the best passage of each band that holds an item."""
         codes = _codes(text or "")
-        if len(codes) < self.lengths.min() - self.edits.max():
+        return sorted(self.short.find(codes) + self._find_long(codes), key=lambda p: (p[1], p[0]))
+
+    def _find_long(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
+        if not self.ids or len(codes) < self.lengths.min() - self.edits.max():
             return []
         grams = _grams(codes)
         at = np.flatnonzero(self.known[grams >> np.uint64(42)])
@@ -83,7 +90,26 @@ class ItemIndex:
                 before = key
                 start, end, edits = passage
                 found[i, end] = min(found.get((i, end), (self.ids[i], start, end, edits)), (self.ids[i], start, end, edits), key=lambda p: p[3])
-        return sorted(set(found.values()), key=lambda p: (p[1], p[0]))
+        return list(set(found.values()))
+
+
+class _ShortItems:
+    """Items without a q-gram, by their length and characters."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.ids: dict[int, dict[bytes, list[int]]] = {}
+        for item_id, codes in items:
+            self.ids.setdefault(len(codes), {}).setdefault(codes.tobytes(), []).append(item_id)
+
+    def find(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Every place of every item, overlapping ones included."""
+        found = []
+        for length, ids in self.ids.items():
+            first = np.unique([np.frombuffer(item, np.int64)[0] for item in ids])
+            for start in np.flatnonzero(np.isin(codes[: max(0, len(codes) - length + 1)], first)).tolist():
+                for item_id in ids.get(codes[start : start + length].tobytes(), ()):
+                    found.append((item_id, start, start + length, 0))
+        return found
 
 
 def _codes(text: str) -> np.ndarray:
@@ -138,14 +164,13 @@ def align(item: np.ndarray, codes: np.ndarray, low: int, high: int, max_edits: i
     return (int(start[k]), int(low + len(item) + k), int(cost[k])) if cost[k] <= max_edits else None
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def item_blocks(benchmark: DataFrame, min_chars: int = 1) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of at most ``BLOCK_CHARS`` characters, unless one item is longer.
 
-    Items shorter than 32 characters are left out: they occur in unrelated text. So are
-    items with a null text or id.
+    Items shorter than ``min_chars`` are left out, and so are items with a null or empty text or a null id.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    items = items.where((F.length("text") >= MIN_CHARS) & F.col("item_id").isNotNull()).orderBy("item_id", "text")
+    items = items.where((F.length("text") >= max(1, min_chars)) & F.col("item_id").isNotNull()).orderBy("item_id", "text")
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
         if block and size + len(text) > BLOCK_CHARS:
@@ -157,7 +182,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> Column:
+def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_chars: int = 1) -> Column:
     """An array of ``item_id, start, end, edits`` for the ``text`` of ``docs``; empty if clean.
 
     Positions are code points, ``end`` exclusive. White space and letter case A-Z don't
@@ -166,7 +191,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> Column:
     """
     ship_package(docs.sparkSession)
     context = docs.sparkSession.sparkContext
-    blocks = [_finder(context.broadcast(block))(docs["text"]) for block in item_blocks(benchmark)]
+    blocks = [_finder(context.broadcast(block))(docs["text"]) for block in item_blocks(benchmark, min_chars)]
     return F.concat(*blocks) if blocks else F.array().cast(FOUND)
 
 
@@ -185,13 +210,14 @@ def _finder(block):
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row ``doc_id, item_id, start, end, edits`` for each benchmark passage in ``docs``.
 
-    Repeated documents and repeated items each give their own rows.
+    Repeated documents and repeated items each give their own rows. Items of any length are searched for; those
+    of less than 16 characters allow no edits.
     """
     found = docs.select("doc_id", leaked_passages(docs, benchmark).alias("found"))
     return found.select("doc_id", F.explode("found").alias("passage")).select("doc_id", "passage.*")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark passage."""
-    found = once(with_row(docs, leaks=F.size(leaked_passages(docs, benchmark))), "row", "leaks")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``docs`` without the rows whose text holds a passage of a benchmark item of ``min_chars`` or more."""
+    found = once(with_row(docs, leaks=F.size(leaked_passages(docs, benchmark, min_chars))), "row", "leaks")
     return found.where("leaks = 0").select("row.*")

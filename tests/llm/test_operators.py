@@ -188,6 +188,23 @@ def test_benchmark_leaks(spark):
     assert decontaminate.drop_leaks(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_short_benchmark_items(spark):
+    items = ["Yes", "ab", "aba", "is it so", "the answer is 42", "x"]
+    texts = ["yes, yes", "ABABA", "is it\nso? The  answer is 42", "the answer is 42", None, "", "b"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (9, "")], "item_id long, text string")
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        plain = (text or "").lower().replace("\n", " ")
+        for item_id, item in enumerate(items):
+            places = [i for i in range(len(plain)) if plain.startswith(item.lower(), i)]
+            expected |= {(doc_id, item_id, i, i + len(item), 0) for i in places}
+    found = {tuple(r) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    edited = {r for r in found if r[4]}
+    assert found - edited == expected and {r[:2] for r in edited} == {(2, 4)}
+    assert decontaminate.drop_leaks(docs, benchmark).count() == len(texts)
+
+
 def test_url_rules(spark):
     rules = [("block", "net", "/"), ("allow", "shop.net", "/en/"), ("block", "org", "/a"), ("allow", "org", "/a"), ("block", None, "/")]
     urls = {
