@@ -188,10 +188,9 @@ def live_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stream is restarted once; then the last minutes are closed, as the input is finished.
     """
     use_utc(spark)
-    root = fresh_folder(spark, "live-alarms")
-    detector = live.LiveDetector(spark, f"{root}/detector")
+    detector = live.LiveDetector(spark, fresh_folder(spark, "live-alarms"))
     for _ in range(2):
-        jobs.run_to_end(live.watch_continuously(detector, _table_path(tables_dir, "access_lines"), f"{root}/checkpoint"))
+        jobs.run_to_end(live.watch_continuously(detector, _table_path(tables_dir, "access_lines")))
     detector.close()
     return detector.alarms()
 

@@ -94,7 +94,9 @@ def count_minutes_continuously(
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
         counts, bad = count_and_set_aside(lines)
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        table.merge(batch_id, counts, source=checkpoint)
+        # The stream's own id: a new stream at an old checkpoint's path numbers its batches anew.
+        stream_id = spark.read.text(f"{checkpoint}/metadata").first()[0]
+        table.merge(batch_id, counts, source=stream_id)
 
     stream = table_stream(spark, source, ACCESS_LINES_SCHEMA, pace)
     return (

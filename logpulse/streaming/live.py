@@ -130,14 +130,15 @@ class LiveDetector:
         return alarms, accepted.withColumn("_newest", newest).filter(F.col("_newest") <= self.cfg.score_memory).drop("_newest")
 
 
-def watch_continuously(
-    detector: LiveDetector, source: str, checkpoint: str, pace: jobs.Pace = jobs.CATCH_UP
-) -> StreamingQuery:
-    """Hand access lines to ``detector`` as they land in ``source``."""
+def watch_continuously(detector: LiveDetector, source: str, pace: jobs.Pace = jobs.CATCH_UP) -> StreamingQuery:
+    """Hand access lines to ``detector`` as they land in ``source``.
+
+    The stream's checkpoint numbers the detector's batches, so it is kept with its memory.
+    """
     stream = jobs.table_stream(detector.spark, source, jobs.ACCESS_LINES_SCHEMA, pace)
     return (
         stream.writeStream.foreachBatch(detector.take)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{detector.root}/checkpoint")
         .trigger(**pace.trigger)
         .start()
     )

@@ -85,6 +85,15 @@ def test_fail_mode_stops_the_whole_job_on_real_lines(spark, data_dir):
         detection.detect_endpoint_anomalies(spark, f"{data_dir}/sf0.01", on_error="fail").collect()
 
 
+def test_batches_are_numbered_by_their_stream(spark, tmp_path):
+    lines_df(spark, 0, 10).write.parquet(str(tmp_path / "a/part"))
+    paths = [str(tmp_path / name) for name in ("a/*", "table", "bad", "checkpoint")]
+    query = jobs.count_minutes_continuously(spark, *paths)
+    jobs.run_to_end(query)
+    sources = [r["source"] for r in spark.read.parquet(str(tmp_path / "table/ledger")).collect()]
+    assert len(sources) == 1 and query.id in sources[0]
+
+
 def test_new_checkpoint_adds_to_an_existing_table(spark, tmp_path):
     table = str(tmp_path / "table")
     one, two = lines_df(spark, 0, 30), lines_df(spark, 30, 20)

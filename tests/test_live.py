@@ -27,7 +27,7 @@ def test_deliveries_and_stops_do_not_change_the_alarms(spark, data_dir, tmp_path
     finish, seen = detector.runs.finish, []
     for number, delivery in enumerate(deliveries):
         delivery.coalesce(1).write.parquet(f"{landing}/{number}")
-        watch = lambda: jobs.run_to_end(live.watch_continuously(detector, f"{landing}/*", str(tmp_path / "checkpoint")))
+        watch = lambda: jobs.run_to_end(live.watch_continuously(detector, f"{landing}/*"))
         if number == 1:  # the job stops just before it enters the batch as finished
             monkeypatch.setattr(detector.runs, "finish", lambda run: 1 / 0)
             with pytest.raises(Exception):
