@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logpulse.operators.blocks import ComputedSeries
+
 
 def alarm_events(scored: DataFrame) -> DataFrame:
     """Every minute at which a series alarmed, with its score and the means compared."""
@@ -70,12 +72,15 @@ def top_alarming(summary: DataFrame, k: int = 10) -> DataFrame:
     return best.select(rank.cast("int").alias("rank"), "series_key", "alarms")
 
 
-def pack_series(scored: DataFrame) -> DataFrame:
+def pack_series(scored: DataFrame | ComputedSeries) -> DataFrame:
     """One row per series holding all its points in time order, and whether any alarmed.
 
     A series holds one point per axis position, so the array is bounded by the axis
-    length however much traffic the series has.
+    length however much traffic the series has. Rows are gathered by a shuffle; series that are
+    still to be computed are packed by the task that computes them.
     """
+    if isinstance(scored, ComputedSeries):
+        return scored.packed().withColumn("has_alarm", F.exists("points", lambda point: point["alarm"]))
     point = F.struct(
         "bucket",
         "value",

@@ -28,7 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logpulse.operators import blocks
 from logpulse.operators import windows as win
+from logpulse.operators.blocks import ComputedSeries, SeriesBlocks
 from logpulse.session import ship_package
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 
@@ -199,6 +201,65 @@ def with_alarms(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS, keep
     return rows.groupBy("series_key").applyInArrow(_mark_alarms(cfg.score_memory), f"{schema}, _alarm boolean, _threshold double")
 
 
+def _statistics_block(counts: np.ndarray, cfg: DetectorSettings) -> dict[str, np.ndarray]:
+    """The columns of :func:`with_statistics` for a block of series."""
+    cm, csd = (a.data for a in blocks.mean_sd(*blocks.frame_sums(counts, cfg.current_size)))
+    hm, hsd = (a.data for a in blocks.mean_sd(*blocks.frame_sums(counts, cfg.baseline_size, cfg.baseline_lag)))
+    position = np.arange(counts.shape[1])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = np.abs(cm - hm) / hsd
+        stable = (hm > 0) & (hsd / hm < cfg.max_relative_sd)
+    return {
+        "_cm": cm, "_csd": csd, "_hm": hm, "_hsd": hsd, "_score": score,
+        "live": (position > cfg.warmup_end) & ~((hm == 0) & (hsd == 0)),
+        "training_over": np.broadcast_to(position > cfg.training_end, counts.shape),
+        "stable": stable,
+        "busy": hm >= cfg.min_baseline_mean,
+    }
+
+
+def _gate_block(stats: dict[str, np.ndarray]) -> np.ndarray:
+    return stats["live"] & stats["training_over"] & stats["stable"] & stats["busy"] & ~np.isnan(stats["_score"])
+
+
+def _score_block(cfg: DetectorSettings):
+    def compute(counts: np.ndarray) -> dict[str, np.ndarray]:
+        stats = _statistics_block(counts, cfg)
+        live, score, gate = stats["live"], stats["_score"], _gate_block(stats)
+        alarm = np.zeros(counts.shape, dtype=bool)
+        for row in np.flatnonzero(gate.any(axis=1)):  # no other series can alarm
+            at = live[row]
+            alarm[row, at] = threshold_fold(score[row, at], gate[row, at], cfg.score_memory)[0]
+        names = {"historical_mean": "_hm", "historical_sd": "_hsd", "current_mean": "_cm", "current_sd": "_csd", "score": "_score"}
+        columns = {name: np.where(live, stats[column], 0.0) for name, column in names.items()}
+        statistic = np.where(alarm, 0.0, columns["score"])
+        return {"value": counts.astype("float64"), **columns, "score_statistic": statistic, "alarm": alarm}
+
+    return compute
+
+
+SCORED_FIELDS = (
+    "value double, historical_mean double, historical_sd double, current_mean double, current_sd double, "
+    "score double, score_statistic double, alarm boolean"
+)
+
+
+def score_series(series: SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTINGS) -> ComputedSeries:
+    """Every series scored at every position, as rows or packed by series."""
+    return series.map(_score_block(cfg), SCORED_FIELDS)
+
+
+def alarm_positions(series: SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """``series_key, bucket, position`` of the alarms alone, with their ``score``."""
+    score = _score_block(cfg)
+
+    def compute(counts: np.ndarray) -> dict[str, np.ndarray]:
+        columns = score(counts)
+        return {"score": columns["score"], "keep": columns["alarm"]}
+
+    return series.map(compute, "score double").rows()
+
+
 def can_alarm(cfg: DetectorSettings = DEFAULT_SETTINGS) -> Column:
     """Whether a series has enough requests in total for the volume gate to pass at all.
 
@@ -208,8 +269,8 @@ def can_alarm(cfg: DetectorSettings = DEFAULT_SETTINGS) -> Column:
     return F.col("series_total") / F.lit(float(cfg.baseline_size)) >= F.lit(float(cfg.min_baseline_mean))
 
 
-def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Score every row of a dense grid (``series_key, bucket, position, n, series_total``).
+def score_grid(grid: DataFrame | SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Score every row of a dense grid (``series_key, bucket, position, n, series_total``), or every position of blocks.
 
     The grid is split by each series' total requests: series that
     can never pass the volume gate (:func:`can_alarm`) are finished on the
@@ -217,6 +278,8 @@ def score_grid(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> Dat
     the grid's partitioning by series key, and the split is pushed down to the per-series
     rows the grid is generated from.
     """
+    if isinstance(grid, SeriesBlocks):
+        return score_series(grid, cfg).rows()
     busy = grid.filter(can_alarm(cfg))
     quiet = grid.filter(~can_alarm(cfg))
 
@@ -269,13 +332,34 @@ def sweep_alarm_counts(stats: DataFrame, pairs: list[tuple[float, float]], cfg:
     return rows.groupBy("series_key").applyInPandas(_sweep_frame(list(pairs), cfg.score_memory), SWEEP_SCHEMA)
 
 
-def thresholds_and_alarms(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def _threshold_block(cfg: DetectorSettings):
+    def compute(counts: np.ndarray) -> dict[str, np.ndarray]:
+        stats = _statistics_block(counts, cfg)
+        live, score, gate = stats["live"], stats["_score"], _gate_block(stats)
+        alarm, threshold = np.zeros(counts.shape, dtype=bool), np.full(counts.shape, np.nan)
+        can_alarm = gate.any(axis=1)
+        for row in np.flatnonzero(live.any(axis=1)):
+            at = live[row]
+            scores = score[row, at]
+            if can_alarm[row]:
+                alarm[row, at], threshold[row, at] = threshold_fold(scores, gate[row, at], cfg.score_memory)
+            else:
+                best = blocks.sliding_max(np.where(np.isnan(scores), -1.0, scores), cfg.score_memory, -1.0)
+                threshold[row, np.flatnonzero(at)[1:]] = np.where(best < 0, np.nan, best)[:-1]
+        return {"score": score, "threshold": np.ma.array(threshold, mask=np.isnan(threshold)), "alarm": alarm, "keep": live}
+
+    return compute
+
+
+def thresholds_and_alarms(grid: DataFrame | SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every scored row with its alarm and the threshold it was compared against.
 
     Series that :func:`can_alarm` rules out never alarm, so their history is simply their
     last ``score_memory`` scored rows and the threshold is the largest non-NaN score among
     them: a window on the JVM. Only the other series go through the threshold fold.
     """
+    if isinstance(grid, SeriesBlocks):
+        return grid.map(_threshold_block(cfg), "score double, threshold double, alarm boolean").rows()
     busy = with_statistics(grid.filter(can_alarm(cfg)), cfg)
     quiet = with_statistics(grid.filter(~can_alarm(cfg)), cfg)
     folded = adaptive_alarms(busy, cfg)
@@ -292,6 +376,16 @@ def thresholds_and_alarms(grid: DataFrame, cfg: DetectorSettings = DEFAULT_SETTI
     return folded.select("series_key", "bucket", "position", "score", "threshold", "alarm").unionByName(quiet_rows)
 
 
+def deviation_scores(series: SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """:func:`deviation_rows` of every series."""
+
+    def compute(counts: np.ndarray) -> dict[str, np.ndarray]:
+        stats = _statistics_block(counts, cfg)
+        return stats | {"score": stats["_score"], "keep": stats["live"]}
+
+    return series.map(compute, "score double, training_over boolean, stable boolean, busy boolean").rows()
+
+
 def deviation_rows(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Scored rows with the three gates, none of which depends on earlier alarms."""
     return stats.filter("live").select(

@@ -5,6 +5,9 @@ and sum of squares), so they do not depend on the order in which values are adde
 are reproducible to the last bit. All windows share one partitioning (series key) and
 one ordering (position), so Spark evaluates them in a single pass over the sorted grid,
 without a further shuffle.
+
+The grid of all series is too large to sort. The functions therefore also take
+:class:`~logpulse.operators.blocks.SeriesBlocks`, and then compute the same columns without it.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logpulse.operators import blocks
+from logpulse.operators.blocks import SeriesBlocks
 from logpulse.session import ship_package
 
 KEY = "series_key"
@@ -84,8 +89,17 @@ def sd_of(count: Column, total: Column, squares: Column) -> Column:
     )
 
 
-def current_window_stats(grid: DataFrame, size: int = 10) -> DataFrame:
+def _mean_sd_block(size: int, lag: int, mean: str, sd: str):
+    def compute(counts: np.ndarray) -> dict[str, np.ndarray]:
+        return dict(zip((mean, sd), blocks.mean_sd(*blocks.frame_sums(counts, size, lag))))
+
+    return compute
+
+
+def current_window_stats(grid: DataFrame | SeriesBlocks, size: int = 10) -> DataFrame:
     """Mean and sample sd of each series' last ``size`` counts, clipped at the axis start."""
+    if isinstance(grid, SeriesBlocks):
+        return grid.map(_mean_sd_block(size, 0, "cur_mean", "cur_sd"), "cur_mean double, cur_sd double").rows()
     s, q = frame_sums(-(size - 1), 0)
     cnt = F.least(F.col(ORDER) + 1, F.lit(size))
     return with_prefix_sums(grid).select(
@@ -93,8 +107,10 @@ def current_window_stats(grid: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def baseline_window_stats(grid: DataFrame, size: int = 60, lag: int = 5) -> DataFrame:
+def baseline_window_stats(grid: DataFrame | SeriesBlocks, size: int = 60, lag: int = 5) -> DataFrame:
     """Mean and sample sd of the ``size`` counts that end ``lag`` positions back."""
+    if isinstance(grid, SeriesBlocks):
+        return grid.map(_mean_sd_block(size, lag, "base_mean", "base_sd"), "base_mean double, base_sd double").rows()
     first = lag + size - 1
     s, q = frame_sums(-first, -lag)
     cnt = F.greatest(F.least(F.col(ORDER) - lag + 1, F.lit(size)), F.lit(0))
@@ -103,8 +119,15 @@ def baseline_window_stats(grid: DataFrame, size: int = 60, lag: int = 5) -> Data
     )
 
 
-def rolling_max(grid: DataFrame, column: str = "n", size: int = 10, name: str = "rolling_max") -> DataFrame:
-    """Largest value of the last ``size`` rows; a value leaves exactly ``size`` rows after it entered."""
+def rolling_max(
+    grid: DataFrame | SeriesBlocks, column: str = "n", size: int = 10, name: str = "rolling_max"
+) -> DataFrame:
+    """Largest value of the last ``size`` rows; a value leaves exactly ``size`` rows after it entered.
+
+    Blocks hold counts only, so ``column`` is for a grid.
+    """
+    if isinstance(grid, SeriesBlocks):
+        return grid.map(lambda counts: {name: blocks.sliding_max(counts, size, 0)}, f"{name} bigint").rows()
     w = by_series().rowsBetween(-(size - 1), 0)
     return grid.select(KEY, "bucket", ORDER, F.max(column).over(w).alias(name))
 
@@ -137,8 +160,11 @@ def median_mad_arrays(values: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
         mad[:head] = np.nanmedian(np.abs(frames - median[:head, None]), axis=1)
     if count >= size:
         frames = np.lib.stride_tricks.sliding_window_view(x, size)
-        median[size - 1 :] = _middle(frames)
-        mad[size - 1 :] = _middle(np.abs(frames - median[size - 1 :, None]))
+        for start in range(0, len(frames), 10_000):  # a copy of all windows is ``size`` times the series
+            some = frames[start : start + 10_000]
+            at = slice(size - 1 + start, size - 1 + start + len(some))
+            median[at] = _middle(some)
+            mad[at] = _middle(np.abs(some - median[at, None]))
     return median, mad
 
 
@@ -154,7 +180,18 @@ def _median_mad_frame(size: int):
     return per_series
 
 
-def rolling_median_mad(grid: DataFrame, size: int = 60) -> DataFrame:
+def _median_mad_block(size: int):
+    def compute(counts: np.ndarray) -> dict[str, np.ndarray]:
+        median, mad = np.zeros(counts.shape), np.zeros(counts.shape)
+        held, nonzero, _ = blocks.frame_sums((counts > 0).astype("int64"), size)
+        for row in np.flatnonzero((nonzero * 2 >= held).any(axis=1)):
+            median[row], mad[row] = median_mad_arrays(counts[row], size)
+        return {"rolling_median": median, "rolling_mad": mad}
+
+    return compute
+
+
+def rolling_median_mad(grid: DataFrame | SeriesBlocks, size: int = 60) -> DataFrame:
     """Median of the last ``size`` counts, and their median absolute deviation from it.
 
     Order statistics have no running form, so series are handled as pandas groups with
@@ -166,6 +203,8 @@ def rolling_median_mad(grid: DataFrame, size: int = 60) -> DataFrame:
     0 too. A running count of non-zero values finds the series that never have a denser
     window; they are finished on the JVM, and only the others cross into Python.
     """
+    if isinstance(grid, SeriesBlocks):
+        return grid.map(_median_mad_block(size), "rolling_median double, rolling_mad double").rows()
     ship_package(grid.sparkSession)
     running = by_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nonzero = F.sum((F.col("n") > 0).cast("bigint")).over(running)

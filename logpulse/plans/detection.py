@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions import points as pts
 from logpulse.operators import alarms, detect, latency, parse, series
+from logpulse.operators.blocks import SeriesBlocks
 from logpulse.plans.prepared import axis_of, calendar_series, count_and_set_aside, kept_requests, observed_series
 from logpulse.session import fresh_folder, qualified
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
@@ -20,19 +21,20 @@ SWEEP_MIN_BASELINE_MEAN = (5.0, 10.0)
 
 def score_all_series(spark: SparkSession, tables_dir: str, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every series at every observed minute, scored, with alarms from the adaptive threshold."""
-    return detect.score_grid(observed_series(kept_requests(spark, tables_dir)).grid(), cfg)
+    return detect.score_grid(observed_series(kept_requests(spark, tables_dir)).blocks(), cfg)
 
 
 def deviation_scores(spark: SparkSession, tables_dir: str, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each scored point's deviation score and its three gates."""
-    grid = observed_series(kept_requests(spark, tables_dir)).grid()
+    grid = observed_series(kept_requests(spark, tables_dir)).blocks()
+    if isinstance(grid, SeriesBlocks):
+        return detect.deviation_scores(grid, cfg)
     return detect.deviation_rows(detect.with_statistics(grid, cfg), cfg)
 
 
 def adaptive_alarms(spark: SparkSession, tables_dir: str, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Alarms of every scored point, with the threshold each was compared against."""
-    grid = observed_series(kept_requests(spark, tables_dir)).grid()
-    return detect.thresholds_and_alarms(grid, cfg)
+    return detect.thresholds_and_alarms(observed_series(kept_requests(spark, tables_dir)).blocks(), cfg)
 
 
 def alarm_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,19 +64,19 @@ def top_alarming_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_focused_series(spark: SparkSession, tables_dir: str, text: str = "checkout") -> DataFrame:
     """The detector run on the series whose key contains ``text``; the axis is theirs alone."""
     focused = kept_requests(spark, tables_dir).filter(F.col("series_key").contains(text))
-    return detect.score_grid(observed_series(focused).grid())
+    return detect.score_grid(observed_series(focused).blocks())
 
 
 def score_calendar_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detector on a calendar-minute axis, where silent minutes count as zero traffic."""
-    return detect.score_grid(calendar_series(kept_requests(spark, tables_dir)).grid())
+    return detect.score_grid(calendar_series(kept_requests(spark, tables_dir)).blocks())
 
 
 def score_five_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detector on five-minute buckets; windows still count axis positions."""
     requests = kept_requests(spark, tables_dir)
     prepared = observed_series(requests, bucket=series.five_minute_bucket(F.col("bucket")))
-    return detect.score_grid(prepared.grid())
+    return detect.score_grid(prepared.blocks())
 
 
 def alarm_sensitivity_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,12 +105,13 @@ def detect_latency_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per series with all its scored points in time order."""
-    return alarms.pack_series(score_all_series(spark, tables_dir))
+    grid = observed_series(kept_requests(spark, tables_dir)).blocks()
+    return alarms.pack_series(detect.score_series(grid) if isinstance(grid, SeriesBlocks) else detect.score_grid(grid))
 
 
 def unpack_series_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packed series rows unpacked back to one row per series and minute."""
-    return alarms.unpack_series(alarms.pack_series(score_all_series(spark, tables_dir)))
+    return alarms.unpack_series(pack_series_points(spark, tables_dir))
 
 
 def alarmed_points(lines: DataFrame, on_error: str = "drop", cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.operators import detect, parse, series
+from logpulse.operators.blocks import SeriesBlocks, gather
 from logpulse.session import materialize
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 from logpulse.sources import tables
@@ -30,6 +31,14 @@ class SeriesAxis:
         partitions = series.grid_partitions(self.counts.sparkSession, self.keys, self.length)
         return series.dense_grid(self.counts, self.axis, self.length, partitions=partitions)
 
+    def blocks(self) -> SeriesBlocks | DataFrame:
+        """The grid as blocks, or as rows if the axis is too long to be sent to every task."""
+        if self.length > series.BROADCAST_AXIS_LIMIT:
+            return self.grid()
+        buckets = self.axis.orderBy("position").select("bucket").toArrow()["bucket"].combine_chunks()
+        placed = self.counts.join(F.broadcast(self.axis), "bucket").select("series_key", "position", "n")
+        return gather(placed, buckets, series.grid_partitions(self.counts.sparkSession, self.keys, self.length))
+
     def busy_grid(self, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
         """The grid of the series that can alarm; the others are left out before it is sized."""
         totals = self.counts.groupBy("series_key").agg(F.sum("n").alias("series_total"))
@@ -96,6 +105,17 @@ class CalendarAxis:
         partitions = series.grid_partitions(self.counts.sparkSession, self.keys, self.minutes)
         return series.calendar_grid(self.counts, self.first_bucket, self.minutes, partitions)
 
+    def blocks(self) -> SeriesBlocks | DataFrame:
+        """The grid as blocks, or as rows if the axis is empty or too long to be sent to every task."""
+        if self.first_bucket is None or self.minutes > series.BROADCAST_AXIS_LIMIT:
+            return self.grid()
+        spark = self.counts.sparkSession
+        bucket = series.calendar_bucket(self.first_bucket, F.col("id")).alias("bucket")
+        buckets = spark.range(self.minutes).orderBy("id").select(bucket).toArrow()["bucket"].combine_chunks()
+        position = series.calendar_position(self.first_bucket, F.col("bucket")).alias("position")
+        placed = self.counts.select("series_key", position, "n")
+        return gather(placed, buckets, series.grid_partitions(spark, self.keys, self.minutes))
+
 
 def calendar_series(requests: DataFrame) -> CalendarAxis:
     """Counts and the calendar span from the first to the last observed minute."""

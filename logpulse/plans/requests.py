@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.operators import parse, series, windows
+from logpulse.operators.blocks import SeriesBlocks
 from logpulse.plans.prepared import calendar_series, kept_requests, observed_series
 from logpulse.session import fresh_folder
 from logpulse.sources import tables
@@ -162,37 +163,37 @@ def outage_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return observed_series(kept_requests(spark, tables_dir)).grid()
+def _series(spark: SparkSession, tables_dir: str) -> SeriesBlocks | DataFrame:
+    return observed_series(kept_requests(spark, tables_dir)).blocks()
 
 
 def current_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling mean and sample sd of each series' last ten counts on the observed axis."""
-    return windows.current_window_stats(_grid(spark, tables_dir))
+    return windows.current_window_stats(_series(spark, tables_dir))
 
 
 def baseline_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling mean and sample sd of each series' sixty counts lagged by five positions."""
-    return windows.baseline_window_stats(_grid(spark, tables_dir))
+    return windows.baseline_window_stats(_series(spark, tables_dir))
 
 
 def rolling_max_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest of each series' last ten counts on the observed axis."""
-    return windows.rolling_max(_grid(spark, tables_dir)).withColumn(
+    return windows.rolling_max(_series(spark, tables_dir)).withColumn(
         "rolling_max", F.col("rolling_max").cast("bigint")
     )
 
 
 def rolling_median_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median of each series' last sixty counts on the observed axis."""
-    return windows.rolling_median_mad(_grid(spark, tables_dir)).select(
+    return windows.rolling_median_mad(_series(spark, tables_dir)).select(
         "series_key", "bucket", "position", "rolling_median"
     )
 
 
 def rolling_mad_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median absolute deviation of each series' last sixty counts from the window's median."""
-    return windows.rolling_median_mad(_grid(spark, tables_dir)).select(
+    return windows.rolling_median_mad(_series(spark, tables_dir)).select(
         "series_key", "bucket", "position", "rolling_mad"
     )
 

@@ -3,8 +3,10 @@
 import contextlib
 import io
 
+import pytest
+
 from logpulse.operators import detect, parse
-from logpulse.plans import feed, store
+from logpulse.plans import detection, feed, requests, store
 
 
 def plan_text(df) -> str:
@@ -48,3 +50,13 @@ def test_busy_series_are_windowed_once(spark, data_dir):
     grid = spark.createDataFrame([("k", "b", 0, 1, 1)], "series_key string, bucket string, position long, n long, series_total long")
     once, scored = plan_text(detect.with_statistics(grid)), plan_text(detect.score_busy(grid))
     assert scored.count("- Window (") == once.count("- Window (") > 0
+
+
+# Jobs whose result has a row for every series and minute.
+UNSORTED = [detection.unpack_series_points]
+
+
+@pytest.mark.parametrize("job", UNSORTED, ids=lambda job: job.__name__)
+def test_rows_of_all_series_are_neither_sorted_nor_windowed(spark, data_dir, job):
+    text = plan_text(job(spark, f"{data_dir}/sf0.001"))
+    assert "Window (" not in text and "Sort (" not in text

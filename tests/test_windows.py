@@ -1,9 +1,10 @@
 """Rolling statistics on short series built here."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from logpulse.operators import series, windows
+from logpulse.operators import alarms, blocks, detect, series, windows
 
 
 def grid_of(spark, values, key="k"):
@@ -56,3 +57,37 @@ def test_five_minute_bucket(spark):
 
     got = [r[0] for r in df.select(series.five_minute_bucket(F.col("bucket"))).collect()]
     assert got == ["202403040915", "202403040900", "202403040955"]
+
+
+def blocks_of(spark, series_by_key):
+    """The series of ``series_by_key`` as blocks; zero counts are left to be filled in."""
+    length = max(map(len, series_by_key.values()))
+    rows = [(k, p, v) for k, values in series_by_key.items() for p, v in enumerate(values) if v]
+    counts = spark.createDataFrame(rows, "series_key string, position bigint, n bigint")
+    return blocks.gather(counts, pa.array([f"b{p:04d}" for p in range(length)]), 2)
+
+
+def test_blocks_give_what_the_grid_gives(spark):
+    draw = np.random.default_rng(5)
+    series_by_key = {
+        "rare": [0] * 100 + [1] + [0] * 299,
+        "busy": draw.poisson(20, 380).tolist() + [200] * 20,
+        "patchy": (draw.poisson(3, 400) * (np.arange(400) // 90 % 2)).tolist(),
+        "huge": draw.integers(1 << 31, 1 << 33, 400).tolist(),
+    }
+    rows = [(k, f"b{p:04d}", p, v, sum(s)) for k, s in series_by_key.items() for p, v in enumerate(s)]
+    grid = spark.createDataFrame(rows, "series_key string, bucket string, position long, n long, series_total long")
+    series_blocks = blocks_of(spark, series_by_key)
+
+    def table(df):
+        return sorted((tuple(map(str, r)) for r in df.collect()))
+
+    functions = [windows.current_window_stats, windows.baseline_window_stats, windows.rolling_max,
+                 windows.rolling_median_mad, detect.score_grid, detect.thresholds_and_alarms]
+    for function in functions:
+        assert table(function(series_blocks)) == table(function(grid)), function.__name__
+    assert table(detect.deviation_scores(series_blocks)) == table(detect.deviation_rows(detect.with_statistics(grid)))
+    packed = alarms.pack_series(detect.score_series(series_blocks))
+    scored = detect.score_grid(grid)
+    assert table(packed) == table(alarms.pack_series(scored))
+    assert {r["series_key"] for r in packed.filter("has_alarm").collect()} >= {"busy"}
