@@ -206,6 +206,17 @@ def keys_or_bad_lines(lines: DataFrame, rules: LogRules = DEFAULT_RULES) -> Data
     return typed.select(*[F.when(kept, F.col(c)).alias(c) for c in ("series_key", "bucket")], "bad")
 
 
+def requests_or_bad_lines(lines: DataFrame, keep: list[str] = (), rules: LogRules = DEFAULT_RULES) -> DataFrame:
+    """Each kept request with the columns to ``keep``; for a line to quarantine, ``bad`` beside them.
+
+    ``bad`` is as in ``keys_or_bad_lines``, and null for a kept request.
+    """
+    screened = _screen(lines, rules).filter(F.col("_verdict").isin("kept", "malformed", "bad_field"))
+    reason = F.when(F.col("_verdict") == "malformed", "grammar").otherwise("field")
+    bad = F.when(F.col("_verdict") != "kept", F.struct(*lines.columns, reason.alias("reason")))
+    return _typed(screened.withColumn("bad", bad), rules, keep=[*keep, "bad"]).select(*REQUEST_COLUMNS, *keep, "bad")
+
+
 def timely_keys_or_lines_aside(
     lines: DataFrame, wait_minutes: int, scored_to: str = "", rules: LogRules = DEFAULT_RULES
 ) -> DataFrame:

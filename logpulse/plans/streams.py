@@ -21,6 +21,10 @@ from logpulse.sources import tables
 from logpulse.streaming import jobs, live
 
 
+#: Arrival hours that a job takes in one step when it has several to catch up with.
+HOURS_AT_ONCE = 24
+
+
 def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -31,25 +35,33 @@ def _arrival_hours(lines: DataFrame) -> list[int]:
     return [r["hour"] for r in lines.where("received_at is not null").select(hour).distinct().orderBy("hour").collect()]
 
 
-def _lines_of(lines: DataFrame, hour: int) -> DataFrame:
-    """The lines that arrived in one hour."""
+def _in_steps(hours: list[int]) -> list[list[int]]:
+    """``hours`` in order, up to a day of them at once.
+
+    A backlog is thus read and stored by day, as its table is, and a job that stops loses one step at most.
+    """
+    return [hours[i : i + HOURS_AT_ONCE] for i in range(0, len(hours), HOURS_AT_ONCE)]
+
+
+def _lines_of(lines: DataFrame, hours: list[int]) -> DataFrame:
+    """The lines that arrived from the first to the last of ``hours``."""
     # A range on the stored column, so the scan skips row groups of other hours.
-    start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (hour, hour + 1))
+    start, end = (F.timestamp_seconds(F.lit(h * 3600)) for h in (hours[0], hours[-1] + 1))
     return lines.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
 
 
-def _count_hour(lines: DataFrame, hour: int) -> DataFrame:
-    """Kept requests of one arrival hour per series and minute."""
-    return series.count_requests(parse.parse_logs(_lines_of(lines, hour), on_error="drop"))
+def _count_hours(lines: DataFrame, hours: list[int]) -> DataFrame:
+    """Kept requests of some arrival hours per series and minute."""
+    return series.count_requests(parse.parse_logs(_lines_of(lines, hours), on_error="drop"))
 
 
 def merge_minute_counts(
     spark: SparkSession, tables_dir: str, table_path: str | None = None, complete: bool = False
 ) -> DataFrame:
-    """Merge access lines into the per-minute count table one arrival hour at a time.
+    """Merge access lines into the per-minute count table by arrival hour.
 
-    Batches are the UTC hours of ``received_at``, numbered from the epoch and merged in order.
-    Each batch's kept requests are counted and merged by (series_key, bucket). With the
+    Batches are the UTC hours of ``received_at``, numbered from the epoch and merged in order, up to a
+    day of them together. Their kept requests are counted and merged by (series_key, bucket). With the
     ``table_path`` of an earlier run, the job resumes at the first hour not yet merged; by
     default it starts a fresh table over finished input. The last batch is handed over again to
     show that a replay changes nothing.
@@ -65,11 +77,12 @@ def merge_minute_counts(
 
     unfinished = [] if complete or table_path is None else [h for h in hours[-1:] if h not in merged]
     finished = hours[: len(hours) - len(unfinished)]
-    for batch_id in [h for h in finished if h not in merged] + finished[-1:]:
-        table.merge(batch_id, _count_hour(lines, batch_id))
+    for step in [*[[h] for h in finished if h not in merged], finished[-1:]]:
+        if step:
+            table.merge(step[-1], _count_hours(lines, step), with_batches=step[:-1])
     result = table.current()
     for number in unfinished:
-        both = result.unionByName(_count_hour(lines, number))
+        both = result.unionByName(_count_hours(lines, [number]))
         result = both.groupBy("series_key", "bucket").agg(F.sum("n").cast("bigint").alias("n"))
     return result
 
@@ -102,7 +115,7 @@ def hourly_alarm_changes(
     for hour in hours:
         if hour in finished:
             continue
-        counts.merge(hour, _count_hour(lines, hour))
+        counts.merge(hour, _count_hours(lines, [hour]))
         runs.write(hour, "alarms", _current_alarms(counts.current()))
         now = runs.read("alarms", [hour], ALARM_SCHEMA).withColumn("now", F.lit(True))
         earlier = runs.read("alarms", [before] if before else [], ALARM_SCHEMA).withColumn("earlier", F.lit(True))
@@ -150,8 +163,8 @@ def load_requests_once(
     """Load arriving lines into a table of requests by day, each request once however often it is shipped.
 
     Two lines are copies if they are equal and come from the same file of the same server. A copy that
-    arrives later, even by days, only raises ``copies``. The job takes one arrival hour at a time; with the
-    ``root`` of an earlier call it goes on at the first hour not yet loaded, and the newest hour waits until a later one
+    arrives later, even by days, only raises ``copies``. The job takes the arrival hours in order, up to a day of
+    them together; with the ``root`` of an earlier call it goes on at the first hour not yet loaded, and the newest hour waits until a later one
     has arrived or the input is ``complete``. Malformed lines go to a quarantine folder per hour.
     """
     lines = tables.access_lines(spark, tables_dir).withColumn("line_hash", F.sha2("line", 256))
@@ -161,14 +174,15 @@ def load_requests_once(
     root = root or fresh_folder(spark, "requests-once")
     table = DailyTable(spark, f"{root}/requests", STORED_REQUEST_SCHEMA, _one_per_request)
     loaded = set(table.merged_batches())
-    for hour in hours:
-        if hour in loaded:
-            continue
-        batch = _lines_of(lines, hour)
-        parse.quarantine_lines(batch.drop("line_hash")).write.mode("overwrite").parquet(f"{root}/quarantine/hour-{hour}")
-        kept = parse.parse_logs(batch, keep=["server", "file_name", "line_hash", "received_at"])
-        kept = materialize(_one_per_request(kept.withColumn("copies", F.lit(1).cast("bigint"))))
-        table.merge(hour, kept, F.date_format("ts", "yyyy-MM-dd"))
+    for step in _in_steps([hour for hour in hours if hour not in loaded]):
+        keep = ["server", "file_name", "line_hash", "received_at"]
+        parsed = materialize(parse.requests_or_bad_lines(_lines_of(lines, step), keep))
+        bad = parsed.filter("bad is not null").select("bad.*").drop("line_hash")
+        bad = bad.withColumn("hour", F.floor(F.unix_timestamp("received_at") / 3600))
+        # Only the folders of this step's hours are replaced when it is repeated after a stop.
+        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(f"{root}/malformed")
+        kept = parsed.filter("bad is null").drop("bad").withColumn("copies", F.lit(1).cast("bigint"))
+        table.merge(step[-1], kept, F.date_format("ts", "yyyy-MM-dd"), with_batches=step[:-1])
     return table.current().select(*parse.REQUEST_COLUMNS, F.to_date("ts").alias("day"), "copies")
 
 

@@ -10,7 +10,7 @@ other day's files.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,26 +64,30 @@ class DailyTable:
         """The table, or only its days from ``first_day`` to ``last_day``, written as when merged."""
         return self._read({day: version for day, version in self._days().items() if first_day <= day <= last_day})
 
-    def merge(self, batch: int, rows: DataFrame, day: F.Column, source: str = "") -> bool:
+    def merge(
+        self, batch: int, rows: DataFrame, day: F.Column, source: str = "", with_batches: Sequence[int] = ()
+    ) -> bool:
         """Merge ``rows``, each into its ``day`` (text), as ``batch``; False when that was merged before.
 
-        Batches of one source must arrive in increasing order. ``rows`` are read twice.
+        Batches of one source must arrive in increasing order. ``rows`` are read twice. ``with_batches`` are
+        earlier batches, none of them merged yet, whose rows are among ``rows``: they are entered together.
         """
         own = self._ledger().filter(F.col("source") == source)
         seen = own.agg(F.max("batch").alias("last"), F.coalesce(F.bool_or(F.col("batch") == batch), F.lit(False)).alias("merged"))
         last, merged = seen.first()
         if merged:
             return False
-        if last is not None and batch < last:
-            raise ValueError(f"batch {batch} arrives after batch {last}")
+        batches = sorted({*with_batches, batch})
+        if last is not None and batches[0] <= last:
+            raise ValueError(f"batch {batches[0]} arrives after batch {last}")
         touched = [row["day"] for row in rows.select(day.alias("day")).distinct().collect()]
         version = (self._ledger().agg(F.max("version")).first()[0] or 0) + 1
         if self.combine:
             held = {d: v for d, v in self._days().items() if d in touched}
             rows = self.combine(self._read(held).unionByName(rows))
         rows.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/versions/version={version}")
-        entry = self.spark.createDataFrame([(source, batch, version, touched)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
+        entries = self.spark.createDataFrame([(source, b, version, touched) for b in batches], LEDGER_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
         return True
 
 
@@ -97,7 +101,7 @@ class KeyedCountTable(DailyTable):
     def _add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("series_key", "bucket").agg(F.sum("n").cast("bigint").alias("n"))
 
-    def merge(self, batch: int, counts: DataFrame, source: str = "") -> bool:
+    def merge(self, batch: int, counts: DataFrame, source: str = "", with_batches: Sequence[int] = ()) -> bool:
         """Add ``counts(series_key, bucket, n)``; see :meth:`DailyTable.merge`."""
         counts = materialize(counts.select("series_key", "bucket", F.col("n").cast("bigint").alias("n")))
-        return super().merge(batch, counts, F.substring("bucket", 1, 8), source)
+        return super().merge(batch, counts, F.substring("bucket", 1, 8), source, with_batches)

@@ -254,3 +254,16 @@ def test_reshipped_lines_are_loaded_once(spark, tmp_path):
     for _ in range(2):
         got = streams.load_requests_once(spark, path, root, complete=True).select("line_id", "copies").collect()
         assert sorted(map(tuple, got)) == [(i, 2 if i < 5 else 1) for i in range(20)] + [(200, 1)]
+
+
+def test_a_backlog_of_hours_is_stored_in_one_step(spark, tmp_path):
+    path = str(tmp_path / "tables")
+    rows = lines_df(spark, 0, 40, with_noise=True)
+    arrived = rows.withColumn("received_at", F.expr("timestamp_seconds(1729987200 + 3600 * (line_id % 5))"))
+    arrived.write.parquet(f"{path}/access_lines.parquet")
+    streams.load_requests_once(spark, path, str(tmp_path / "once"), complete=True)
+    for table in ("once/requests",):
+        ledger = spark.read.parquet(str(tmp_path / table / "ledger"))
+        assert ledger.count() == 5 and ledger.select("version").distinct().count() == 1
+    bad = spark.read.parquet(str(tmp_path / "once/malformed"))
+    assert sorted(r["line_id"] for r in bad.collect()) == [i for i in range(40) if i % 11 == 0]
