@@ -77,7 +77,7 @@ def merge_minute_counts(
 
     unfinished = [] if complete or table_path is None else [h for h in hours[-1:] if h not in merged]
     finished = hours[: len(hours) - len(unfinished)]
-    for step in [*[[h] for h in finished if h not in merged], finished[-1:]]:
+    for step in [*_in_steps([h for h in finished if h not in merged]), finished[-1:]]:
         if step:
             table.merge(step[-1], _count_hours(lines, step), with_batches=step[:-1])
     result = table.current()

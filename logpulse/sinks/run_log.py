@@ -6,6 +6,8 @@ stopped half way isn't in the ledger; when repeated, it replaces what it had wri
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +19,20 @@ class RunLog:
 
     def finished(self) -> list[int]:
         """Finished runs in ascending order."""
+        return self._entered("run")
+
+    def steps(self) -> list[int]:
+        """The last run of each finished step in ascending order."""
+        return self._entered("coalesce(step, run) AS run")
+
+    def _entered(self, column: str) -> list[int]:
         try:
-            runs = self.spark.read.schema("run bigint").parquet(f"{self.root}/finished")
+            runs = self.spark.read.schema("run bigint, step bigint").parquet(f"{self.root}/finished")
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":  # no run finished yet
                 return []
             raise
-        return sorted({row["run"] for row in runs.collect()})
+        return sorted({row["run"] for row in runs.selectExpr(column).collect()})
 
     def write(self, run: int, name: str, table: DataFrame) -> None:
         table.write.mode("overwrite").parquet(f"{self.root}/{name}/run-{run}")
@@ -34,5 +43,7 @@ class RunLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/run-{run}" for run in runs])
 
-    def finish(self, run: int) -> None:
-        self.spark.createDataFrame([(run,)], "run bigint").coalesce(1).write.mode("append").parquet(f"{self.root}/finished")
+    def finish(self, run: int, with_runs: Sequence[int] = ()) -> None:
+        """Enter ``run`` as finished, and ``with_runs``, whose tables were written with its own."""
+        entries = self.spark.createDataFrame([(r, run) for r in (*with_runs, run)], "run bigint, step bigint")
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/finished")

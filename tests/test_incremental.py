@@ -262,7 +262,8 @@ def test_a_backlog_of_hours_is_stored_in_one_step(spark, tmp_path):
     arrived = rows.withColumn("received_at", F.expr("timestamp_seconds(1729987200 + 3600 * (line_id % 5))"))
     arrived.write.parquet(f"{path}/access_lines.parquet")
     streams.load_requests_once(spark, path, str(tmp_path / "once"), complete=True)
-    for table in ("once/requests",):
+    streams.merge_minute_counts(spark, path, str(tmp_path / "counts"), complete=True)
+    for table in ("once/requests", "counts"):
         ledger = spark.read.parquet(str(tmp_path / table / "ledger"))
         assert ledger.count() == 5 and ledger.select("version").distinct().count() == 1
     bad = spark.read.parquet(str(tmp_path / "once/malformed"))
