@@ -7,12 +7,13 @@ holds, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.operators import detect, parse, series
+from logpulse.operators.blocks import gather
 from logpulse.plans.feed import parse_metric_lines
-from logpulse.plans.prepared import axis_of
 from logpulse.session import fresh_folder, materialize, use_utc
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 from logpulse.sinks.keyed_table import DailyTable, KeyedCountTable
@@ -87,7 +88,8 @@ def merge_minute_counts(
     return result
 
 
-ALARM_SCHEMA = "series_key string, bucket string"
+HOURLY_COUNT_SCHEMA = "series_key string, bucket string, arrival_hour bigint, n bigint"
+ALARM_SCHEMA = "run bigint, series_key string, bucket string"
 CHANGES_SCHEMA = "arrival_hour timestamp, series_key string, bucket string, change string"
 
 
@@ -97,50 +99,80 @@ def hourly_alarm_changes(
     """Run detection after every hour of arrivals, and list the alarms that each run raises or withdraws.
 
     Late lines change old counts and may insert minutes into the axis, so an alarm can turn out to be
-    none, or appear long after its minute. Under ``root`` lie the minute counts, to which each run adds
-    its hour, the alarms after each run and the changes it made. A run is finished when the ledger of runs
-    lists it; with the ``root`` of an earlier call, the job goes on at the first hour that isn't, and
-    finished hours aren't touched. With a ``root``, the newest hour waits until a later one has arrived or
-    the caller says that the input is ``complete``.
+    none, or appear long after its minute. Under ``root`` lie the minute counts by arrival hour, the alarms
+    after each run and the changes it made. Runs that are due together are done in steps of up to a day. A run
+    is finished when the ledger of runs lists it; with the ``root`` of an earlier call, the job goes on at the
+    first hour that isn't, and finished hours aren't touched. With a ``root``, the newest hour waits until a
+    later one has arrived or the caller says that the input is ``complete``.
     """
     lines = tables.access_lines(spark, tables_dir)
     hours = _arrival_hours(lines)
     if root is not None and not complete:
         hours = hours[:-1]
     root = root or fresh_folder(spark, "alarm-runs")
-    counts = KeyedCountTable(spark, f"{root}/counts")
+    counts = DailyTable(spark, f"{root}/hourly-counts", HOURLY_COUNT_SCHEMA, lambda rows: rows)
+    counted = set(counts.merged_batches())
+    for step in _in_steps([hour for hour in hours if hour not in counted]):
+        requests = parse.parse_logs(_lines_of(lines, step), keep=["received_at"])
+        arrived = requests.withColumn("arrival_hour", F.floor(F.unix_timestamp("received_at") / 3600))
+        added = materialize(arrived.groupBy("series_key", "bucket", "arrival_hour").agg(F.count(F.lit(1)).alias("n")))
+        counts.merge(step[-1], added, F.substring("bucket", 1, 8), with_batches=step[:-1])
+
     runs = RunLog(spark, f"{root}/runs")
     finished = runs.finished()
-    before = finished[-1] if finished else None
-    for hour in hours:
-        if hour in finished:
-            continue
-        counts.merge(hour, _count_hours(lines, [hour]))
-        runs.write(hour, "alarms", _current_alarms(counts.current()))
-        now = runs.read("alarms", [hour], ALARM_SCHEMA).withColumn("now", F.lit(True))
-        earlier = runs.read("alarms", [before] if before else [], ALARM_SCHEMA).withColumn("earlier", F.lit(True))
-        changed = now.join(earlier, ["series_key", "bucket"], "full").where("now is null or earlier is null")
+    for step in _in_steps([hour for hour in hours if hour not in finished]):
+        before, steps = finished[-1:], runs.steps()[-1:]
+        runs.write(step[-1], "alarms", _alarms_after(counts.current(), step))
+        alarms = runs.read("alarms", [*steps, step[-1]], ALARM_SCHEMA).fillna({"run": before[0] if before else 0})
+        following = spark.createDataFrame(list(zip([*before, *step], step[not before :])), "run bigint, next bigint")
+        now = alarms.filter(F.col("run").isin(step)).withColumn("now", F.lit(True))
+        earlier = alarms.join(F.broadcast(following), "run").select(
+            F.col("next").alias("run"), "series_key", "bucket", F.lit(True).alias("earlier")
+        )
+        changed = now.join(earlier, ["run", "series_key", "bucket"], "full").where("now is null or earlier is null")
         runs.write(
-            hour,
+            step[-1],
             "changes",
             changed.select(
-                F.timestamp_seconds(F.lit(hour * 3600)).alias("arrival_hour"),
+                F.timestamp_seconds(F.col("run") * 3600).alias("arrival_hour"),
                 "series_key",
                 "bucket",
                 F.when(F.col("now"), "raised").otherwise("withdrawn").alias("change"),
             ),
         )
-        runs.finish(hour)
-        before = hour
-    return runs.read("changes", runs.finished(), CHANGES_SCHEMA)
+        runs.finish(step[-1], with_runs=step[:-1])
+        finished = [*finished, *step]
+    return runs.read("changes", runs.steps(), CHANGES_SCHEMA)
 
 
-def _current_alarms(counts: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The alarms that detection over all ``counts`` gives."""
-    prepared = axis_of(counts)
-    if prepared.length <= cfg.training_end + 1:  # no minute is past the training period
-        return counts.select("series_key", "bucket").limit(0)
-    return detect.score_busy(prepared.busy_grid(cfg), cfg).filter("alarm").select("series_key", "bucket")
+def _alarms_after(counts: DataFrame, hours: list[int], cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The alarms that detection gives after each of ``hours``, over the ``counts`` that had arrived by then.
+
+    Every run has an axis of its own, the minutes seen so far, so a series is scored once per run.
+    """
+    spark = counts.sparkSession
+    runs = F.broadcast(spark.createDataFrame([(hour,) for hour in hours], "run bigint"))
+    seen_from = counts.groupBy("bucket").agg(F.min("arrival_hour").alias("arrival_hour"))
+    place = (F.row_number().over(Window.partitionBy("run").orderBy("bucket")) - 1).cast("bigint")
+    axis = seen_from.join(runs, F.col("arrival_hour") <= F.col("run")).select("run", "bucket", place.alias("position"))
+    axis = materialize(axis)
+    length = (axis.agg(F.max("position")).first()[0] or 0) + 1
+    if length <= cfg.training_end + 1:  # no minute is past the training period
+        return spark.createDataFrame([], ALARM_SCHEMA)
+    totals = counts.filter(F.col("arrival_hour") <= hours[-1]).groupBy("series_key").agg(F.sum("n").alias("series_total"))
+    busy = materialize(totals.filter(detect.can_alarm(cfg)).select("series_key"))
+    arrived = counts.join(busy, "series_key", "left_semi").join(runs, F.col("arrival_hour") <= F.col("run"))
+    seen = arrived.groupBy("run", "series_key", "bucket").agg(F.sum("n").alias("n")).join(axis, ["run", "bucket"])
+    of_run = F.concat_ws(":", "run", "series_key").alias("series_key")
+    partitions = series.grid_partitions(spark, busy.count() * len(hours), length)
+    # The buckets differ by run. A shorter axis than the longest ends in positions that have none.
+    grid = gather(seen.select(of_run, "position", "n"), pa.nulls(length, pa.string()), partitions)
+    alarms = detect.alarm_positions(grid, cfg).select(
+        F.substring_index("series_key", ":", 1).cast("bigint").alias("run"),
+        F.expr("substr(series_key, instr(series_key, ':') + 1)").alias("series_key"),
+        "position",
+    )
+    return alarms.join(axis, ["run", "position"]).select("run", "series_key", "bucket")
 
 
 STORED_REQUEST_SCHEMA = (

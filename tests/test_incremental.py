@@ -268,3 +268,9 @@ def test_a_backlog_of_hours_is_stored_in_one_step(spark, tmp_path):
         assert ledger.count() == 5 and ledger.select("version").distinct().count() == 1
     bad = spark.read.parquet(str(tmp_path / "once/malformed"))
     assert sorted(r["line_id"] for r in bad.collect()) == [i for i in range(40) if i % 11 == 0]
+
+
+def test_runs_that_are_due_together_are_one_step(spark, data_dir, tmp_path):
+    changes = streams.hourly_alarm_changes(spark, f"{data_dir}/sf0.01", str(tmp_path), complete=True)
+    assert changes.select("arrival_hour").distinct().count() > 1
+    assert len(list((tmp_path / "runs/changes").iterdir())) == 1
