@@ -80,7 +80,7 @@ def pack_series(scored: DataFrame | ComputedSeries) -> DataFrame:
     still to be computed are packed by the task that computes them.
     """
     if isinstance(scored, ComputedSeries):
-        return scored.packed().withColumn("has_alarm", F.exists("points", lambda point: point["alarm"]))
+        return scored.packed().withColumn("has_alarm", F.array_contains("points.alarm", True))
     point = F.struct(
         "bucket",
         "value",

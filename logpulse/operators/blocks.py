@@ -3,16 +3,23 @@
 The zero-filled grid has a row for every series and axis position, far more than there are
 counts. Sorting and buffering those rows for window functions costs many times what they hold,
 so here only the counts are shuffled, by series key. Each task then lays a few series at a time
-out as a matrix, a row per series and a column per position, and computes all their columns.
+out as a matrix, a row per series, and computes all their columns.
+
+Most series are silent most of the time, and while a series is silent its columns stay the same. So
+a matrix leaves out the positions whose windows hold no request, and the last position before such a
+gap stands for all of it. Spark repeats that row for every position of the gap afterwards: what a
+task computes grows with the requests of a series, not with the length of the axis.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +39,14 @@ class SeriesBlocks:
     counts: DataFrame
     buckets: pa.Array
 
-    def map(self, compute: Compute, fields: str) -> ComputedSeries:
-        return ComputedSeries(self, compute, fields)
+    def map(self, compute: Compute, fields: str, reach: int) -> ComputedSeries:
+        """``compute`` for every series.
+
+        ``reach`` tells how far it looks: a cell may depend on the last ``reach`` counts, its own included,
+        and on its position only below ``reach``. It may also depend on earlier cells that it keeps, but not
+        keep cells, or change its columns, while the last ``reach`` counts are 0.
+        """
+        return ComputedSeries(self, compute, fields, reach)
 
 
 @dataclass
@@ -43,29 +56,36 @@ class ComputedSeries:
     blocks: SeriesBlocks
     compute: Compute
     fields: str
+    reach: int
 
     def rows(self) -> DataFrame:
         """One row per series and position: ``series_key, bucket, position`` and the fields."""
-        return self._run(_as_rows, f"series_key string, bucket string, position bigint, {self.fields}")
+        spark, buckets = self.blocks.counts.sparkSession, self.blocks.buckets
+        runs = self._run(_as_runs, f"series_key string, first bigint, last bigint, {self.fields}")
+        names = self._names()
+        rows = runs.select("series_key", F.explode(F.sequence("first", "last")).alias("position"), *names)
+        axis = pa.table({"position": pa.array(np.arange(len(buckets))), "bucket": buckets})
+        return rows.join(F.broadcast(spark.createDataFrame(axis)), "position").select("series_key", "bucket", "position", *names)
 
     def packed(self) -> DataFrame:
         """One row per series, with an array ``points`` of ``bucket`` and the fields in axis order."""
         fields = ", ".join(":".join(field.split()) for field in self.fields.split(","))
-        return self._run(_as_points, f"series_key string, points array<struct<bucket:string, {fields}>>")
+        buckets = self.blocks.counts.sparkSession.sparkContext.broadcast(self.blocks.buckets)
+        shape = partial(_as_points, buckets)
+        return self._run(shape, f"series_key string, points array<struct<bucket:string, {fields}>>")
+
+    def _names(self) -> list[str]:
+        return [field.split()[0] for field in self.fields.split(",")]
 
     def _run(self, shape: Callable, schema: str) -> DataFrame:
-        spark = self.blocks.counts.sparkSession
-        ship_package(spark)
-        names = [field.split()[0] for field in self.fields.split(",")]
-        buckets, compute = spark.sparkContext.broadcast(self.blocks.buckets), self.compute
+        ship_package(self.blocks.counts.sparkSession)
+        length, reach, compute, names = len(self.blocks.buckets), self.reach, self.compute, self._names()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            axis = buckets.value
-            at_once = max(1, BLOCK_CELLS // max(1, len(axis)))
             for batch in batches:
-                for start in range(0, batch.num_rows, at_once):
-                    block = batch.slice(start, at_once)
-                    yield shape(block.column(0), axis, compute(_matrix(block.column(1), len(axis))), names)
+                for keys, obs in _of_like_size(batch, length, reach):
+                    cells, counts = lay_out(obs, length, reach)
+                    yield from shape(keys, cells, compute(counts), names)
 
         return self.blocks.counts.mapInArrow(run, schema)
 
@@ -76,42 +96,86 @@ def gather(counts_at: DataFrame, buckets: pa.Array, partitions: int) -> SeriesBl
     return SeriesBlocks(counts_at.repartition(partitions, "series_key").groupBy("series_key").agg(obs), buckets)
 
 
-def _matrix(obs: pa.ListArray, length: int) -> np.ndarray:
-    counts = np.zeros((len(obs), length), dtype="int64")
+@dataclass
+class Cells:
+    """Where the cells of a matrix lie: its ``row`` and ``column``, and the positions ``first`` to ``last`` it stands for."""
+
+    row: np.ndarray
+    column: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        return values[self.row, self.column]
+
+
+def _of_like_size(batch: pa.RecordBatch, length: int, reach: int) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """The series of ``batch`` in groups that fill a matrix, the longest first."""
+    counts = batch.column(1).value_lengths().to_numpy(zero_copy_only=False).astype("int64")
+    cells = np.minimum((counts + 1) * (reach + 1), length)
+    order, start = np.argsort(-cells, kind="stable"), 0
+    while start < len(order):
+        some = pa.array(order[start : start + max(1, BLOCK_CELLS // int(cells[order[start]]))])
+        yield batch.column(0).take(some), batch.column(1).take(some)
+        start += len(some)
+
+
+def lay_out(obs: pa.ListArray, length: int, reach: int) -> tuple[Cells, np.ndarray]:
+    """The counts of some series as a matrix without the positions that need no computing.
+
+    Every count, and the start of the axis, is followed by up to ``reach`` positions. The last one sees
+    zeros only, and stands for all positions up to the next count.
+    """
     entries = obs.flatten()
     row = np.repeat(np.arange(len(obs)), obs.value_lengths().to_numpy(zero_copy_only=False))
-    counts[row, entries.field(0).to_numpy()] = entries.field(1).to_numpy()
-    return counts
+    place = row * length + entries.field(0).to_numpy()
+    start = np.union1d(np.arange(len(obs)) * length, place)
+    until_next = np.diff(start, append=len(obs) * length)
+    held = np.minimum(until_next, reach + 1)
+    end = np.cumsum(held)
+    first = np.repeat(start - end + held, held) + np.arange(end[-1])
+    last = first.copy()
+    last[end - 1] += until_next - held
+    row_of, position = np.divmod(first, length)
+    column = np.arange(len(first)) - np.searchsorted(row_of, np.arange(len(obs)))[row_of]
+    counts = np.zeros((len(obs), int(column.max()) + 1), dtype="int64")
+    at = (end - held)[np.searchsorted(start, place)]
+    counts[row, column[at]] = entries.field(1).to_numpy()
+    return Cells(row_of, column, position, last - row_of * length), counts
 
 
 def _column(values: np.ndarray) -> pa.Array:
     """A masked value is null; NaN stays NaN."""
     if isinstance(values, np.ma.MaskedArray):
-        return pa.array(values.data.ravel(), mask=np.ma.getmaskarray(values).ravel())
-    return pa.array(values.ravel())
-
-
-def _as_rows(keys: pa.Array, axis: pa.Array, columns: dict[str, np.ndarray], names: list[str]) -> pa.RecordBatch:
-    count, length = len(keys), len(axis)
-    kept = columns.get("keep")
-    if kept is not None:
-        series, position = np.nonzero(kept)
-        bucket = axis.take(pa.array(position))
-        values = [_column(columns[name][kept]) for name in names]
-    else:
-        series, position = np.repeat(np.arange(count), length), np.tile(np.arange(length), count)
-        bucket = pa.concat_arrays([axis] * count)
-        values = [_column(columns[name]) for name in names]
-    arrays = [keys.take(pa.array(series)), bucket, pa.array(position.astype("int64")), *values]
-    return pa.RecordBatch.from_arrays(arrays, names=["series_key", "bucket", "position", *names])
-
-
-def _as_points(keys: pa.Array, axis: pa.Array, columns: dict[str, np.ndarray], names: list[str]) -> pa.RecordBatch:
-    count, length = len(keys), len(axis)
-    values = [pa.concat_arrays([axis] * count), *(_column(columns[name]) for name in names)]
-    points = pa.StructArray.from_arrays(values, names=["bucket", *names])
-    offsets = pa.array(np.arange(count + 1) * length, type=pa.int32())
-    return pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(offsets, points)], names=["series_key", "points"])
+        return pa.array(values.data, mask=np.ma.getmaskarray(values))
+    return pa.array(values)
+
+
+def _as_runs(keys: pa.Array, cells: Cells, columns: dict[str, np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """A row for each cell to return, with the positions it stands for."""
+    if "keep" in columns:
+        kept = cells.of(columns["keep"])
+        cells = Cells(cells.row[kept], cells.column[kept], cells.first[kept], cells.last[kept])
+    values = [_column(cells.of(columns[name])) for name in names]
+    arrays = [keys.take(pa.array(cells.row)), pa.array(cells.first), pa.array(cells.last), *values]
+    yield pa.RecordBatch.from_arrays(arrays, names=["series_key", "first", "last", *names])
+
+
+def _as_points(
+    buckets: Broadcast, keys: pa.Array, cells: Cells, columns: dict[str, np.ndarray], names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each series, a few at a time, as their points are as many as the axis is long."""
+    axis, ends = buckets.value, np.searchsorted(cells.row, np.arange(len(keys) + 1))
+    at_once = max(1, BLOCK_CELLS // len(axis))
+    for start in range(0, len(keys), at_once):
+        some = keys.slice(start, at_once)
+        at = slice(ends[start], ends[start + len(some)])
+        times = cells.last[at] - cells.first[at] + 1
+        held = Cells(*(np.repeat(part[at], times) for part in (cells.row, cells.column, cells.first, cells.last)))
+        values = [pa.concat_arrays([axis] * len(some)), *(_column(held.of(columns[name])) for name in names)]
+        points = pa.StructArray.from_arrays(values, names=["bucket", *names])
+        offsets = pa.array(np.arange(len(some) + 1) * len(axis), type=pa.int32())
+        yield pa.RecordBatch.from_arrays([some, pa.ListArray.from_arrays(offsets, points)], names=["series_key", "points"])
 
 
 def frame_sums(counts: np.ndarray, size: int, lag: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

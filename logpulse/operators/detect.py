@@ -246,7 +246,7 @@ SCORED_FIELDS = (
 
 def score_series(series: SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTINGS) -> ComputedSeries:
     """Every series scored at every position, as rows or packed by series."""
-    return series.map(_score_block(cfg), SCORED_FIELDS)
+    return series.map(_score_block(cfg), SCORED_FIELDS, cfg.reach)
 
 
 def alarm_positions(series: SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -257,7 +257,7 @@ def alarm_positions(series: SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTIN
         columns = score(counts)
         return {"score": columns["score"], "keep": columns["alarm"]}
 
-    return series.map(compute, "score double").rows()
+    return series.map(compute, "score double", cfg.reach).rows()
 
 
 def can_alarm(cfg: DetectorSettings = DEFAULT_SETTINGS) -> Column:
@@ -359,7 +359,7 @@ def thresholds_and_alarms(grid: DataFrame | SeriesBlocks, cfg: DetectorSettings
     them: a window on the JVM. Only the other series go through the threshold fold.
     """
     if isinstance(grid, SeriesBlocks):
-        return grid.map(_threshold_block(cfg), "score double, threshold double, alarm boolean").rows()
+        return grid.map(_threshold_block(cfg), "score double, threshold double, alarm boolean", cfg.reach).rows()
     busy = with_statistics(grid.filter(can_alarm(cfg)), cfg)
     quiet = with_statistics(grid.filter(~can_alarm(cfg)), cfg)
     folded = adaptive_alarms(busy, cfg)
@@ -383,7 +383,7 @@ def deviation_scores(series: SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTI
         stats = _statistics_block(counts, cfg)
         return stats | {"score": stats["_score"], "keep": stats["live"]}
 
-    return series.map(compute, "score double, training_over boolean, stable boolean, busy boolean").rows()
+    return series.map(compute, "score double, training_over boolean, stable boolean, busy boolean", cfg.reach).rows()
 
 
 def deviation_rows(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -99,7 +99,7 @@ def _mean_sd_block(size: int, lag: int, mean: str, sd: str):
 def current_window_stats(grid: DataFrame | SeriesBlocks, size: int = 10) -> DataFrame:
     """Mean and sample sd of each series' last ``size`` counts, clipped at the axis start."""
     if isinstance(grid, SeriesBlocks):
-        return grid.map(_mean_sd_block(size, 0, "cur_mean", "cur_sd"), "cur_mean double, cur_sd double").rows()
+        return grid.map(_mean_sd_block(size, 0, "cur_mean", "cur_sd"), "cur_mean double, cur_sd double", size).rows()
     s, q = frame_sums(-(size - 1), 0)
     cnt = F.least(F.col(ORDER) + 1, F.lit(size))
     return with_prefix_sums(grid).select(
@@ -110,7 +110,8 @@ def current_window_stats(grid: DataFrame | SeriesBlocks, size: int = 10) -> Data
 def baseline_window_stats(grid: DataFrame | SeriesBlocks, size: int = 60, lag: int = 5) -> DataFrame:
     """Mean and sample sd of the ``size`` counts that end ``lag`` positions back."""
     if isinstance(grid, SeriesBlocks):
-        return grid.map(_mean_sd_block(size, lag, "base_mean", "base_sd"), "base_mean double, base_sd double").rows()
+        compute = _mean_sd_block(size, lag, "base_mean", "base_sd")
+        return grid.map(compute, "base_mean double, base_sd double", lag + size).rows()
     first = lag + size - 1
     s, q = frame_sums(-first, -lag)
     cnt = F.greatest(F.least(F.col(ORDER) - lag + 1, F.lit(size)), F.lit(0))
@@ -127,7 +128,7 @@ def rolling_max(
     Blocks hold counts only, so ``column`` is for a grid.
     """
     if isinstance(grid, SeriesBlocks):
-        return grid.map(lambda counts: {name: blocks.sliding_max(counts, size, 0)}, f"{name} bigint").rows()
+        return grid.map(lambda counts: {name: blocks.sliding_max(counts, size, 0)}, f"{name} bigint", size).rows()
     w = by_series().rowsBetween(-(size - 1), 0)
     return grid.select(KEY, "bucket", ORDER, F.max(column).over(w).alias(name))
 
@@ -204,7 +205,7 @@ def rolling_median_mad(grid: DataFrame | SeriesBlocks, size: int = 60) -> DataFr
     window; they are finished on the JVM, and only the others cross into Python.
     """
     if isinstance(grid, SeriesBlocks):
-        return grid.map(_median_mad_block(size), "rolling_median double, rolling_mad double").rows()
+        return grid.map(_median_mad_block(size), "rolling_median double, rolling_mad double", size).rows()
     ship_package(grid.sparkSession)
     running = by_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nonzero = F.sum((F.col("n") > 0).cast("bigint")).over(running)

@@ -36,5 +36,10 @@ class DetectorSettings:
         """Offset of the oldest baseline value from the current position (64 by default)."""
         return self.baseline_lag + self.baseline_size - 1
 
+    @property
+    def reach(self) -> int:
+        """Counts after which a silent series has no score any more, and positions until all periods are over."""
+        return max(self.current_size, self.baseline_first_offset + 1, self.training_end + 1)
+
 
 DEFAULT_SETTINGS = DetectorSettings()

@@ -91,3 +91,14 @@ def test_blocks_give_what_the_grid_gives(spark):
     scored = detect.score_grid(grid)
     assert table(packed) == table(alarms.pack_series(scored))
     assert {r["series_key"] for r in packed.filter("has_alarm").collect()} >= {"busy"}
+
+
+def test_silent_positions_are_not_computed(spark):
+    series_blocks = blocks_of(spark, {"rare": [0] * 2000 + [7] + [0] * 2999})
+
+    def width(counts):
+        return {"width": np.full(counts.shape, counts.shape[1])}
+
+    rows = series_blocks.map(width, "width bigint", 60).rows().collect()
+    assert sorted(r.position for r in rows) == list(range(5000))
+    assert {r.width for r in rows} == {2 * 61}
