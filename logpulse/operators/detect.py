@@ -201,11 +201,11 @@ def with_alarms(stats: DataFrame, cfg: DetectorSettings = DEFAULT_SETTINGS, keep
     return rows.groupBy("series_key").applyInArrow(_mark_alarms(cfg.score_memory), f"{schema}, _alarm boolean, _threshold double")
 
 
-def _statistics_block(counts: np.ndarray, cfg: DetectorSettings) -> dict[str, np.ndarray]:
-    """The columns of :func:`with_statistics` for a block of series."""
+def _statistics_block(counts: np.ndarray, cfg: DetectorSettings, first_position: int = 0) -> dict[str, np.ndarray]:
+    """The columns of :func:`with_statistics` for a block of series that starts at ``first_position``."""
     cm, csd = (a.data for a in blocks.mean_sd(*blocks.frame_sums(counts, cfg.current_size)))
     hm, hsd = (a.data for a in blocks.mean_sd(*blocks.frame_sums(counts, cfg.baseline_size, cfg.baseline_lag)))
-    position = np.arange(counts.shape[1])
+    position = np.arange(counts.shape[1]) + first_position
     with np.errstate(divide="ignore", invalid="ignore"):
         score = np.abs(cm - hm) / hsd
         stable = (hm > 0) & (hsd / hm < cfg.max_relative_sd)
@@ -218,6 +218,28 @@ def _statistics_block(counts: np.ndarray, cfg: DetectorSettings) -> dict[str, np
     }
 
 
+def live_statistics(
+    grid: DataFrame | SeriesBlocks, cfg: DetectorSettings = DEFAULT_SETTINGS, first_position: int = 0
+) -> DataFrame:
+    """The scored rows of :func:`with_statistics`, for series whose first minute has position ``first_position``.
+
+    If that is not 0, only minutes with a whole baseline after the first one have their right statistics.
+    """
+    position = (F.col("position") + first_position).alias("position")
+    if not isinstance(grid, SeriesBlocks):
+        return with_statistics(grid.withColumn("position", position), cfg).filter("live")
+
+    def compute(counts: np.ndarray) -> dict[str, np.ndarray]:
+        stats = _statistics_block(counts, cfg, first_position)
+        return stats | {"n": counts, "keep": stats["live"]}
+
+    fields = (
+        "n bigint, _cm double, _csd double, _hm double, _hsd double, _score double, "
+        "live boolean, training_over boolean, stable boolean, busy boolean"
+    )
+    return grid.map(compute, fields, cfg.reach).rows().withColumn("position", position)
+
+
 def _gate_block(stats: dict[str, np.ndarray]) -> np.ndarray:
     return stats["live"] & stats["training_over"] & stats["stable"] & stats["busy"] & ~np.isnan(stats["_score"])
 

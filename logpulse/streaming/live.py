@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.functions.grammar import BUCKET_FORMAT
 from logpulse.operators import detect, parse
+from logpulse.operators.blocks import SeriesBlocks
 from logpulse.plans.prepared import axis_of, count_keys
 from logpulse.session import materialize
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
@@ -85,7 +86,7 @@ class LiveDetector:
         held = held.filter(F.col("bucket").between(progress["first_bucket"], closed_to))
         if closed_to > last and not held.filter(F.col("bucket") > last).isEmpty():
             recent = axis_of(held)
-            alarms, history = self._judge(recent.grid(), progress)
+            alarms, history = self._judge(recent.blocks(), progress)
             self.runs.write(run, "history", history)
             tail = recent.axis.orderBy(F.desc("position")).limit(self.cfg.baseline_first_offset).agg(
                 F.min("bucket"), F.min("position"), F.max("bucket")
@@ -101,15 +102,15 @@ class LiveDetector:
         self.runs.write(run, "progress", self.spark.createDataFrame([tuple(progress.values())], PROGRESS_SCHEMA))
         self.runs.finish(run)
 
-    def _judge(self, grid: DataFrame, progress: dict) -> tuple[DataFrame, DataFrame]:
+    def _judge(self, grid: DataFrame | SeriesBlocks, progress: dict) -> tuple[DataFrame, DataFrame]:
         """The new minutes' alarms, and each series' last scores that raised none.
 
         ``grid`` starts with the minutes that the first new one's baseline needs. A series without requests
         since then has no score. Earlier scores enter the threshold fold as rows that can't alarm,
         and only series with a row that can are folded.
         """
-        grid = grid.withColumn("position", F.col("position") + progress["first_position"])
-        stats = detect.with_statistics(grid, self.cfg).filter(F.col("live") & (F.col("bucket") > progress["last_bucket"]))
+        stats = detect.live_statistics(grid, self.cfg, progress["first_position"])
+        stats = stats.filter(F.col("bucket") > progress["last_bucket"])
         earlier = [] if progress["history_run"] is None else [progress["history_run"]]
         history = self.runs.read("history", earlier, HISTORY_SCHEMA).withColumn("live", F.lit(True))
         rows = stats.unionByName(history, allowMissingColumns=True)

@@ -102,3 +102,14 @@ def test_silent_positions_are_not_computed(spark):
     rows = series_blocks.map(width, "width bigint", 60).rows().collect()
     assert sorted(r.position for r in rows) == list(range(5000))
     assert {r.width for r in rows} == {2 * 61}
+
+
+def test_statistics_of_live_minutes_need_no_grid(spark):
+    values = [0] * 200 + [9, 4] + [0] * 200
+    rows = [("k", f"b{p:04d}", p, v) for p, v in enumerate(values)]
+    grid = spark.createDataFrame(rows, "series_key string, bucket string, position bigint, n bigint")
+    late = "bucket >= 'b0064'"
+    for first_position in (0, 1000):
+        found = [detect.live_statistics(g, first_position=first_position).filter(late) for g in (blocks_of(spark, {"k": values}), grid)]
+        got, expected = (sorted(map(str, df.select(sorted(found[0].columns)).collect())) for df in found)
+        assert got == expected and got
