@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.session import ship_package
@@ -64,8 +64,8 @@ class ComputedSeries:
         runs = self._run(_as_runs, f"series_key string, first bigint, last bigint, {self.fields}")
         names = self._names()
         rows = runs.select("series_key", F.explode(F.sequence("first", "last")).alias("position"), *names)
-        axis = pa.table({"position": pa.array(np.arange(len(buckets))), "bucket": buckets})
-        return rows.join(F.broadcast(spark.createDataFrame(axis)), "position").select("series_key", "bucket", "position", *names)
+        axis = F.broadcast(axis_rows(spark, buckets))
+        return rows.join(axis, "position").select("series_key", "bucket", "position", *names)
 
     def packed(self) -> DataFrame:
         """One row per series, with an array ``points`` of ``bucket`` and the fields in axis order."""
@@ -90,6 +90,11 @@ class ComputedSeries:
         return self.blocks.counts.mapInArrow(run, schema)
 
 
+def axis_rows(spark: SparkSession, buckets: pa.Array) -> DataFrame:
+    """The axis as a table of ``position`` and ``bucket``."""
+    return spark.createDataFrame(pa.table({"position": pa.array(np.arange(len(buckets))), "bucket": buckets}))
+
+
 def gather(counts_at: DataFrame, buckets: pa.Array, partitions: int) -> SeriesBlocks:
     """The blocks of ``counts_at(series_key, position, n)``, spread over ``partitions`` by series key."""
     obs = F.collect_list(F.struct("position", "n")).alias("obs")

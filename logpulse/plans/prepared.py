@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.operators import detect, parse, series
-from logpulse.operators.blocks import SeriesBlocks, gather
+from logpulse.operators.blocks import SeriesBlocks, axis_rows, gather
 from logpulse.session import materialize
 from logpulse.settings import DEFAULT_SETTINGS, DetectorSettings
 from logpulse.sources import tables
@@ -36,7 +36,8 @@ class SeriesAxis:
         if self.length > series.BROADCAST_AXIS_LIMIT:
             return self.grid()
         buckets = self.axis.orderBy("position").select("bucket").toArrow()["bucket"].combine_chunks()
-        placed = self.counts.join(F.broadcast(self.axis), "bucket").select("series_key", "position", "n")
+        axis = axis_rows(self.counts.sparkSession, buckets)
+        placed = self.counts.join(F.broadcast(axis), "bucket").select("series_key", "position", "n")
         return gather(placed, buckets, series.grid_partitions(self.counts.sparkSession, self.keys, self.length))
 
     def busy_grid(self, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
