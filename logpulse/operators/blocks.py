@@ -7,8 +7,9 @@ out as a matrix, a row per series, and computes all their columns.
 
 Most series are silent most of the time, and while a series is silent its columns stay the same. So
 a matrix leaves out the positions whose windows hold no request, and the last position before such a
-gap stands for all of it. Spark repeats that row for every position of the gap afterwards: what a
-task computes grows with the requests of a series, not with the length of the axis.
+gap stands for all of it. Neighbouring positions with the same columns leave the task as one row, which
+Spark repeats for each of them afterwards: what a task computes grows with the requests of a series, not
+with the length of the axis.
 """
 
 from __future__ import annotations
@@ -61,12 +62,15 @@ class ComputedSeries:
     def rows(self) -> DataFrame:
         """One row per series and position: ``series_key, bucket, position`` and the fields."""
         spark, buckets = self.blocks.counts.sparkSession, self.blocks.buckets
-        runs = self._run(_as_runs, f"series_key string, first bigint, last bigint, {self.fields}")
         names = self._names()
-        rows = runs.select("series_key", F.explode(F.sequence("first", "last")).alias("position"), *names)
+        rows = self.runs().select("series_key", F.explode(F.sequence("first", "last")).alias("position"), *names)
         axis = F.broadcast(axis_rows(spark, buckets))
         return rows.join(axis, "position").select("series_key", "bucket", "position", *names)
 
+    def runs(self) -> DataFrame:
+        """The same rows, but one for each run of positions, ``first`` to ``last``, with equal fields."""
+        return self._run(_as_runs, f"series_key string, first bigint, last bigint, {self.fields}")
+
     def packed(self) -> DataFrame:
         """One row per series, with an array ``points`` of ``bucket`` and the fields in axis order."""
         fields = ", ".join(":".join(field.split()) for field in self.fields.split(","))
@@ -156,13 +160,23 @@ def _column(values: np.ndarray) -> pa.Array:
     return pa.array(values)
 
 
+def _bits(values: np.ndarray) -> np.ndarray:
+    """The bits of ``values`` as integers, under which NaN equals itself."""
+    return np.ma.getdata(values).view(f"i{values.itemsize}")
+
+
 def _as_runs(keys: pa.Array, cells: Cells, columns: dict[str, np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """A row for each cell to return, with the positions it stands for."""
+    """A row for each run of positions at which a series has the same columns."""
     if "keep" in columns:
         kept = cells.of(columns["keep"])
         cells = Cells(cells.row[kept], cells.column[kept], cells.first[kept], cells.last[kept])
-    values = [_column(cells.of(columns[name])) for name in names]
-    arrays = [keys.take(pa.array(cells.row)), pa.array(cells.first), pa.array(cells.last), *values]
+    values = [cells.of(columns[name]) for name in names]
+    starts = np.ones(len(cells.row), dtype=bool)
+    starts[1:] = (np.diff(cells.row) != 0) | (cells.first[1:] != cells.last[:-1] + 1)
+    for compared in (*map(_bits, values), *(np.ma.getmaskarray(v) for v in values if isinstance(v, np.ma.MaskedArray))):
+        starts[1:] |= compared[1:] != compared[:-1]
+    row, first, last = cells.row[starts], cells.first[starts], cells.last[np.roll(starts, -1)]
+    arrays = [keys.take(pa.array(row)), pa.array(first), pa.array(last), *(_column(v[starts]) for v in values)]
     yield pa.RecordBatch.from_arrays(arrays, names=["series_key", "first", "last", *names])
 
 

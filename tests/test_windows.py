@@ -104,6 +104,21 @@ def test_silent_positions_are_not_computed(spark):
     assert {r.width for r in rows} == {2 * 61}
 
 
+LONE = [0] * 200 + [7] + [0] * 799
+
+
+@pytest.mark.parametrize(
+    "function, values, expected",
+    [
+        (windows.rolling_median_mad, LONE, [(0, 999)]),
+    ],
+)
+def test_equal_neighbours_leave_a_task_as_one_row(spark, monkeypatch, function, values, expected):
+    monkeypatch.setattr(blocks.ComputedSeries, "rows", blocks.ComputedSeries.runs)
+    runs = function(blocks_of(spark, {"k": values})).collect()
+    assert sorted((r["first"], r["last"]) for r in runs) == expected
+
+
 def test_statistics_of_live_minutes_need_no_grid(spark):
     values = [0] * 200 + [9, 4] + [0] * 200
     rows = [("k", f"b{p:04d}", p, v) for p, v in enumerate(values)]
