@@ -25,12 +25,16 @@ BROADCAST_AXIS_LIMIT = 2_000_000
 # fewer rows than it ends with, so its partition count is set from its final size.
 GRID_ROWS_PER_PARTITION = 500_000
 
+# Blocks neither sort nor buffer the grid's rows, so a task can produce more of them. Small tasks
+# would spend their time on starting and on fetching from every task before the shuffle.
+BLOCK_ROWS_PER_PARTITION = 5_000_000
 
-def grid_partitions(spark, keys: int, axis_length: int) -> int:
+
+def grid_partitions(spark, keys: int, axis_length: int, rows_each: int = GRID_ROWS_PER_PARTITION) -> int:
     """Partitions for a grid of ``keys`` x ``axis_length`` rows, never fewer than the
     session's shuffle partitions."""
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, -(-keys * axis_length // GRID_ROWS_PER_PARTITION))
+    return max(floor, -(-keys * axis_length // rows_each))
 
 
 def count_requests(requests: DataFrame, bucket: str = "bucket") -> DataFrame:

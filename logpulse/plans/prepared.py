@@ -18,6 +18,10 @@ def kept_requests(spark: SparkSession, tables_dir: str, on_error: str = "drop",
     return parse.parse_logs(tables.access_lines(spark, tables_dir), on_error=on_error, keep=keep)
 
 
+def _block_partitions(spark: SparkSession, keys: int, axis_length: int) -> int:
+    return series.grid_partitions(spark, keys, axis_length, series.BLOCK_ROWS_PER_PARTITION)
+
+
 @dataclass
 class SeriesAxis:
     """Materialised per-bucket counts of every series, and the axis they are scored on."""
@@ -38,7 +42,7 @@ class SeriesAxis:
         buckets = self.axis.orderBy("position").select("bucket").toArrow()["bucket"].combine_chunks()
         axis = axis_rows(self.counts.sparkSession, buckets)
         placed = self.counts.join(F.broadcast(axis), "bucket").select("series_key", "position", "n")
-        return gather(placed, buckets, series.grid_partitions(self.counts.sparkSession, self.keys, self.length))
+        return gather(placed, buckets, _block_partitions(self.counts.sparkSession, self.keys, self.length))
 
     def busy_grid(self, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
         """The grid of the series that can alarm; the others are left out before it is sized."""
@@ -115,7 +119,7 @@ class CalendarAxis:
         buckets = spark.range(self.minutes).orderBy("id").select(bucket).toArrow()["bucket"].combine_chunks()
         position = series.calendar_position(self.first_bucket, F.col("bucket")).alias("position")
         placed = self.counts.select("series_key", position, "n")
-        return gather(placed, buckets, series.grid_partitions(spark, self.keys, self.minutes))
+        return gather(placed, buckets, _block_partitions(spark, self.keys, self.minutes))
 
 
 def calendar_series(requests: DataFrame) -> CalendarAxis:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from logpulse.operators import alarms, blocks, detect, series, windows
+from logpulse.plans.prepared import SeriesAxis
 
 
 def grid_of(spark, values, key="k"):
@@ -111,6 +112,7 @@ LONE = [0] * 200 + [7] + [0] * 799
     "function, values, expected",
     [
         (windows.rolling_median_mad, LONE, [(0, 999)]),
+        (detect.score_grid, LONE, [(0, 199), (200, 200), (201, 204), (205, 209), (210, 264), (265, 999)]),
     ],
 )
 def test_equal_neighbours_leave_a_task_as_one_row(spark, monkeypatch, function, values, expected):
@@ -119,6 +121,12 @@ def test_equal_neighbours_leave_a_task_as_one_row(spark, monkeypatch, function,
     assert sorted((r["first"], r["last"]) for r in runs) == expected
 
 
+def test_blocks_take_fewer_tasks_than_the_sorted_grid(spark):
+    counts = spark.createDataFrame([("k", "202403040917", 3)], "series_key string, bucket string, n bigint")
+    many = SeriesAxis(counts, series.observed_axis(counts), length=1, keys=100_000_000)
+    assert many.blocks().counts.rdd.getNumPartitions() == 20
+
+
 def test_statistics_of_live_minutes_need_no_grid(spark):
     values = [0] * 200 + [9, 4] + [0] * 200
     rows = [("k", f"b{p:04d}", p, v) for p, v in enumerate(values)]
