@@ -118,6 +118,7 @@ LONE = [0] * 200 + [7] + [0] * 799
         (windows.baseline_window_stats, LONE, [(0, 4), (5, 5), (6, 204), (205, 264), (265, 999)]),
         (detect.deviation_scores, LONE, [(205, 209), (210, 264)]),
         (windows.rolling_max, LONE, [(0, 199), (200, 209), (210, 999)]),
+        (detect.thresholds_and_alarms, LONE, [(205, 205), (206, 209), (210, 264)]),
     ],
 )
 def test_equal_neighbours_leave_a_task_as_one_row(spark, monkeypatch, function, values, expected):
