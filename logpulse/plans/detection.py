@@ -26,7 +26,7 @@ def score_all_series(spark: SparkSession, tables_dir: str, cfg: DetectorSettings
 
 def deviation_scores(spark: SparkSession, tables_dir: str, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each scored point's deviation score and its three gates."""
-    grid = observed_series(kept_requests(spark, tables_dir)).blocks()
+    grid = observed_series(kept_requests(spark, tables_dir)).blocks(cfg.baseline_first_offset + 1)
     if isinstance(grid, SeriesBlocks):
         return detect.deviation_scores(grid, cfg)
     return detect.deviation_rows(detect.with_statistics(grid, cfg), cfg)

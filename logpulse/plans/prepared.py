@@ -35,14 +35,21 @@ class SeriesAxis:
         partitions = series.grid_partitions(self.counts.sparkSession, self.keys, self.length)
         return series.dense_grid(self.counts, self.axis, self.length, partitions=partitions)
 
-    def blocks(self) -> SeriesBlocks | DataFrame:
-        """The grid as blocks, or as rows if the axis is too long to be sent to every task."""
+    def blocks(self, reach: int | None = None) -> SeriesBlocks | DataFrame:
+        """The grid as blocks, or as rows if the axis is too long to be sent to every task.
+
+        With ``reach``, only positions up to that far after a request are wanted. There are as many tasks as
+        those need, which grow with the requests, while the grid grows with series times minutes.
+        """
         if self.length > series.BROADCAST_AXIS_LIMIT:
             return self.grid()
+        spark = self.counts.sparkSession
+        partitions = _block_partitions(spark, self.keys, self.length)
+        if reach is not None:
+            partitions = min(partitions, _block_partitions(spark, self.counts.count(), reach))
         buckets = self.axis.orderBy("position").select("bucket").toArrow()["bucket"].combine_chunks()
-        axis = axis_rows(self.counts.sparkSession, buckets)
-        placed = self.counts.join(F.broadcast(axis), "bucket").select("series_key", "position", "n")
-        return gather(placed, buckets, _block_partitions(self.counts.sparkSession, self.keys, self.length))
+        placed = self.counts.join(F.broadcast(axis_rows(spark, buckets)), "bucket").select("series_key", "position", "n")
+        return gather(placed, buckets, partitions)
 
     def busy_grid(self, cfg: DetectorSettings = DEFAULT_SETTINGS) -> DataFrame:
         """The grid of the series that can alarm; the others are left out before it is sized."""

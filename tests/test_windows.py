@@ -133,6 +133,15 @@ def test_blocks_take_fewer_tasks_than_the_sorted_grid(spark):
     assert many.blocks().counts.rdd.getNumPartitions() == 20
 
 
+def test_scored_minutes_take_tasks_by_requests_not_by_grid(spark):
+    rows = [("k", "202403040917", 3), ("k", "202403040918", 1)]
+    counts = spark.createDataFrame(rows, "series_key string, bucket string, n bigint")
+    many = SeriesAxis(counts, series.observed_axis(counts), length=2, keys=100_000_000)
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert many.blocks(reach=65).counts.rdd.getNumPartitions() == fewest < 40
+    assert many.blocks(reach=200_000_000).counts.rdd.getNumPartitions() == 40
+
+
 def test_statistics_of_live_minutes_need_no_grid(spark):
     values = [0] * 200 + [9, 4] + [0] * 200
     rows = [("k", f"b{p:04d}", p, v) for p, v in enumerate(values)]
